@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
-def latest_per_key(df: DataFrame, keys, order_cols) -> DataFrame:
-    """One row per ``keys``: the row with the largest ``order_cols`` tuple."""
+def latest_per_key(df: DataFrame, keys, order_cols, keep: str = "last") -> DataFrame:
+    """One row per ``keys``: the row with the largest ``order_cols`` tuple
+    (or the smallest, with ``keep="first"``)."""
     keys = list(keys)
     order_cols = list(order_cols)
     rest = [c for c in df.columns if c not in keys and c not in order_cols]
-    best = F.max(F.struct(*[F.col(c) for c in order_cols + rest])).alias("_best")
+    pick = F.max if keep == "last" else F.min
+    best = pick(F.struct(*[F.col(c) for c in order_cols + rest])).alias("_best")
     return df.groupBy(*keys).agg(best).select(
         *keys, *[F.col("_best")[c].alias(c) for c in order_cols + rest]
     ).select(*df.columns)
@@ -34,11 +36,12 @@ def latest_per_key(df: DataFrame, keys, order_cols) -> DataFrame:
 class UpsertTable:
     """A keyed table on shared storage, merged batch by batch."""
 
-    def __init__(self, spark: SparkSession, path: str, keys, order_cols):
+    def __init__(self, spark: SparkSession, path: str, keys, order_cols, keep: str = "last"):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.order_cols = list(order_cols)
+        self.keep = keep
 
     def _versions(self) -> DataFrame | None:
         try:
@@ -61,9 +64,21 @@ class UpsertTable:
         """Fold ``updates`` into the table as version ``version``."""
         previous = self.current(before=version)
         rows = updates if previous is None else previous.unionByName(updates)
-        merged = latest_per_key(rows, self.keys, self.order_cols)
-        (merged.withColumn("version", F.lit(version))
-         .write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("version")
-         .parquet(self.path))
+        merged = latest_per_key(rows, self.keys, self.order_cols, self.keep)
+        write_version(merged, self.path, version)
+
+
+def write_version(df: DataFrame, path: str, version: int) -> None:
+    """Write ``df`` as version ``version`` of the table at ``path``, replacing only that version."""
+    (df.withColumn("version", F.lit(version))
+     .write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy("version")
+     .parquet(path))
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a table written with ``write_version``."""
+    versions = spark.read.parquet(path)
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == newest).drop("version")

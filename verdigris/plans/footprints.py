@@ -99,14 +99,14 @@ def assess(answers: DataFrame, factors: em.EmissionFactors = em.EmissionFactors(
 
 FOOTPRINT_COLUMNS = (
     "answer_id", "respondent_id", "region_code", "valid", "errors", "home",
-    F.col("transport_value").alias("transport"), "waste", "total",
-    "home_share", "transport_share", "waste_share",
+    "transport", "waste", "total", "home_share", "transport_share", "waste_share",
 )
 
 
 def footprints(answers: DataFrame, factors: em.EmissionFactors = em.EmissionFactors()) -> DataFrame:
     """The footprint table: one row per answer, null numbers when invalid."""
-    return assess(answers, factors).select(*FOOTPRINT_COLUMNS)
+    return assess(answers, factors).drop("transport").withColumnRenamed(
+        "transport_value", "transport").select(*FOOTPRINT_COLUMNS)
 
 
 # ---------------------------------------------------------------- queries
