@@ -50,7 +50,8 @@ def pearson(points: DataFrame, group_cols, pairs) -> DataFrame:
     n = F.col("n")
     raw_r = F.when((n >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
                    F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
-    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw_r))
+    # Clamp rounding excursions past +-1; least/greatest skip nulls, so keep null r null.
+    r = F.when(raw_r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw_r)))
     with_r = stats.select(*group_cols, "x", "y", "n", r.alias("r"))
     t = F.when((n >= 3) & (F.abs(F.col("r")) < 1),
                F.col("r") * F.sqrt((n - 2) / (F.lit(1.0) - F.col("r") * F.col("r"))))
