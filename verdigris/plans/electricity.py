@@ -294,3 +294,130 @@ def query_generation_series(
     )
     return latest.select(*GENERATION_KEY, "plant_name", "state_description", "generation",
                          "generation_units", "response_id", "fetched_at")
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements of the jobs above over the raw tables (registered as
+# views under their table names), used to check the jobs' results.
+
+_ANNUAL_STATE_POINTS_SQL = """
+once AS (
+  SELECT period, stateid, sectorid, any_value(revenue) AS revenue, any_value(sales) AS sales,
+         any_value(customers) AS customers
+  FROM retail_electricity {where}
+  GROUP BY period, stateid, sectorid),
+annual AS (
+  SELECT substr(period, 1, 4) AS period, stateid, sectorid, sum(revenue) AS revenue, sum(sales) AS sales,
+         avg(customers) AS customers, count(*) AS n_months
+  FROM once GROUP BY substr(period, 1, 4), stateid, sectorid),
+pts AS (
+  SELECT period, stateid, sectorid,
+         CASE WHEN sales <> 0 THEN 100 * revenue / sales END AS price, revenue, sales, customers
+  FROM annual WHERE stateid IN (SELECT stateid FROM areas WHERE area_type = 'state'))
+"""
+
+_RES_2019_POINTS_SQL = _ANNUAL_STATE_POINTS_SQL.format(
+    where="WHERE sectorid = 'RES' AND period >= '2019-01' AND period <= '2019-12'")
+_ALL_POINTS_SQL = _ANNUAL_STATE_POINTS_SQL.format(where="")
+
+_PAIRS_SQL = """
+pairs AS (
+  SELECT {keys} 'price' AS x, 'revenue' AS y, price AS xv, revenue AS yv FROM pts
+  UNION ALL SELECT {keys} 'price', 'customers', price, CAST(customers AS DOUBLE) FROM pts
+  UNION ALL SELECT {keys} 'revenue', 'customers', revenue, CAST(customers AS DOUBLE) FROM pts),
+sums AS (
+  SELECT {keys} x, y, regr_count(yv, xv) AS n, regr_sxx(yv, xv) AS sxx, regr_syy(yv, xv) AS syy,
+         regr_sxy(yv, xv) AS sxy
+  FROM pairs GROUP BY {keys} x, y),
+corr AS (
+  SELECT {keys} x, y, CAST(n AS BIGINT) AS n,
+         CASE WHEN n >= 2 AND sxx > 0 AND syy > 0
+              THEN greatest(-1.0, least(1.0, sxy / sqrt(sxx * syy))) END AS r
+  FROM sums)
+SELECT {keys} x, y, n, r,
+       CASE WHEN n >= 3 AND abs(r) < 1 THEN r * sqrt((n - 2) / (1 - r * r)) END AS t
+FROM corr
+"""
+
+RESAMPLE_ELECTRICITY_SQL = """
+WITH once AS (
+  SELECT period, stateid, sectorid, any_value(revenue) AS revenue, any_value(sales) AS sales,
+         any_value(customers) AS customers
+  FROM retail_electricity GROUP BY period, stateid, sectorid),
+annual AS (
+  SELECT substr(period, 1, 4) AS period, stateid, sectorid, sum(revenue) AS revenue, sum(sales) AS sales,
+         avg(customers) AS customers, count(*) AS n_months
+  FROM once GROUP BY substr(period, 1, 4), stateid, sectorid)
+SELECT period, stateid, sectorid, CASE WHEN sales <> 0 THEN 100 * revenue / sales END AS price,
+       revenue, sales, customers, n_months
+FROM annual
+"""
+
+QUERY_ELECTRICITY_SERIES_SQL = """
+WITH once AS (
+  SELECT period, stateid, sectorid, any_value(revenue) AS revenue, any_value(sales) AS sales,
+         any_value(customers) AS customers
+  FROM retail_electricity
+  WHERE sectorid = 'RES' AND period >= '2015-01' AND period <= '2019-12'
+  GROUP BY period, stateid, sectorid),
+annual AS (
+  SELECT substr(period, 1, 4) AS period, stateid, sectorid, sum(revenue) AS revenue, sum(sales) AS sales,
+         avg(customers) AS customers
+  FROM once GROUP BY substr(period, 1, 4), stateid, sectorid)
+SELECT period, stateid, sectorid, CASE WHEN sales <> 0 THEN 100 * revenue / sales END AS price,
+       revenue, sales, customers
+FROM annual
+ORDER BY price DESC NULLS LAST, period, stateid, sectorid
+"""
+
+KEEP_STATE_ROWS_SQL = """
+SELECT period, stateid, sectorid, any_value(customers) AS customers, any_value(price) AS price,
+       any_value(revenue) AS revenue, any_value(sales) AS sales, any_value(price_units) AS price_units
+FROM retail_electricity
+WHERE stateid IN (SELECT stateid FROM areas WHERE area_type = 'state')
+GROUP BY period, stateid, sectorid
+"""
+
+STATE_ELECTRICITY_CORRELATIONS_SQL = "WITH " + _RES_2019_POINTS_SQL + "," + _PAIRS_SQL.format(keys="")
+
+CORRELATIONS_BY_SECTOR_YEAR_SQL = (
+    "WITH " + _ALL_POINTS_SQL.replace("SELECT period, stateid, sectorid,\n         CASE",
+                                      "SELECT period AS year, stateid, sectorid,\n         CASE")
+    + "," + _PAIRS_SQL.format(keys="sectorid, year,")
+)
+
+ELECTRICITY_PAIR_POINTS_SQL = "WITH " + _RES_2019_POINTS_SQL + """,
+pairs AS (
+  SELECT 'price' AS x_name, 'revenue' AS y_name, stateid, price AS x, revenue AS y FROM pts
+  UNION ALL SELECT 'price', 'customers', stateid, price, CAST(customers AS DOUBLE) FROM pts
+  UNION ALL SELECT 'revenue', 'customers', stateid, revenue, CAST(customers AS DOUBLE) FROM pts)
+SELECT x_name, y_name, stateid, x, y FROM pairs WHERE x IS NOT NULL AND y IS NOT NULL
+"""
+
+ELECTRICITY_SCALED_POINTS_SQL = "WITH " + _RES_2019_POINTS_SQL + """,
+bounds AS (SELECT min(price) AS lo, max(price) AS hi FROM pts)
+SELECT stateid, revenue AS x, CAST(customers AS DOUBLE) AS y, price AS z,
+       CASE WHEN price IS NOT NULL AND hi <> lo THEN (price - lo) / (hi - lo) END AS z_scaled
+FROM pts, bounds
+"""
+
+ELECTRICITY_MEASURE_DENSITY_SQL = "WITH " + _RES_2019_POINTS_SQL + """,
+long AS (
+  SELECT 'price' AS measure, price AS value FROM pts
+  UNION ALL SELECT 'revenue', revenue FROM pts
+  UNION ALL SELECT 'customers', CAST(customers AS DOUBLE) FROM pts),
+stats AS (
+  SELECT measure, count(*) AS n, stddev_samp(value) AS sd, quantile_cont(value, 0.25) AS q1,
+         quantile_cont(value, 0.75) AS q3, min(value) AS lo, max(value) AS hi
+  FROM long WHERE value IS NOT NULL GROUP BY measure
+  HAVING count(*) >= 2 AND stddev_samp(value) > 0),
+bands AS (
+  SELECT measure, n, lo, (hi - lo) / 511.0 AS step,
+         0.9 * (CASE WHEN q3 - q1 > 0 THEN least(sd, (q3 - q1) / 1.34) ELSE sd END) * pow(n, -0.2) AS bw
+  FROM stats),
+grid AS (SELECT measure, n, bw, CAST(i AS INTEGER) AS point_idx, lo + i * step AS x FROM bands, range(512) t(i))
+SELECT g.measure, g.point_idx, g.x,
+       sum(exp(-0.5 * pow((g.x - l.value) / g.bw, 2)) / sqrt(2 * pi())) / (g.n * g.bw) AS density
+FROM grid g JOIN long l ON l.measure = g.measure AND l.value IS NOT NULL
+GROUP BY g.measure, g.point_idx, g.x, g.n, g.bw
+"""

@@ -304,3 +304,162 @@ def approx_footprint_quantiles(spark: SparkSession, data_dir: str, accuracy: int
     return valid.groupBy("region_code").agg(F.count("*").alias("n"), q.alias("q")).select(
         "region_code", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")
     )
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements of the jobs above over the raw footprint_answers table,
+# used to check the jobs' results.  Rounding to cents goes through
+# format('{:.2f}'), which rounds the exact binary value like Python.
+
+_ASSESSED_SQL = r"""
+answers AS (SELECT DISTINCT * FROM footprint_answers),
+checked AS (
+  SELECT *, lower(home_energy) AS energy, lower(transport) AS mode, lower(recycling) AS recycled,
+    coalesce(lower(home_energy) IN ('natural gas', 'electricity', 'fuel oil', 'propane'), false) AS home_ok,
+    coalesce(lower(transport) IN ('car', 'bus', 'train'), false) AS transport_ok,
+    coalesce(regexp_full_match(amount, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+             AND isfinite(TRY_CAST(amount AS DOUBLE)), false) AS amount_ok,
+    coalesce(list_bool_and(list_transform(list_distinct(string_split(lower(recycling), ',')),
+             lambda i: i IN ('metal', 'plastic', 'glass', 'paper', 'none'))), false) AS recycling_ok
+  FROM answers),
+parts AS (
+  SELECT *, home_ok AND transport_ok AND amount_ok AND recycling_ok AS valid,
+    CASE WHEN amount_ok THEN CAST(amount AS DOUBLE) END AS amount_value,
+    CASE energy WHEN 'natural gas' THEN 3070.86::DOUBLE WHEN 'electricity' THEN 5455.25::DOUBLE
+                WHEN 'fuel oil' THEN 4848.18::DOUBLE WHEN 'propane' THEN 2243.45::DOUBLE
+                ELSE 0.0::DOUBLE END AS home_raw,
+    CASE WHEN recycled IS NULL THEN NULL WHEN recycled = 'none' THEN 0.0::DOUBLE
+         ELSE (((0.0::DOUBLE + CASE WHEN contains(recycled, 'metal') THEN -89.38::DOUBLE ELSE 0.0 END)
+                + CASE WHEN contains(recycled, 'plastic') THEN -35.56::DOUBLE ELSE 0.0 END)
+                + CASE WHEN contains(recycled, 'glass') THEN -25.38::DOUBLE ELSE 0.0 END)
+                + CASE WHEN contains(recycled, 'paper') THEN -140.6::DOUBLE ELSE 0.0 END END AS credit,
+    CASE WHEN recycled = 'none' THEN 'baseline waste emissions for one person with no recycling'
+         ELSE 'baseline waste minus emissions saved from materials recycled: ' || recycled END AS waste_selection
+  FROM checked),
+costed AS (
+  SELECT *,
+    CASE WHEN amount_value IS NULL THEN NULL
+         WHEN mode = 'car' THEN (CASE WHEN amount_value = 0 THEN 11398.0::DOUBLE ELSE amount_value END) * 0.91::DOUBLE
+         WHEN mode = 'bus' THEN ((amount_value * 7.46::DOUBLE) * 52) * 0.6::DOUBLE
+         WHEN mode = 'train' THEN ((amount_value * 7.46::DOUBLE) * 52) * 0.35::DOUBLE
+         ELSE 0.0::DOUBLE END AS transport_raw,
+    691.5::DOUBLE + credit AS waste_raw,
+    CASE WHEN NOT (home_ok AND transport_ok AND amount_ok AND recycling_ok) THEN concat_ws(',',
+      CASE WHEN NOT home_ok THEN 'home_energy' END, CASE WHEN NOT transport_ok THEN 'transport' END,
+      CASE WHEN NOT amount_ok THEN 'amount' END, CASE WHEN NOT recycling_ok THEN 'recycling' END) END AS errors
+  FROM parts),
+valued AS (
+  SELECT *, CASE WHEN valid THEN home_raw END AS home, CASE WHEN valid THEN transport_raw END AS transport_value,
+         CASE WHEN valid THEN waste_raw END AS waste
+  FROM costed),
+totalled AS (SELECT *, (home + transport_value) + waste AS total FROM valued),
+assessed AS (
+  SELECT *,
+    CASE WHEN total <> 0 THEN CAST(format('{:.2f}', 100.0::DOUBLE * CAST(format('{:.2f}', home) AS DOUBLE) / total) AS DOUBLE) END AS home_share,
+    CASE WHEN total <> 0 THEN CAST(format('{:.2f}', 100.0::DOUBLE * CAST(format('{:.2f}', transport_value) AS DOUBLE) / total) AS DOUBLE) END AS transport_share,
+    CASE WHEN total <> 0 THEN CAST(format('{:.2f}', 100.0::DOUBLE * CAST(format('{:.2f}', waste) AS DOUBLE) / total) AS DOUBLE) END AS waste_share
+  FROM totalled)
+"""
+
+VALIDATE_FOOTPRINT_ANSWERS_SQL = "WITH " + _ASSESSED_SQL + """
+SELECT answer_id, home_ok, transport_ok, amount_ok, recycling_ok, valid, errors FROM assessed
+"""
+
+HOME_EMISSIONS_SQL = "WITH " + _ASSESSED_SQL + """
+SELECT answer_id, energy, home_raw AS home FROM assessed
+"""
+
+TRANSPORT_EMISSIONS_SQL = "WITH " + _ASSESSED_SQL + """
+SELECT answer_id, mode, amount_value AS amount, transport_raw AS transport FROM assessed
+"""
+
+WASTE_EMISSIONS_SQL = "WITH " + _ASSESSED_SQL + """
+SELECT answer_id, waste_selection AS selection, credit, waste_raw AS waste FROM assessed WHERE recycled IS NOT NULL
+"""
+
+ASSESS_FOOTPRINTS_SQL = "WITH " + _ASSESSED_SQL + """
+SELECT answer_id, respondent_id, region_code, valid, errors, home, transport_value AS transport, waste, total,
+       home_share, transport_share, waste_share
+FROM assessed
+"""
+
+_BREAKDOWN_SQL = """
+breakdown AS (
+  SELECT answer_id, total, 'home_energy' AS component, energy AS selection, home AS value FROM assessed WHERE valid
+  UNION ALL SELECT answer_id, total, 'transport', mode, transport_value FROM assessed WHERE valid
+  UNION ALL SELECT answer_id, total, 'waste', waste_selection, waste FROM assessed WHERE valid),
+rounded AS (SELECT *, CAST(format('{:.2f}', value) AS DOUBLE) AS amount FROM breakdown)
+"""
+
+FOOTPRINT_BREAKDOWN_SQL = "WITH " + _ASSESSED_SQL + "," + _BREAKDOWN_SQL + """
+SELECT answer_id, component, selection, amount,
+       CASE WHEN total <> 0 THEN format('{:,.2f}', 100.0::DOUBLE * (amount / total)) || '%' END AS share
+FROM rounded
+"""
+
+FOOTPRINT_SENTENCES_SQL = "WITH " + _ASSESSED_SQL + """
+SELECT answer_id,
+  'Your estimated yearly carbon emissions footprint from home energy is ' || format('{:,.2f}', home) || ' lbs CO2' AS home_sentence,
+  'Your estimated yearly carbon emissions from transportation are ' || format('{:,.2f}', transport_value) || ' lbs CO2' AS transport_sentence,
+  'Your estimated yearly carbon emissions from waste are ' || format('{:,.2f}', waste) || ' lbs CO2' AS waste_sentence,
+  'Your total estimated carbon emissions footprint is ' || format('{:,.2f}', total) || ' lbs CO2' AS total_sentence
+FROM assessed WHERE valid
+"""
+
+RENDER_FOOTPRINT_REPORTS_SQL = "WITH " + _ASSESSED_SQL + "," + _BREAKDOWN_SQL + """,
+lines AS (
+  SELECT answer_id, component,
+    'Based on your selection (' || selection || '), your yearly '
+    || CASE component WHEN 'home_energy' THEN 'home energy' WHEN 'transport' THEN 'transportation' ELSE 'waste' END
+    || ' carbon emissions are ' || CAST(amount AS VARCHAR) || ' lbs of CO2, which is equal to '
+    || CASE WHEN total <> 0 THEN format('{:,.2f}', 100.0::DOUBLE * (amount / total)) || '%' END
+    || ' of your total carbon footprint.' || chr(10) AS line
+  FROM rounded)
+SELECT a.answer_id, a.report_name,
+  'Your total estimated carbon emissions footprint is ' || format('{:,.2f}', a.total) || ' lbs CO2' || chr(10)
+  || 'Breakdown:' || chr(10) || h.line || t.line || w.line AS report
+FROM assessed a
+JOIN lines h ON h.answer_id = a.answer_id AND h.component = 'home_energy'
+JOIN lines t ON t.answer_id = a.answer_id AND t.component = 'transport'
+JOIN lines w ON w.answer_id = a.answer_id AND w.component = 'waste'
+WHERE a.valid AND a.export_answer = 'yes'
+"""
+
+FOOTPRINT_ERROR_SUMMARY_SQL = "WITH " + _ASSESSED_SQL + """,
+counts AS (
+  SELECT count(*) AS n, count_if(NOT home_ok) AS home_energy, count_if(NOT transport_ok) AS transport,
+         count_if(NOT amount_ok) AS amount, count_if(NOT recycling_ok) AS recycling, count_if(NOT valid) AS any_field
+  FROM assessed),
+long AS (
+  SELECT 'home_energy' AS field, home_energy AS n_failed, n FROM counts
+  UNION ALL SELECT 'transport', transport, n FROM counts
+  UNION ALL SELECT 'amount', amount, n FROM counts
+  UNION ALL SELECT 'recycling', recycling, n FROM counts
+  UNION ALL SELECT 'any', any_field, n FROM counts)
+SELECT field, CAST(n_failed AS BIGINT) AS n_failed, n_failed / n AS share FROM long
+"""
+
+_CURRENT_SQL = """
+current AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY respondent_id
+                                 ORDER BY submitted_at DESC, received_at DESC, answer_id DESC) AS rn
+    FROM assessed WHERE valid) WHERE rn = 1)
+"""
+
+LATEST_FOOTPRINT_PER_RESPONDENT_SQL = "WITH " + _ASSESSED_SQL + "," + _CURRENT_SQL + """
+SELECT respondent_id, answer_id, submitted_at, region_code, home, transport_value AS transport, waste, total
+FROM current
+"""
+
+REGIONAL_FOOTPRINT_SUMMARY_SQL = "WITH " + _ASSESSED_SQL + "," + _CURRENT_SQL + """
+SELECT region_code, count(*) AS respondents, avg(total) AS avg_total, avg(home_share) AS avg_home_share,
+       avg(transport_share) AS avg_transport_share, avg(waste_share) AS avg_waste_share
+FROM current GROUP BY region_code
+"""
+
+FOOTPRINT_STREAM_BY_REGION_SQL = "WITH " + _ASSESSED_SQL + """
+SELECT region_code, count(*) AS n_answers, count_if(valid) AS n_valid,
+       sum(CASE WHEN valid THEN total END) AS sum_total, avg(CASE WHEN valid THEN total END) AS avg_total
+FROM assessed GROUP BY region_code
+"""

@@ -272,3 +272,43 @@ def headline_confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame
         F.struct(F.lit(0).alias("label"), F.lit(0).alias("prediction"), F.col("tn").alias("n")),
     )
     return counts.select("model", F.inline(cells))
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements of the preparation jobs over the raw news_headlines table,
+# used to check the jobs' results.
+
+_SPLIT_SQL = r"""
+lowered AS (SELECT DISTINCT feed, lower(headline) AS raw_lower FROM news_headlines
+            WHERE feed IN ('climate', 'general')),
+cleaned AS (
+  SELECT feed, raw_lower,
+         regexp_replace(regexp_replace(raw_lower, '[^a-zA-Z ]', '', 'g'), '\b[a-zA-Z]{1,2}\b', '', 'g') AS headline,
+         CASE feed WHEN 'climate' THEN 1 ELSE 0 END AS label
+  FROM lowered),
+split AS (
+  SELECT feed, raw_lower, headline, label,
+         CASE WHEN ('0x' || substr(md5('27:' || headline), 1, 8))::BIGINT < 3435973836.8
+              THEN 'train' ELSE 'test' END AS split
+  FROM cleaned WHERE headline IS NOT NULL AND headline <> '')
+"""
+
+SPLIT_HEADLINES_SQL = "WITH " + _SPLIT_SQL + "SELECT feed, raw_lower, headline, label, split FROM split"
+
+HEADLINE_CLASS_COUNTS_SQL = "WITH " + _SPLIT_SQL + """
+SELECT split, label, count(*) AS n FROM split GROUP BY split, label
+"""
+
+HEADLINE_CLASS_WEIGHTS_SQL = "WITH " + _SPLIT_SQL + """,
+counts AS (SELECT count_if(label = 1) AS n1, count_if(label = 0) AS n0, count(*) AS n FROM split WHERE split = 'train'),
+per_label AS (
+  SELECT 1 AS label, n1 AS cnt, n0 AS other, n FROM counts
+  UNION ALL SELECT 0, n0, n1, n FROM counts)
+SELECT label, CAST(cnt AS BIGINT) AS n, cnt / n AS share, other / n AS weight FROM per_label WHERE cnt > 0
+"""
+
+CROSS_FEED_HEADLINES_SQL = "WITH " + _SPLIT_SQL + """
+SELECT headline, count_if(feed = 'climate') AS n_climate, count_if(feed = 'general') AS n_general
+FROM split GROUP BY headline
+HAVING count_if(feed = 'climate') > 0 AND count_if(feed = 'general') > 0
+"""

@@ -23,7 +23,7 @@ def fit_batch_scorer(spark: SparkSession, data_dir: str):
 
 
 def score_headline_stream(spark: SparkSession, data_dir: str, sink_path: str | None = None,
-                          checkpoint: str | None = None) -> DataFrame:
+                          checkpoint: str | None = None, source_dir: str | None = None) -> DataFrame:
     """Score every arriving headline with the batch naive Bayes model.
 
     Rows are cleaned and tokenised like the training rows (without
@@ -34,7 +34,7 @@ def score_headline_stream(spark: SparkSession, data_dir: str, sink_path: str | N
     vocab_model, model = fit_batch_scorer(spark, data_dir)
     run_dir = fresh_dir(spark, "headline-scores")
     sink_path = sink_path or f"{run_dir}/sink"
-    news = table_stream(spark, data_dir, "news_headlines").select("article_id", "feed", "headline")
+    news = table_stream(spark, source_dir or data_dir, "news_headlines").select("article_id", "feed", "headline")
     rows = news.where(F.col("feed").isin(*hl.FEED_LABELS)).select(
         "article_id", "feed", clean_headline(F.lower("headline")).alias("headline"),
         hl.feed_label(F.col("feed")).alias("label"),

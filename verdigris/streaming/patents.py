@@ -27,7 +27,7 @@ def fit_topic_centres(spark: SparkSession, data_dir: str, k: int = pt.TOPICS):
 
 
 def assign_patent_topics_stream(spark: SparkSession, data_dir: str, sink_path: str | None = None,
-                                checkpoint: str | None = None) -> DataFrame:
+                                checkpoint: str | None = None, source_dir: str | None = None) -> DataFrame:
     """Nearest batch topic centre of each arriving record, appended to a sink table.
 
     Records are cleaned and turned into unit TF-IDF vectors with the fixed
@@ -38,7 +38,7 @@ def assign_patent_topics_stream(spark: SparkSession, data_dir: str, sink_path: s
     vocab_model, matrix = fit_topic_centres(spark, data_dir)
     run_dir = fresh_dir(spark, "patent-topics-stream")
     sink_path = sink_path or f"{run_dir}/sink"
-    records = table_stream(spark, data_dir, "patent_records").select("record_id", *pt.TEXT_FIELDS)
+    records = table_stream(spark, source_dir or data_dir, "patent_records").select("record_id", *pt.TEXT_FIELDS)
     texts = pt.cleaned_texts(records).withColumnRenamed("record_id", "doc_id")
     vectors = vocab_model.transform(pt.bigram_lists(texts), tokens="bigrams")
     out = vectors.select(F.col("doc_id").alias("record_id"),
