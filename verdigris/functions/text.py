@@ -87,12 +87,14 @@ def word_tokens(text: Column) -> Column:
 
 
 def adjacent_pairs(tokens: Column) -> Column:
-    """'first second' for each adjacent pair of tokens, in order."""
-    return F.when(
-        F.size(tokens) < 2, F.array().cast("array<string>")
-    ).otherwise(
-        F.transform(
-            F.slice(tokens, 1, F.size(tokens) - 1),
-            lambda t, i: F.concat(t, F.lit(" "), F.element_at(tokens, i + 2)),
-        )
+    """'first second' for each adjacent pair of tokens, in order.
+
+    Pairs are formed by zipping the list without its last token with the
+    list without its first, so the token list is read twice per row rather
+    than once per element.
+    """
+    n = F.size(tokens)
+    return F.when(n < 2, F.array().cast("array<string>")).otherwise(
+        F.zip_with(F.slice(tokens, 1, n - 1), F.slice(tokens, 2, n - 1),
+                   lambda a, b: F.concat(a, F.lit(" "), b))
     )
