@@ -27,7 +27,7 @@ from verdigris.operators import classifiers, terms
 from verdigris.operators.split import hash_split
 from verdigris.sources.sinks import write_table
 from verdigris.sources.tables import read_table, table_path
-from verdigris.storage import fresh_dir
+from verdigris.storage import fresh_dir, materialize
 
 # Feed name -> class label.
 FEED_LABELS = {"climate": 1, "general": 0}
@@ -56,15 +56,21 @@ def read_headlines(spark: SparkSession, data_dir: str, columns=("article_id", "f
 # ------------------------------------------------------------- preparation
 
 def distinct_lowered(news: DataFrame) -> DataFrame:
-    """``(feed, raw_lower)`` once per feed; a null headline counts as one value."""
+    """``(feed, raw_lower, headline)`` once per feed and lower-cased text.
+
+    A null headline counts as one value.  The cleaned text is computed
+    before the de-duplication and carried through it, so later filters on
+    it apply to the de-duplicated rows instead of being pushed below the
+    aggregation and evaluated again on every raw row.
+    """
     known = news.where(F.col("feed").isin(*FEED_LABELS))
-    return known.select("feed", F.lower("headline").alias("raw_lower")).distinct()
+    lowered = known.select("feed", F.lower("headline").alias("raw_lower"))
+    return lowered.withColumn("headline", clean_headline(F.col("raw_lower"))).dropDuplicates(list(ROW_KEY))
 
 
 def cleaned(lowered: DataFrame) -> DataFrame:
     """Cleaned, non-empty headlines with their label; spaces-only text stays."""
-    out = lowered.select(*ROW_KEY, clean_headline(F.col("raw_lower")).alias("headline"),
-                         feed_label(F.col("feed")).alias("label"))
+    out = lowered.select(*ROW_KEY, "headline", feed_label(F.col("feed")).alias("label"))
     return out.where(F.col("headline").isNotNull() & (F.col("headline") != ""))
 
 
@@ -146,7 +152,7 @@ def split_headlines(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED)
 def headline_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows at each stage: distinct per feed, combined after cleaning, train and test."""
     lowered = distinct_lowered(read_headlines(spark, data_dir))
-    text = clean_headline(F.col("raw_lower"))
+    text = F.col("headline")
     kept = text.isNotNull() & (text != "")
     side = hash_split(text, SPLIT_SEED, TRAIN_FRACTION)
     counts = lowered.agg(
@@ -177,7 +183,7 @@ def headline_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def headline_vocabulary(spark: SparkSession, data_dir: str, size: int = VOCABULARY_SIZE) -> DataFrame:
     """The most frequent training terms with counts and inverse document frequency."""
-    return vocabulary(prepared(spark, data_dir), size)
+    return vocabulary(materialize(prepared(spark, data_dir)), size)
 
 
 def headline_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +193,7 @@ def headline_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def headline_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF of every headline over the training vocabulary, in long form."""
-    tokens = prepared(spark, data_dir)
+    tokens = materialize(prepared(spark, data_dir))
     counts = terms.term_counts(tokens, ROW_KEY + ("split",))
     long = terms.long_tfidf(counts, vocabulary(tokens))
     return long.select(*ROW_KEY, "split", "term", "count", "value")
@@ -214,7 +220,7 @@ def approx_headline_vocabulary_size(spark: SparkSession, data_dir: str, rsd: flo
 
 
 def _scored(spark: SparkSession, data_dir: str, names) -> dict:
-    tokens = prepared(spark, data_dir)
+    tokens = materialize(prepared(spark, data_dir))
     vocab = vocabulary(tokens)
     feats = weighted_features(tokens, vocab)
     train = feats.where(F.col("split") == "train")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def state_root(spark: SparkSession) -> str:
@@ -34,3 +34,15 @@ def state_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the state root for one run of one job."""
     return f"{state_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where a job reads the same prepared rows several times (counts,
+    statistics, features): the preparation runs once, later reads start
+    from the checkpoint files, and a lost executor costs a re-read rather
+    than a re-run of the whole lineage.
+    """
+    state_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from verdigris.operators import kmeans, terms
 from verdigris.plans import patents as pt
-from verdigris.storage import fresh_dir
+from verdigris.storage import fresh_dir, materialize
 from verdigris.streaming.common import run_available, table_stream
 
 
 def fit_topic_centres(spark: SparkSession, data_dir: str, k: int = pt.TOPICS):
     """Vocabulary model and dense centre matrix of the batch k-means topics."""
-    bigrams = kmeans.persisted(pt.corpus_bigrams(spark, data_dir))
-    vocab = kmeans.persisted(pt.vocabulary(bigrams))
-    long = kmeans.persisted(pt.long_tfidf(bigrams, vocab))
+    bigrams = materialize(pt.corpus_bigrams(spark, data_dir))
+    vocab = materialize(pt.vocabulary(bigrams))
+    long = materialize(pt.long_tfidf(bigrams, vocab))
     feats, vocab_model = pt.topic_features(bigrams, vocab)
     try:
         model = kmeans.best_of_starts(feats, k, pt.STARTS, pt.SEED, pt.MAX_ITER)
