@@ -39,9 +39,15 @@ CHECKS = (
 )
 
 
-def read_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct submissions; a redelivered submission repeats its whole row."""
-    return read_table(spark, data_dir, "footprint_answers", ANSWER_COLUMNS).dropDuplicates(["answer_id"])
+def read_answers(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
+    """Submissions, each once; a redelivered submission repeats its whole row.
+
+    With ``distinct=False`` the copies are kept, for jobs whose own
+    aggregation already absorbs identical rows (the latest answer per
+    respondent), which saves a full shuffle on ``answer_id``.
+    """
+    answers = read_table(spark, data_dir, "footprint_answers", ANSWER_COLUMNS)
+    return answers.dropDuplicates(["answer_id"]) if distinct else answers
 
 
 def _share(component: Column, total: Column) -> Column:
@@ -264,7 +270,11 @@ LATEST_COLUMNS = ("respondent_id", "answer_id", "submitted_at", "region_code", "
 
 
 def current_footprints(assessed: DataFrame) -> DataFrame:
-    """Per respondent, the valid answer submitted last (then received last, then largest id)."""
+    """Per respondent, the valid answer submitted last (then received last, then largest id).
+
+    Redelivered copies of an answer are identical rows and tie exactly, so
+    ``assessed`` may still contain them.
+    """
     valid = assessed.where("valid").select(
         "respondent_id", "answer_id", "submitted_at", "received_at", "region_code", "home",
         F.col("transport_value").alias("transport"), "waste", "total",
@@ -281,13 +291,13 @@ def latest_footprint_per_respondent(spark: SparkSession, data_dir: str, table_pa
     micro-batch in and resumes from its checkpoint.
     """
     table = UpsertTable(spark, table_path or fresh_dir(spark, "respondents"), ["respondent_id"], LATEST_ORDER)
-    table.merge(current_footprints(assess(read_answers(spark, data_dir))), version=0)
+    table.merge(current_footprints(assess(read_answers(spark, data_dir, distinct=False))), version=0)
     return table.current().select(*LATEST_COLUMNS)
 
 
 def regional_footprint_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region, mean current footprint and mean component shares among respondents."""
-    current = current_footprints(assess(read_answers(spark, data_dir)))
+    current = current_footprints(assess(read_answers(spark, data_dir, distinct=False)))
     return current.groupBy("region_code").agg(
         F.count("*").alias("respondents"),
         F.avg("total").alias("avg_total"),

@@ -25,7 +25,7 @@ def latest_footprint_per_respondent(spark: SparkSession, data_dir: str, table_pa
     answers = table_stream(spark, data_dir, "footprint_answers").select(*fp.ANSWER_COLUMNS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(fp.current_footprints(fp.assess(batch.dropDuplicates(["answer_id"]))), batch_id)
+        table.merge(fp.current_footprints(fp.assess(batch)), batch_id)
 
     run_available(answers.writeStream.foreachBatch(merge), checkpoint or f"{run_dir}/checkpoint")
     return table.current().select(*fp.LATEST_COLUMNS)
