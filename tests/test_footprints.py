@@ -19,7 +19,7 @@ def answers(spark, rows):
     return spark.createDataFrame(full, COLUMNS)
 
 
-def test_reference_assertions(spark):
+def test_questionnaire_assertions(spark):
     df = fp.assess(answers(spark, [("electricity", "car", "0", "none")]))
     row = df.first()
     assert row["home"] == 5455.25

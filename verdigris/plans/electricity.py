@@ -296,7 +296,7 @@ def query_generation_series(
                          "generation_units", "response_id", "fetched_at")
 
 
-# ------------------------------------------------------------- reference SQL
+# ------------------------------------------------------------- DuckDB statements
 # DuckDB statements of the jobs above over the raw tables (registered as
 # views under their table names), used to check the jobs' results.
 

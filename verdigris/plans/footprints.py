@@ -316,7 +316,7 @@ def approx_footprint_quantiles(spark: SparkSession, data_dir: str, accuracy: int
     )
 
 
-# ------------------------------------------------------------- reference SQL
+# ------------------------------------------------------------- DuckDB statements
 # DuckDB statements of the jobs above over the raw footprint_answers table,
 # used to check the jobs' results.  Rounding to cents goes through
 # format('{:.2f}'), which rounds the exact binary value like Python.

@@ -280,7 +280,7 @@ def headline_confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame
     return counts.select("model", F.inline(cells))
 
 
-# ------------------------------------------------------------- reference SQL
+# ------------------------------------------------------------- DuckDB statements
 # DuckDB statements of the preparation jobs over the raw news_headlines table,
 # used to check the jobs' results.
 

@@ -3,7 +3,8 @@
 Spark has no spreadsheet source, and a workbook is a zip archive that cannot
 be split, so each file is one unit of work: ``binaryFile`` lists and loads
 the files, and ``mapInPandas`` parses each workbook on the executor that
-holds it.  Only the first sheet is read; its first row names the columns and
+holds it, streaming the sheet XML and handing rows back in batches of
+``ROWS_PER_BATCH``.  Only the first sheet is read; its first row names the columns and
 every later row becomes one output row of ``(source_file, sheet_row,
 cells)``, ``cells`` mapping header to cell text.  Typed tables are then
 built with ordinary column expressions.
@@ -95,7 +96,11 @@ def sheet_rows(content: bytes):
                 elem.clear()
 
 
+ROWS_PER_BATCH = 10000
+
+
 def _parse_files(batches):
+    columns = ["source_file", "sheet_row", "cells"]
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
             name = path.rstrip("/").rsplit("/", 1)[-1]
@@ -105,7 +110,11 @@ def _parse_files(batches):
                     header = {i: v for i, v in cells.items() if v is not None}
                     continue
                 out.append((name, number, {header[i]: v for i, v in cells.items() if i in header}))
-            yield pd.DataFrame(out, columns=["source_file", "sheet_row", "cells"])
+                if len(out) == ROWS_PER_BATCH:
+                    yield pd.DataFrame(out, columns=columns)
+                    out = []
+            if out:
+                yield pd.DataFrame(out, columns=columns)
 
 
 def read_workbook_rows(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
