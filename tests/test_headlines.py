@@ -56,8 +56,9 @@ def test_vocabulary_matches_counter(spark, small_dir):
 
 
 def test_stop_words_are_sparks_list(spark):
-    words = StopWordsRemover.loadDefaultStopWords("english")
-    assert len(words) == 181 and "the" in words
+    from verdigris.functions.stopwords import ENGLISH_STOP_WORDS
+
+    assert list(ENGLISH_STOP_WORDS) == StopWordsRemover.loadDefaultStopWords("english")
 
 
 def test_class_weights_balance(spark, small_dir):

@@ -22,6 +22,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verdigris.functions.stopwords import ENGLISH_STOP_WORDS, sql_list
 from verdigris.functions.text import clean_headline, space_tokens
 from verdigris.operators import classifiers, terms
 from verdigris.operators.split import hash_split
@@ -81,7 +82,7 @@ def with_split(clean: DataFrame, seed: int = SPLIT_SEED, fraction: float = TRAIN
 def with_tokens(rows: DataFrame) -> DataFrame:
     """Space-split tokens without English stop words; order, repeats and empty tokens kept."""
     split = rows.withColumn("_words", space_tokens(F.col("headline")))
-    remover = StopWordsRemover(inputCol="_words", outputCol="tokens")
+    remover = StopWordsRemover(inputCol="_words", outputCol="tokens", stopWords=list(ENGLISH_STOP_WORDS))
     return remover.transform(split).drop("_words")
 
 
@@ -318,3 +319,81 @@ SELECT headline, count_if(feed = 'climate') AS n_climate, count_if(feed = 'gener
 FROM split GROUP BY headline
 HAVING count_if(feed = 'climate') > 0 AND count_if(feed = 'general') > 0
 """
+
+HEADLINE_STAGE_COUNTS_SQL = "WITH " + _SPLIT_SQL.replace(
+    "lowered AS (SELECT DISTINCT", "lowered AS (SELECT DISTINCT", 1) + """,
+counts AS (
+  SELECT (SELECT count_if(feed = 'climate') FROM lowered) AS climate_distinct,
+         (SELECT count_if(feed = 'general') FROM lowered) AS general_distinct,
+         (SELECT count(*) FROM split) AS combined,
+         (SELECT count_if(split = 'train') FROM split) AS train,
+         (SELECT count_if(split = 'test') FROM split) AS test)
+SELECT 'climate_distinct' AS stage, CAST(climate_distinct AS BIGINT) AS n FROM counts
+UNION ALL SELECT 'general_distinct', general_distinct FROM counts
+UNION ALL SELECT 'combined', combined FROM counts
+UNION ALL SELECT 'train', train FROM counts
+UNION ALL SELECT 'test', test FROM counts
+"""
+
+_TOKENS_SQL = _SPLIT_SQL + f""",
+tokens AS (
+  SELECT feed, raw_lower, split, label,
+         list_filter(CASE WHEN rtrim(headline, ' ') = '' THEN []::VARCHAR[]
+                          ELSE string_split(rtrim(headline, ' '), ' ') END,
+                     lambda t: NOT list_contains({sql_list()}, t)) AS tokens
+  FROM split),
+occurrences AS (SELECT feed, raw_lower, split, unnest(tokens) AS term FROM tokens),
+counts AS (SELECT feed, raw_lower, split, term, count(*) AS cnt FROM occurrences GROUP BY feed, raw_lower, split, term),
+n_train AS (SELECT count(*) AS n FROM tokens WHERE split = 'train'),
+stats AS (SELECT term, CAST(sum(cnt) AS BIGINT) AS tf, count(*) AS df FROM counts WHERE split = 'train' GROUP BY term),
+vocab AS (
+  SELECT CAST(row_number() OVER (ORDER BY tf DESC, term) - 1 AS INTEGER) AS idx, term, tf, df,
+         ln((n + 1)::DOUBLE / (df + 1)) AS idf
+  FROM stats, n_train ORDER BY tf DESC, term LIMIT {VOCABULARY_SIZE})
+"""
+
+HEADLINE_TOKENS_SQL = "WITH " + _TOKENS_SQL + "SELECT feed, raw_lower, split, label, tokens FROM tokens"
+
+HEADLINE_VOCABULARY_SQL = "WITH " + _TOKENS_SQL + "SELECT idx, term, tf, df, idf FROM vocab"
+
+HEADLINE_TOP_TERMS_SQL = "WITH " + _TOKENS_SQL + "SELECT idx, term, tf FROM vocab WHERE idx BETWEEN 1 AND 10"
+
+HEADLINE_TFIDF_SQL = "WITH " + _TOKENS_SQL + """
+SELECT c.feed, c.raw_lower, c.split, c.term, CAST(c.cnt AS BIGINT) AS count, c.cnt * v.idf AS value
+FROM counts c JOIN vocab v ON v.term = c.term
+"""
+
+# Weighted multinomial naive Bayes in closed form (smoothing 3, two classes).
+HEADLINE_NAIVE_BAYES_SQL = "WITH " + _TOKENS_SQL + """,
+class_counts AS (SELECT count_if(label = 1) AS n1, count_if(label = 0) AS n0, count(*) AS n FROM tokens WHERE split = 'train'),
+train_docs AS (
+  SELECT t.feed, t.raw_lower, t.label, CASE WHEN t.label = 1 THEN c.n0 / c.n ELSE c.n1 / c.n END AS weight
+  FROM tokens t, class_counts c WHERE t.split = 'train'),
+x AS (SELECT c.feed, c.raw_lower, c.split, c.term, c.cnt * v.idf AS x FROM counts c JOIN vocab v ON v.term = c.term),
+class_weight AS (SELECT label, sum(weight) AS wc FROM train_docs GROUP BY label),
+all_weight AS (SELECT sum(weight) AS w FROM train_docs),
+class_term AS (
+  SELECT d.label, x.term, sum(d.weight * x.x) AS s
+  FROM x JOIN train_docs d ON d.feed = x.feed AND d.raw_lower = x.raw_lower GROUP BY d.label, x.term),
+class_total AS (SELECT label, sum(s) AS sc FROM class_term GROUP BY label),
+vocab_size AS (SELECT count(*) AS v FROM vocab),
+classes AS (SELECT 0 AS label UNION ALL SELECT 1),
+theta AS (
+  SELECT c.label, v.term, ln((coalesce(ct.s, 0) + 3) / (coalesce(tt.sc, 0) + vs.v * 3)) AS th
+  FROM classes c CROSS JOIN vocab v CROSS JOIN vocab_size vs
+  LEFT JOIN class_term ct ON ct.label = c.label AND ct.term = v.term
+  LEFT JOIN class_total tt ON tt.label = c.label),
+prior AS (
+  SELECT c.label, ln((coalesce(cw.wc, 0) + 3) / (aw.w + 6)) AS pr
+  FROM classes c CROSS JOIN all_weight aw LEFT JOIN class_weight cw ON cw.label = c.label),
+dot AS (
+  SELECT x.feed, x.raw_lower, sum(x.x * t1.th) - sum(x.x * t0.th) AS d
+  FROM x JOIN theta t1 ON t1.label = 1 AND t1.term = x.term JOIN theta t0 ON t0.label = 0 AND t0.term = x.term
+  WHERE x.split = 'test' GROUP BY x.feed, x.raw_lower),
+scored AS (
+  SELECT t.feed, t.raw_lower, t.label, (p1.pr - p0.pr) + coalesce(d.d, 0) AS margin
+  FROM tokens t LEFT JOIN dot d ON d.feed = t.feed AND d.raw_lower = t.raw_lower
+  CROSS JOIN (SELECT pr FROM prior WHERE label = 1) p1 CROSS JOIN (SELECT pr FROM prior WHERE label = 0) p0
+  WHERE t.split = 'test')
+SELECT feed, raw_lower, label, CASE WHEN margin > 0 THEN 1 ELSE 0 END AS prediction, margin FROM scored
+"""
