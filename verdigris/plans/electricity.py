@@ -421,3 +421,44 @@ SELECT g.measure, g.point_idx, g.x,
 FROM grid g JOIN long l ON l.measure = g.measure AND l.value IS NOT NULL
 GROUP BY g.measure, g.point_idx, g.x, g.n, g.bw
 """
+
+_RETAIL_RECORDS_SQL = """
+pages AS (
+  SELECT response_id, fetched_at, json_extract(body, '$.response.data') AS data
+  FROM power_responses
+  WHERE dataset = 'retail-sales' AND status = 200 AND json_valid(body)),
+arrays AS (SELECT * FROM pages WHERE json_type(data) = 'ARRAY'),
+elements AS (
+  SELECT response_id, fetched_at, data, unnest(range(CAST(json_array_length(data) AS BIGINT))) AS position
+  FROM arrays),
+fields AS (
+  SELECT response_id, CAST(position AS INTEGER) AS position, fetched_at,
+         json_extract(data, '$[' || position || ']') AS record
+  FROM elements),
+typed AS (
+  SELECT response_id, position, fetched_at,
+         json_extract_string(record, '$.period') AS period,
+         json_extract_string(record, '$.stateid') AS stateid,
+         json_extract_string(record, '$.sectorid') AS sectorid,
+         TRY_CAST(json_extract_string(record, '$.price') AS DOUBLE) AS price,
+         TRY_CAST(json_extract_string(record, '$.revenue') AS DOUBLE) AS revenue,
+         TRY_CAST(json_extract_string(record, '$.sales') AS DOUBLE) AS sales,
+         TRY_CAST(json_extract_string(record, '$.customers') AS DOUBLE) AS customers_value
+  FROM fields),
+records AS (
+  SELECT response_id, position, fetched_at, period, stateid, sectorid, price, revenue, sales,
+         CASE WHEN customers_value = floor(customers_value) THEN CAST(customers_value AS BIGINT) END AS customers
+  FROM typed)
+"""
+
+INGEST_API_RESPONSES_SQL = "WITH " + _RETAIL_RECORDS_SQL + """
+SELECT response_id, position, fetched_at, period, stateid, sectorid, price, revenue, sales, customers FROM records
+"""
+
+MERGE_ELECTRICITY_REVISIONS_SQL = "WITH " + _RETAIL_RECORDS_SQL + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY period, stateid, sectorid
+                               ORDER BY fetched_at DESC, response_id DESC, position DESC) AS rn
+  FROM records WHERE period IS NOT NULL AND stateid IS NOT NULL AND sectorid IS NOT NULL)
+SELECT period, stateid, sectorid, price, revenue, sales, customers, response_id, fetched_at FROM ranked WHERE rn = 1
+"""
