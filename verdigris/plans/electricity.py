@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from verdigris.operators import stats
@@ -211,6 +211,26 @@ def approx_measure_quartiles(spark: SparkSession, data_dir: str, accuracy: int =
     return stats.approx_quartiles(points, ["sectorid", "year"], EXPLORED, accuracy)
 
 
+def electricity_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year change of each state's annual price, per sector.
+
+    Consecutive years only: a year whose previous year has no record gives
+    no row.  The window is partitioned by (state, sector), so a partition
+    holds one series of annual values.
+    """
+    points = state_points(spark, data_dir).select("stateid", "sectorid", F.col("period").alias("year"), "price")
+    series = Window.partitionBy("stateid", "sectorid").orderBy("year")
+    with_prev = points.select(
+        "*", F.lag("year").over(series).alias("prev_year"), F.lag("price").over(series).alias("previous_price")
+    )
+    consecutive = with_prev.where(F.col("prev_year").cast("int") == F.col("year").cast("int") - 1)
+    change = F.col("price") - F.col("previous_price")
+    return consecutive.select(
+        "stateid", "sectorid", "year", "price", "previous_price", change.alias("change"),
+        (F.try_divide(change, F.col("previous_price")) * 100).alias("pct_change"),
+    )
+
+
 # ------------------------------------------------------------- saved API pages
 
 RECORD_COLUMNS = ("response_id", "position", "fetched_at", "period", "stateid", "sectorid",
@@ -462,3 +482,14 @@ ranked AS (
   FROM records WHERE period IS NOT NULL AND stateid IS NOT NULL AND sectorid IS NOT NULL)
 SELECT period, stateid, sectorid, price, revenue, sales, customers, response_id, fetched_at FROM ranked WHERE rn = 1
 """
+
+ELECTRICITY_PRICE_CHANGES_SQL = "WITH " + _ALL_POINTS_SQL + """,
+series AS (
+  SELECT stateid, sectorid, period AS year, price,
+         lag(period) OVER (PARTITION BY stateid, sectorid ORDER BY period) AS prev_year,
+         lag(price) OVER (PARTITION BY stateid, sectorid ORDER BY period) AS previous_price
+  FROM pts)
+SELECT stateid, sectorid, year, price, previous_price, price - previous_price AS change,
+       CASE WHEN previous_price <> 0 THEN (price - previous_price) / previous_price * 100 END AS pct_change
+FROM series WHERE CAST(prev_year AS INTEGER) = CAST(year AS INTEGER) - 1
+"""

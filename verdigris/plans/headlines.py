@@ -254,6 +254,23 @@ def headline_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     return _model_rows(spark, data_dir, "linear_svm", "margin")
 
 
+def headline_term_log_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each vocabulary term points to climate (positive) or general (negative) news.
+
+    The weighted naive Bayes model's per-term log-probability difference
+    ``theta[1, t] - theta[0, t]``; the model is vocabulary-sized, so its
+    coefficients come back from the fit and are joined to the vocabulary.
+    """
+    tokens = materialize(prepared(spark, data_dir))
+    vocab = vocabulary(tokens)
+    feats = weighted_features(tokens, vocab)
+    model = classifiers.fit("naive_bayes", feats.where(F.col("split") == "train"))
+    theta = model.theta.toArray()
+    rows = [(i, float(theta[1, i] - theta[0, i])) for i in range(theta.shape[1])]
+    odds = spark.createDataFrame(rows, "idx int, log_odds double")
+    return vocab.join(F.broadcast(odds), "idx").select("idx", "term", "tf", "log_odds")
+
+
 def _confusions(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = _scored(spark, data_dir, classifiers.MODELS)
     parts = [classifiers.confusion(s).withColumn("model", F.lit(name)) for name, s in scored.items()]
@@ -397,3 +414,8 @@ scored AS (
   WHERE t.split = 'test')
 SELECT feed, raw_lower, label, CASE WHEN margin > 0 THEN 1 ELSE 0 END AS prediction, margin FROM scored
 """
+
+HEADLINE_TERM_LOG_ODDS_SQL = HEADLINE_NAIVE_BAYES_SQL.split("dot AS (")[0].rstrip().rstrip(",") + """
+SELECT v.idx, v.term, v.tf, t1.th - t0.th AS log_odds
+FROM vocab v JOIN theta t1 ON t1.label = 1 AND t1.term = v.term JOIN theta t0 ON t0.label = 0 AND t0.term = v.term
+"""
