@@ -200,9 +200,9 @@ def electricity_scaled_points(spark: SparkSession, data_dir: str, sector: str =
     points = state_points(spark, data_dir, sector, year).select(
         "stateid", F.col("revenue").alias("x"), F.col("customers").alias("y"), F.col("price").alias("z")
     )
-    lo = points.select(F.min("z")).scalar()
-    hi = points.select(F.max("z")).scalar()
-    return points.select("stateid", "x", "y", "z", stats.unit_scale(F.col("z"), lo, hi).alias("z_scaled"))
+    bounds = points.select(F.struct(F.min("z").alias("lo"), F.max("z").alias("hi"))).scalar()
+    return points.select("stateid", "x", "y", "z",
+                         stats.unit_scale(F.col("z"), bounds["lo"], bounds["hi"]).alias("z_scaled"))
 
 
 def approx_measure_quartiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
