@@ -115,3 +115,15 @@ def test_patent_stream_assigns_every_record(spark, small_dir):
     ids = [r["record_id"] for r in got]
     assert len(ids) == len(set(ids)) == spark.read.parquet(f"{small_dir}/patent_records.parquet").count()
     assert {r["cluster"] for r in got} <= set(range(8))
+
+
+def test_streams_on_empty_input(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="stream-empty-")
+    for name in ("footprint_answers", "power_responses", "news_headlines"):
+        table = pq.read_table(f"{small_dir}/{name}.parquet").slice(0, 0)
+        os.makedirs(f"{root}/{name}.parquet")
+        pq.write_table(table, f"{root}/{name}.parquet/part-000.parquet")
+    assert fs.latest_footprint_per_respondent(spark, root).count() == 0
+    assert fs.footprint_stream_by_region(spark, root).count() == 0
+    assert rs.merge_electricity_revisions(spark, root).count() == 0
+    assert hs.dedupe_headline_stream(spark, root).count() == 0

@@ -60,6 +60,11 @@ class UpsertTable:
             return None
         return visible.where(F.col("version") == newest).drop("version")
 
+    def current_or(self, empty: DataFrame) -> DataFrame:
+        """The newest version, or ``empty`` when nothing has been merged yet."""
+        current = self.current()
+        return empty if current is None else current
+
     def merge(self, updates: DataFrame, version: int) -> None:
         """Fold ``updates`` into the table as version ``version``."""
         previous = self.current(before=version)
@@ -77,8 +82,13 @@ def write_version(df: DataFrame, path: str, version: int) -> None:
      .parquet(path))
 
 
-def read_latest(spark: SparkSession, path: str) -> DataFrame:
-    """The newest version of a table written with ``write_version``."""
-    versions = spark.read.parquet(path)
+def read_latest(spark: SparkSession, path: str, empty: DataFrame | None = None) -> DataFrame:
+    """The newest version of a table written with ``write_version`` (``empty`` if none yet)."""
+    try:
+        versions = spark.read.parquet(path)
+    except AnalysisException:
+        if empty is None:
+            raise
+        return empty
     newest = versions.agg(F.max("version")).first()[0]
     return versions.where(F.col("version") == newest).drop("version")

@@ -28,7 +28,8 @@ def latest_footprint_per_respondent(spark: SparkSession, data_dir: str, table_pa
         table.merge(fp.current_footprints(fp.assess(batch)), batch_id)
 
     run_available(answers.writeStream.foreachBatch(merge), checkpoint or f"{run_dir}/checkpoint")
-    return table.current().select(*fp.LATEST_COLUMNS)
+    none_yet = fp.current_footprints(fp.assess(fp.read_answers(spark, data_dir, distinct=False).limit(0)))
+    return table.current_or(none_yet).select(*fp.LATEST_COLUMNS)
 
 
 def footprint_stream_by_region(spark: SparkSession, data_dir: str, sink_path: str | None = None,
@@ -56,4 +57,5 @@ def footprint_stream_by_region(spark: SparkSession, data_dir: str, sink_path: st
         lambda batch, batch_id: write_version(batch, sink_path, batch_id)
     )
     run_available(writer, checkpoint or f"{run_dir}/checkpoint")
-    return read_latest(spark, sink_path)
+    none_yet = spark.createDataFrame([], totals.schema)
+    return read_latest(spark, sink_path, none_yet)

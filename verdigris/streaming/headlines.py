@@ -69,4 +69,5 @@ def dedupe_headline_stream(spark: SparkSession, data_dir: str, table_path: str |
         table.merge(batch, batch_id)
 
     run_available(news.writeStream.foreachBatch(merge), checkpoint or f"{run_dir}/checkpoint")
-    return table.current().select("feed", "raw_lower", "article_id", "ingested_at")
+    none_yet = spark.createDataFrame([], news.schema)
+    return table.current_or(none_yet).select("feed", "raw_lower", "article_id", "ingested_at")

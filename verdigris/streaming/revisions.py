@@ -28,4 +28,5 @@ def merge_electricity_revisions(spark: SparkSession, data_dir: str, table_path:
         table.merge(el.latest_revisions(api_pages.retail_records(batch)), batch_id)
 
     run_available(pages.writeStream.foreachBatch(merge), checkpoint or f"{run_dir}/checkpoint")
-    return table.current().select(*el.SERIES_COLUMNS)
+    none_yet = el.latest_revisions(api_pages.retail_records(el.read_pages(spark, data_dir).limit(0)))
+    return table.current_or(none_yet).select(*el.SERIES_COLUMNS)
