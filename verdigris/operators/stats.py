@@ -62,9 +62,11 @@ def gaussian_density(points: DataFrame, measures, grid: int = 512) -> DataFrame:
     """Gaussian kernel density of each measure on ``grid`` points from min to max.
 
     Bandwidth ``0.9 * min(sd, IQR / 1.34) * n^-0.2`` (``sd`` alone when the
-    IQR is 0), quartiles interpolated linearly.  The values of a measure are
-    gathered into one array per measure, so ``points`` must be a bounded set
-    (one row per area here); the grid is generated per measure, with no join.
+    IQR is 0), quartiles interpolated linearly; a measure with n < 2 or no
+    spread gives no rows.  Each value adds its kernel to every grid point
+    and the sums are aggregated per (measure, grid point), combining on the
+    map side, so no measure's values are ever gathered in one place; the
+    per-measure statistics (one row per measure) are broadcast to the values.
     """
     long = long_measures(points, [], measures)
     stats = long.groupBy("measure").agg(
@@ -73,23 +75,24 @@ def gaussian_density(points: DataFrame, measures, grid: int = 512) -> DataFrame:
         F.percentile("value", [0.25, 0.75]).alias("q"),
         F.min("value").alias("lo"),
         F.max("value").alias("hi"),
-        F.collect_list("value").alias("vals"),
     ).where((F.col("n") >= 2) & (F.col("sd") > 0))
     iqr = F.col("q")[1] - F.col("q")[0]
     spread = F.when(iqr > 0, F.least(F.col("sd"), iqr / 1.34)).otherwise(F.col("sd"))
-    bw = F.lit(0.9) * spread * F.pow(F.col("n").cast("double"), F.lit(-0.2))
-    step = (F.col("hi") - F.col("lo")) / F.lit(grid - 1)
-    on_grid = stats.select(
-        "measure", "n", "vals", "lo", bw.alias("bw"), step.alias("step"),
+    bands = stats.select(
+        "measure", "n", "lo",
+        (F.lit(0.9) * spread * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("bw"),
+        ((F.col("hi") - F.col("lo")) / F.lit(grid - 1)).alias("step"),
+    )
+    spread_out = long.join(F.broadcast(bands), "measure").select(
+        "measure", "n", "bw", "value",
         F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("point_idx"),
+        "lo", "step",
     ).withColumn("x", F.col("lo") + F.col("point_idx") * F.col("step"))
     inv_root_2pi = 1.0 / math.sqrt(2.0 * math.pi)
-    kernel_sum = F.aggregate(
-        "vals", F.lit(0.0),
-        lambda acc, v: acc + F.exp(F.lit(-0.5) * ((F.col("x") - v) / F.col("bw")) ** 2) * F.lit(inv_root_2pi),
-    )
-    density = kernel_sum / (F.col("n") * F.col("bw"))
-    return on_grid.select("measure", F.col("point_idx").cast("int"), "x", density.alias("density"))
+    kernel = F.exp(F.lit(-0.5) * ((F.col("x") - F.col("value")) / F.col("bw")) ** 2) * F.lit(inv_root_2pi)
+    sums = spread_out.groupBy("measure", "point_idx", "x", "n", "bw").agg(F.sum(kernel).alias("kernel_sum"))
+    density = F.col("kernel_sum") / (F.col("n") * F.col("bw"))
+    return sums.select("measure", F.col("point_idx").cast("int"), "x", density.alias("density"))
 
 
 def approx_quartiles(points: DataFrame, group_cols, measures, accuracy: int = 10000) -> DataFrame:
