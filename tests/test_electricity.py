@@ -126,3 +126,44 @@ def test_merge_is_idempotent_and_order_free(spark, small_dir):
     once = el.latest_revisions(recs)
     again = el.latest_revisions(recs.unionByName(recs).repartition(5))
     assert sorted(once.collect()) == sorted(again.collect())
+
+
+def within_rank(values, estimate, p):
+    """The estimate is a value whose 1-based rank is within 0.01 n + 1 of ceil(p n)."""
+    values = sorted(values)
+    n = len(values)
+    target = math.ceil(p * n)
+    ranks = [i + 1 for i, v in enumerate(values) if v == estimate]
+    return bool(ranks) and min(abs(r - target) for r in ranks) <= 0.01 * n + 1
+
+
+def test_approx_quartiles_rank_bounds(spark, small_dir):
+    points = el.state_points(spark, small_dir).collect()
+    got = el.approx_measure_quartiles(spark, small_dir).collect()
+    assert got
+    for r in got:
+        values = [p[r["measure"]] for p in points
+                  if p["sectorid"] == r["sectorid"] and p["period"] == r["year"] and p[r["measure"]] is not None]
+        for col, q in (("q25", 0.25), ("q50", 0.5), ("q75", 0.75)):
+            assert within_rank([float(v) for v in values], r[col], q)
+
+
+def test_generation_slice(spark, small_dir):
+    everything = el.query_generation_series(spark, small_dir).collect()
+    keys = [(r["dataset"], r["period"], r["location"], r["fueltypeid"], r["plant_code"]) for r in everything]
+    assert len(keys) == len(set(keys))
+    fuel = everything[0]["fueltypeid"]
+    area = everything[0]["location"]
+    sliced = el.query_generation_series(spark, small_dir, fuels=[fuel], areas=[area]).collect()
+    assert sliced and all(r["fueltypeid"] == fuel and r["location"] == area for r in sliced)
+    assert sorted(sliced) == sorted(r for r in everything if r["fueltypeid"] == fuel and r["location"] == area)
+    recs = api_pages.generation_records(spark.read.parquet(f"{small_dir}/power_responses.parquet")).collect()
+    newest = {}
+    for r in recs:
+        if r["period"] is None or r["location"] is None or r["fueltypeid"] is None:
+            continue
+        k = (r["dataset"], r["period"], r["location"], r["fueltypeid"], r["plant_code"])
+        order = (r["fetched_at"], r["response_id"], r["position"])
+        if k not in newest or order > newest[k][0]:
+            newest[k] = (order, r["generation"])
+    assert {k: v[1] for k, v in newest.items()} == {k: r["generation"] for k, r in zip(keys, everything)}

@@ -163,3 +163,13 @@ def test_latest_per_respondent_is_order_free(spark, small_dir):
     once = fp.current_footprints(assessed)
     twice = fp.current_footprints(assessed.unionByName(assessed).repartition(7))
     assert sorted(once.collect()) == sorted(twice.collect())
+
+
+def test_approx_quantiles_rank_bounds(spark, small_dir):
+    from tests.test_electricity import within_rank
+
+    valid = fp.footprints(fp.read_answers(spark, small_dir)).where("valid").select("region_code", "total").collect()
+    for r in fp.approx_footprint_quantiles(spark, small_dir).collect():
+        totals = [v["total"] for v in valid if v["region_code"] == r["region_code"]]
+        assert r["n"] == len(totals)
+        assert within_rank(totals, r["p50"], 0.5) and within_rank(totals, r["p90"], 0.9)

@@ -101,6 +101,29 @@ def test_confusion_laws(spark, small_dir):
         assert r["tp"] + r["fp"] + r["fn"] + r["tn"] == n_test
         assert r["tp"] + r["fn"] == n_pos
         assert 0 <= r["precision"] <= 1 and 0 <= r["recall"] <= 1
+        # Held-out quality: every weighted model clearly beats chance on both classes.
+        balanced = 0.5 * (r["tp"] / (r["tp"] + r["fn"]) + r["tn"] / (r["tn"] + r["fp"]))
+        assert balanced > 0.6
     nb = hl.headline_naive_bayes(spark, small_dir).groupBy().agg(
         F.count_if((F.col("label") == 1) & (F.col("prediction") == 1)).alias("tp")).first()["tp"]
     assert nb == counts["naive_bayes"]["tp"]
+
+
+def test_ingest_labels_and_quarantines(spark, small_dir):
+    got = hl.ingest_headline_feeds(spark, small_dir)
+    raw = spark.read.parquet(f"{small_dir}/news_headlines.parquet")
+    known = raw.where(F.col("feed").isin("climate", "general"))
+    assert got.count() == known.count()
+    assert got.where("(feed = 'climate') != (label = 1)").count() == 0
+    assert sorted(got.select("article_id", "feed", "headline").collect()) == \
+        sorted(known.select("article_id", "feed", "headline").collect())
+
+
+def test_approx_vocabulary_size(spark, small_dir):
+    tokens = hl.prepared(spark, small_dir).collect()
+    got = {r["feed"]: r for r in hl.approx_headline_vocabulary_size(spark, small_dir).collect()}
+    for feed in ("climate", "general"):
+        rows = [r for r in tokens if r["feed"] == feed]
+        exact = len({t for r in rows for t in r["tokens"]})
+        assert got[feed]["exact_rows"] == len(rows)
+        assert abs(got[feed]["approx_terms"] - exact) <= 0.05 * exact
