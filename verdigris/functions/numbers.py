@@ -34,7 +34,7 @@ def plain_decimal(x: Column) -> Column:
     """
     text = x.cast("string")
     mantissa = F.substring_index(text, "E", 1)
-    exponent = F.substring_index(text, "E", -1).cast("int")
+    exponent = F.substring_index(text, "E", -1).try_cast("int")
     sign = F.when(F.startswith(mantissa, F.lit("-")), F.lit("-")).otherwise(F.lit(""))
     unsigned = F.regexp_replace(mantissa, "^-", "")
     whole = F.substring_index(unsigned, ".", 1)

@@ -79,7 +79,7 @@ def output_period(period: Column, frequency: str) -> Column:
     if frequency == "monthly":
         return period
     if frequency == "quarterly":
-        month = F.substring(period, 6, 2).cast("int")
+        month = F.substring(period, 6, 2).try_cast("int")
         return F.concat(year, F.lit("-Q"), F.ceil(month / 3).cast("string"))
     if frequency == "annual":
         return year
@@ -223,7 +223,7 @@ def electricity_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     with_prev = points.select(
         "*", F.lag("year").over(series).alias("prev_year"), F.lag("price").over(series).alias("previous_price")
     )
-    consecutive = with_prev.where(F.col("prev_year").cast("int") == F.col("year").cast("int") - 1)
+    consecutive = with_prev.where(F.col("prev_year").try_cast("int") == F.col("year").try_cast("int") - 1)
     change = F.col("price") - F.col("previous_price")
     return consecutive.select(
         "stateid", "sectorid", "year", "price", "previous_price", change.alias("change"),

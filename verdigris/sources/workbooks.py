@@ -127,7 +127,7 @@ def excel_date(text: Column) -> Column:
     """A date cell: ISO text, or a serial day number counted from 1899-12-30."""
     iso = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}"), text.try_cast("date"))
     serial = F.when(~text.rlike(r"^\d{4}-"), text.try_cast("double"))
-    return F.coalesce(iso, F.date_add(F.lit("1899-12-30").cast("date"), F.floor(serial).cast("int")))
+    return F.coalesce(iso, F.date_add(F.lit("1899-12-30").cast("date"), F.floor(serial).try_cast("int")))
 
 
 # Export header -> patent table column.
