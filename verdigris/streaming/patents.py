@@ -15,12 +15,11 @@ def fit_topic_centres(spark: SparkSession, data_dir: str, k: int = pt.TOPICS):
     """Vocabulary model and dense centre matrix of the batch k-means topics."""
     bigrams = materialize(pt.corpus_bigrams(spark, data_dir))
     vocab = materialize(pt.vocabulary(bigrams))
-    long = materialize(pt.long_tfidf(bigrams, vocab))
     feats, vocab_model = pt.topic_features(bigrams, vocab)
     try:
         model = kmeans.best_of_starts(feats, k, pt.STARTS, pt.SEED, pt.MAX_ITER)
-        assigned = kmeans.renumbered(model.transform(feats).select("doc_id", "raw_cluster"))
-        matrix = kmeans.centre_matrix(kmeans.centres(long, assigned), vocab_model.terms, k)
+        assigned = kmeans.renumbered(model.transform(feats).select("doc_id", "features", "raw_cluster"))
+        matrix = kmeans.member_means(assigned, k, len(vocab_model.terms))
     finally:
         feats.unpersist()
     return vocab_model, matrix
