@@ -6,7 +6,6 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from verdigris.operators import stats
 from verdigris.plans import electricity as el
