@@ -11,6 +11,7 @@ from verdigris.operators import stats
 from verdigris.plans import electricity as el
 from verdigris.sources import api_pages
 
+# Annual state values made up for the test.
 POINTS = [
     ("2019", "AL", "RES", 10.0, 100.0, 1000.0, 1000),
     ("2019", "CA", "RES", 20.0, 400.0, 2000.0, 3000),

@@ -15,6 +15,7 @@ COLUMNS = "answer_id long, respondent_id long, region_code string, submitted_at
 
 
 def answers(spark, rows):
+    """Questionnaire answers made up for the test, one per tuple."""
     full = [(i + 1, i + 1, "R01", None, None, *r, "yes", f"r{i}") for i, r in enumerate(rows)]
     return spark.createDataFrame(full, COLUMNS)
 

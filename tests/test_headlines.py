@@ -13,6 +13,7 @@ from verdigris.plans import headlines as hl
 
 
 def feeds(spark, rows):
+    """Feed rows made up for the test."""
     return spark.createDataFrame([(i, f, h) for i, (f, h) in enumerate(rows)],
                                  "article_id long, feed string, headline string")
 
