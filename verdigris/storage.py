@@ -24,8 +24,13 @@ def state_root(spark: SparkSession) -> str:
     if spark.sparkContext.master.startswith("local"):
         root = tempfile.mkdtemp(prefix="verdigris-state-")
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
-        return root
+        try:
+            spark.conf.set("spark.checkpoint.dir", root)
+        except Exception:
+            # Some sessions reject core settings at runtime; the context's
+            # checkpoint folder set above is what later calls read.
+            pass
+        return spark.sparkContext.getCheckpointDir() or root
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
     )
