@@ -35,14 +35,19 @@ def estimator(name: str, seed: int = 27, boosting_rounds: int = 100):
     raise ValueError(f"unknown model {name!r}")
 
 
-def fit(name: str, train: DataFrame, **kwargs):
+def fit_all(names, train: DataFrame, **kwargs) -> dict:
+    """Fit each named model on ``train``, caching its features once for all fits."""
     cached = train.select("features", "label", "weight").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return estimator(name, **kwargs).fit(cached)
+        return {name: estimator(name, **kwargs).fit(cached) for name in names}
     finally:
         cached.unpersist()
 
 
+def fit(name: str, train: DataFrame, **kwargs):
+    return fit_all([name], train, **kwargs)[name]
+
+
 def score(name: str, model, rows: DataFrame) -> DataFrame:
     """Add ``prediction`` and the model's score column to ``rows``."""
     out = model.transform(rows)

@@ -226,7 +226,8 @@ def _scored(spark: SparkSession, data_dir: str, names) -> dict:
     feats = weighted_features(tokens, vocab)
     train = feats.where(F.col("split") == "train")
     test = feats.where(F.col("split") == "test").select(*ROW_KEY, "label", "features")
-    return {name: classifiers.score(name, classifiers.fit(name, train), test) for name in names}
+    models = classifiers.fit_all(names, train)
+    return {name: classifiers.score(name, models[name], test) for name in names}
 
 
 def _model_rows(spark: SparkSession, data_dir: str, name: str, score_col: str) -> DataFrame:
