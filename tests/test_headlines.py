@@ -128,3 +128,17 @@ def test_approx_vocabulary_size(spark, small_dir):
         exact = len({t for r in rows for t in r["tokens"]})
         assert got[feed]["exact_rows"] == len(rows)
         assert abs(got[feed]["approx_terms"] - exact) <= 0.05 * exact
+
+
+def test_compare_two_text_tables(spark):
+    # Two small feeds made up for the test.
+    places = ["arctic", "alps", "delta", "coast", "plains", "valley", "island", "desert", "forest", "harbor"]
+    climate = [(f"carbon emissions rise over {a} and {b} heatwave",) for a in places for b in places if a != b]
+    general = [(f"football club from {a} beats {b} tonight",) for a in places for b in places if a != b]
+    climate.append(("Solar farm grows",))
+    general.append((None,))
+    positive = spark.createDataFrame(climate, "Headline string")
+    negative = spark.createDataFrame(general, "Headline string")
+    rows = {r["model"]: r for r in hl.compare_classifiers(positive, negative, models=["naive_bayes"]).collect()}
+    r = rows["naive_bayes"]
+    assert r["tp"] + r["fn"] + r["fp"] + r["tn"] > 0 and r["f1"] > 0.9

@@ -63,9 +63,13 @@ def remove_boilerplate(col: Column, patterns=PATENT_BOILERPLATE) -> Column:
     return reduce(lambda acc, p: F.regexp_replace(acc, p, ""), patterns, col)
 
 
-def patent_text(title: Column, title_dwpi: Column, abstract: Column) -> Column:
-    """Join the three cleaned fields with single spaces."""
-    parts = [remove_boilerplate(clean_patent_field(c)) for c in (title, title_dwpi, abstract)]
+def patent_text(*fields: Column) -> Column:
+    """Clean each field on its own, then join them with single spaces.
+
+    Fields are cleaned before they are joined, so no boilerplate pattern
+    spans two fields; null fields count as ''.
+    """
+    parts = [remove_boilerplate(clean_patent_field(c)) for c in fields]
     return F.concat_ws(" ", *parts)
 
 

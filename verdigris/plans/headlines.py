@@ -220,8 +220,8 @@ def approx_headline_vocabulary_size(spark: SparkSession, data_dir: str, rsd: flo
     )
 
 
-def _scored(spark: SparkSession, data_dir: str, names) -> dict:
-    tokens = materialize(prepared(spark, data_dir))
+def scored_test_rows(tokens: DataFrame, names) -> dict:
+    """Fit each named model on the training rows of ``tokens`` and score its test rows."""
     vocab = vocabulary(tokens)
     feats = weighted_features(tokens, vocab)
     train = feats.where(F.col("split") == "train")
@@ -230,6 +230,10 @@ def _scored(spark: SparkSession, data_dir: str, names) -> dict:
     return {name: classifiers.score(name, models[name], test) for name in names}
 
 
+def _scored(spark: SparkSession, data_dir: str, names) -> dict:
+    return scored_test_rows(materialize(prepared(spark, data_dir)), names)
+
+
 def _model_rows(spark: SparkSession, data_dir: str, name: str, score_col: str) -> DataFrame:
     scored = _scored(spark, data_dir, [name])[name]
     return scored.select(*ROW_KEY, "label", F.col("prediction").cast("int"), score_col)
@@ -272,8 +276,7 @@ def headline_term_log_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocab.join(F.broadcast(odds), "idx").select("idx", "term", "tf", "log_odds")
 
 
-def _confusions(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = _scored(spark, data_dir, classifiers.MODELS)
+def _confusion_table(scored: dict) -> DataFrame:
     parts = [classifiers.confusion(s).withColumn("model", F.lit(name)) for name, s in scored.items()]
     out = parts[0]
     for p in parts[1:]:
@@ -281,10 +284,34 @@ def _confusions(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def _confusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _confusion_table(_scored(spark, data_dir, classifiers.MODELS))
+
+
+METRIC_COLUMNS = ("model", "tp", "fp", "fn", "tn", "precision", "recall", "f1")
+
+
 def compare_headline_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and confusion counts of the four weighted classifiers on test rows."""
     counts = _confusions(spark, data_dir)
-    return classifiers.with_metrics(counts).select("model", "tp", "fp", "fn", "tn", "precision", "recall", "f1")
+    return classifiers.with_metrics(counts).select(*METRIC_COLUMNS)
+
+
+def compare_classifiers(positive: DataFrame, negative: DataFrame, text_col: str = "Headline",
+                        models=classifiers.MODELS, seed: int = SPLIT_SEED) -> DataFrame:
+    """The whole study on any two text tables, e.g. two CSV exports read with ``read_feed_csv``.
+
+    Rows of ``positive`` are class 1 and rows of ``negative`` class 0; each
+    table is de-duplicated and cleaned on its own, split by the hash of the
+    cleaned text, and the named models are compared on the test rows.
+    """
+    def feed(df: DataFrame, name: str) -> DataFrame:
+        return df.select(F.lit(name).alias("feed"), F.col(f"`{text_col}`").cast("string").alias("headline"))
+
+    news = feed(positive, "climate").unionByName(feed(negative, "general"))
+    tokens = materialize(with_tokens(with_split(cleaned(distinct_lowered(news)), seed)))
+    counts = _confusion_table(scored_test_rows(tokens, list(models)))
+    return classifiers.with_metrics(counts).select(*METRIC_COLUMNS)
 
 
 def headline_confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
