@@ -115,6 +115,11 @@ def footprints(answers: DataFrame, factors: em.EmissionFactors = em.EmissionFact
         "transport_value", "transport").select(*FOOTPRINT_COLUMNS)
 
 
+def footprints_of_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The footprint table of the stored answers, without writing it."""
+    return footprints(read_answers(spark, data_dir))
+
+
 # ---------------------------------------------------------------- queries
 
 def validate_footprint_answers(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
