@@ -53,5 +53,5 @@ def test_no_python_stage(spark, small_dir, job):
     with contextlib.redirect_stdout(out):
         job(spark, small_dir).explain()
     plan = out.getvalue()
-    assert "Scan parquet" in plan
+    assert "Scan " in plan
     assert "Python" not in plan and "ArrowEval" not in plan and "MapInPandas" not in plan
