@@ -493,3 +493,31 @@ SELECT stateid, sectorid, year, price, previous_price, price - previous_price AS
        CASE WHEN previous_price <> 0 THEN (price - previous_price) / previous_price * 100 END AS pct_change
 FROM series WHERE CAST(prev_year AS INTEGER) = CAST(year AS INTEGER) - 1
 """
+
+QUERY_GENERATION_SERIES_SQL = """
+WITH pages AS (
+  SELECT response_id, dataset, fetched_at, json_extract(body, '$.response.data') AS data
+  FROM power_responses
+  WHERE dataset IN ('electric-power-operational-data', 'facility-fuel') AND status = 200 AND json_valid(body)),
+elements AS (
+  SELECT response_id, dataset, fetched_at, data, unnest(range(CAST(json_array_length(data) AS BIGINT))) AS position
+  FROM pages WHERE json_type(data) = 'ARRAY'),
+records AS (
+  SELECT response_id, dataset, fetched_at, position, json_extract(data, '$[' || position || ']') AS r FROM elements),
+typed AS (
+  SELECT dataset, json_extract_string(r, '$.period') AS period, json_extract_string(r, '$.location') AS location,
+         json_extract_string(r, '$.fueltypeid') AS fueltypeid, json_extract_string(r, '$.plantCode') AS plant_code,
+         json_extract_string(r, '$.plantName') AS plant_name,
+         json_extract_string(r, '$.stateDescription') AS state_description,
+         TRY_CAST(json_extract_string(r, '$.generation') AS DOUBLE) AS generation,
+         json_extract_string(r, '$."generation-units"') AS generation_units,
+         response_id, fetched_at, position
+  FROM records),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY dataset, period, location, fueltypeid, plant_code
+                               ORDER BY fetched_at DESC, response_id DESC, position DESC) AS rn
+  FROM typed WHERE period IS NOT NULL AND location IS NOT NULL AND fueltypeid IS NOT NULL)
+SELECT dataset, period, location, fueltypeid, plant_code, plant_name, state_description, generation,
+       generation_units, response_id, fetched_at
+FROM ranked WHERE rn = 1
+"""

@@ -478,3 +478,8 @@ SELECT region_code, count(*) AS n_answers, count_if(valid) AS n_valid,
        sum(CASE WHEN valid THEN total END) AS sum_total, avg(CASE WHEN valid THEN total END) AS avg_total
 FROM assessed GROUP BY region_code
 """
+
+EXPORT_FOOTPRINT_REPORTS_SQL = (
+    "WITH reports AS (" + RENDER_FOOTPRINT_REPORTS_SQL + ")\n"
+    "SELECT answer_id, report_name || '.txt' AS file_name, report FROM reports"
+)

@@ -447,3 +447,18 @@ HEADLINE_TERM_LOG_ODDS_SQL = HEADLINE_NAIVE_BAYES_SQL.split("dot AS (")[0].rstri
 SELECT v.idx, v.term, v.tf, t1.th - t0.th AS log_odds
 FROM vocab v JOIN theta t1 ON t1.label = 1 AND t1.term = v.term JOIN theta t0 ON t0.label = 0 AND t0.term = v.term
 """
+
+CLEAN_HEADLINES_SQL = "WITH " + _SPLIT_SQL + "SELECT feed, raw_lower, headline, label FROM split"
+
+INGEST_HEADLINE_FEEDS_SQL = """
+SELECT article_id, feed, headline, CASE feed WHEN 'climate' THEN 1 ELSE 0 END AS label
+FROM news_headlines WHERE feed IN ('climate', 'general')
+"""
+
+DEDUPE_HEADLINE_STREAM_SQL = """
+SELECT feed, raw_lower, article_id, ingested_at FROM (
+  SELECT feed, lower(headline) AS raw_lower, article_id, ingested_at,
+         row_number() OVER (PARTITION BY feed, lower(headline) ORDER BY ingested_at, article_id) AS rn
+  FROM news_headlines WHERE headline IS NOT NULL)
+WHERE rn = 1
+"""
