@@ -142,3 +142,16 @@ def test_compare_two_text_tables(spark):
     rows = {r["model"]: r for r in hl.compare_classifiers(positive, negative, models=["naive_bayes"]).collect()}
     r = rows["naive_bayes"]
     assert r["tp"] + r["fn"] + r["fp"] + r["tn"] > 0 and r["f1"] > 0.9
+
+
+def test_rows_without_vocabulary_terms_score_as_the_prior(spark, small_dir):
+    from verdigris.operators import classifiers
+
+    # With balancing weights both classes carry n1 * n0 / n of weight: even odds.
+    assert classifiers.balanced_prior_log_odds(3, 7) == 0.0
+    assert classifiers.balanced_prior_log_odds(1234, 98765) == 0.0
+    rows = hl.headline_naive_bayes(spark, small_dir).collect()
+    tokens = {(r["feed"], r["raw_lower"]): r["tokens"] for r in hl.prepared(spark, small_dir).collect()}
+    vocab = {r["term"] for r in hl.headline_vocabulary(spark, small_dir).collect()}
+    empty = [r for r in rows if not set(tokens[(r["feed"], r["raw_lower"])]) & vocab]
+    assert all(r["margin"] == 0.0 and r["prediction"] == 0 for r in empty)

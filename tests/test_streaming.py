@@ -98,9 +98,9 @@ def test_score_stream_resumes_without_repeats(spark, small_dir):
     assert got.count() == cleaned.count()
     assert got.select("article_id").distinct().count() == cleaned.select("article_id").distinct().count()
     # Predictions equal batch scoring of the same rows with the same model.
-    vocab_model, model = hs.fit_batch_scorer(spark, small_dir)
+    vocab_model, model, prior = hs.fit_batch_scorer(spark, small_dir)
     batch = classifiers.score("naive_bayes", model, vocab_model.transform(hl.with_tokens(
-        cleaned.withColumnRenamed("h", "headline"))))
+        cleaned.withColumnRenamed("h", "headline"))), prior)
     want = sorted((r["article_id"], r["prediction"]) for r in batch.collect())
     assert sorted((r["article_id"], r["prediction"]) for r in got.collect()) == want
 

@@ -12,6 +12,8 @@ Features are persisted while a model iterates over them and released after.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, NaiveBayes
 from pyspark.ml.functions import vector_to_array
@@ -48,12 +50,36 @@ def fit(name: str, train: DataFrame, **kwargs):
     return fit_all([name], train, **kwargs)[name]
 
 
-def score(name: str, model, rows: DataFrame) -> DataFrame:
-    """Add ``prediction`` and the model's score column to ``rows``."""
+def balanced_prior_log_odds(n1: int, n0: int, smoothing: float = 3.0) -> float:
+    """Naive Bayes prior log-odds of class 1 when each row weighs the other class's share.
+
+    Class 1 then carries ``n1 * n0 / n`` of weight and class 0 ``n0 * n1 / n``;
+    both totals are formed by the same float operations, so equal classes
+    give exactly 0 rather than the rounding noise of a running weight sum.
+    """
+    n = n1 + n0
+    if n == 0:
+        return 0.0
+    w1 = (n1 * n0) / n
+    w0 = (n0 * n1) / n
+    total = w1 + w0 + 2 * smoothing
+    return math.log((w1 + smoothing) / total) - math.log((w0 + smoothing) / total)
+
+
+def score(name: str, model, rows: DataFrame, prior_log_odds: float | None = None) -> DataFrame:
+    """Add ``prediction`` and the model's score column to ``rows``.
+
+    For naive Bayes, ``prior_log_odds`` replaces the model's own prior
+    difference (see ``balanced_prior_log_odds``), keeping its per-term part.
+    """
     out = model.transform(rows)
     if name == "naive_bayes":
         raw = vector_to_array("rawPrediction")
-        return out.withColumn("margin", raw[1] - raw[0]).withColumn(
+        margin = raw[1] - raw[0]
+        if prior_log_odds is not None:
+            pi = model.pi.toArray()
+            margin = margin - F.lit(float(pi[1] - pi[0])) + F.lit(float(prior_log_odds))
+        return out.withColumn("margin", margin).withColumn(
             "prediction", (F.col("margin") > 0).cast("int"))
     if name == "linear_svm":
         return out.withColumn("margin", vector_to_array("rawPrediction")[1]).withColumn(

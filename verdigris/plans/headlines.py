@@ -118,9 +118,17 @@ def class_weight_table(rows: DataFrame) -> DataFrame:
 
 def weighted_features(tokens: DataFrame, vocab: DataFrame) -> DataFrame:
     """TF-IDF vectors over the training vocabulary with each row's class weight."""
-    weights = {r["label"]: r["weight"] for r in class_weight_table(tokens).collect()}
-    weight = F.when(F.col("label") == 1, F.lit(weights.get(1, 0.0))).otherwise(F.lit(weights.get(0, 0.0)))
-    return terms.VocabularyModel.from_frame(vocab).transform(tokens).withColumn("weight", weight)
+    return weighted_features_and_prior(tokens, vocab)[0]
+
+
+def weighted_features_and_prior(tokens: DataFrame, vocab: DataFrame) -> tuple[DataFrame, float]:
+    """Weighted features and the naive Bayes prior log-odds of the training classes."""
+    table = {r["label"]: r for r in class_weight_table(tokens).collect()}
+    weight = F.when(F.col("label") == 1, F.lit(table[1]["weight"] if 1 in table else 0.0)).otherwise(
+        F.lit(table[0]["weight"] if 0 in table else 0.0))
+    n1, n0 = (table[1]["n"] if 1 in table else 0), (table[0]["n"] if 0 in table else 0)
+    feats = terms.VocabularyModel.from_frame(vocab).transform(tokens).withColumn("weight", weight)
+    return feats, classifiers.balanced_prior_log_odds(n1, n0)
 
 
 # ------------------------------------------------------------- queries
@@ -223,11 +231,12 @@ def approx_headline_vocabulary_size(spark: SparkSession, data_dir: str, rsd: flo
 def scored_test_rows(tokens: DataFrame, names) -> dict:
     """Fit each named model on the training rows of ``tokens`` and score its test rows."""
     vocab = vocabulary(tokens)
-    feats = weighted_features(tokens, vocab)
+    feats, prior = weighted_features_and_prior(tokens, vocab)
     train = feats.where(F.col("split") == "train")
     test = feats.where(F.col("split") == "test").select(*ROW_KEY, "label", "features")
     models = classifiers.fit_all(names, train)
-    return {name: classifiers.score(name, models[name], test) for name in names}
+    return {name: classifiers.score(name, models[name], test, prior if name == "naive_bayes" else None)
+            for name in names}
 
 
 def _scored(spark: SparkSession, data_dir: str, names) -> dict:
@@ -415,8 +424,10 @@ train_docs AS (
   SELECT t.feed, t.raw_lower, t.label, CASE WHEN t.label = 1 THEN c.n0 / c.n ELSE c.n1 / c.n END AS weight
   FROM tokens t, class_counts c WHERE t.split = 'train'),
 x AS (SELECT c.feed, c.raw_lower, c.split, c.term, c.cnt * v.idf AS x FROM counts c JOIN vocab v ON v.term = c.term),
-class_weight AS (SELECT label, sum(weight) AS wc FROM train_docs GROUP BY label),
-all_weight AS (SELECT sum(weight) AS w FROM train_docs),
+class_weight AS (
+  SELECT 1 AS label, (n1 * n0)::DOUBLE / n AS wc FROM class_counts WHERE n1 > 0
+  UNION ALL SELECT 0, (n0 * n1)::DOUBLE / n FROM class_counts WHERE n0 > 0),
+all_weight AS (SELECT sum(wc) AS w FROM class_weight),
 class_term AS (
   SELECT d.label, x.term, sum(d.weight * x.x) AS s
   FROM x JOIN train_docs d ON d.feed = x.feed AND d.raw_lower = x.raw_lower GROUP BY d.label, x.term),
@@ -462,3 +473,31 @@ SELECT feed, raw_lower, article_id, ingested_at FROM (
   FROM news_headlines WHERE headline IS NOT NULL)
 WHERE rn = 1
 """
+
+# Every arriving row of a known feed with a non-empty cleaned text, scored by the
+# closed-form model above (repeated rows are scored each time they arrive).
+SCORE_HEADLINE_STREAM_SQL = HEADLINE_NAIVE_BAYES_SQL.split("dot AS (")[0].rstrip().rstrip(",") + f""",
+arrivals AS (
+  SELECT row_number() OVER () AS rid, article_id, feed,
+         regexp_replace(regexp_replace(lower(headline), '[^a-zA-Z ]', '', 'g'), '\\b[a-zA-Z]{{1,2}}\\b', '', 'g') AS headline,
+         CASE feed WHEN 'climate' THEN 1 ELSE 0 END AS label
+  FROM news_headlines WHERE feed IN ('climate', 'general')),
+kept AS (SELECT * FROM arrivals WHERE headline IS NOT NULL AND headline <> ''),
+arrival_tokens AS (
+  SELECT rid, list_filter(CASE WHEN rtrim(headline, ' ') = '' THEN []::VARCHAR[]
+                               ELSE string_split(rtrim(headline, ' '), ' ') END,
+                          lambda t: NOT list_contains({sql_list()}, t)) AS tokens
+  FROM kept),
+arrival_terms AS (SELECT rid, unnest(tokens) AS term FROM arrival_tokens),
+arrival_x AS (
+  SELECT a.rid, a.term, count(*) * any_value(v.idf) AS x
+  FROM arrival_terms a JOIN vocab v ON v.term = a.term GROUP BY a.rid, a.term),
+arrival_dot AS (
+  SELECT x.rid, sum(x.x * t1.th) - sum(x.x * t0.th) AS d
+  FROM arrival_x x JOIN theta t1 ON t1.label = 1 AND t1.term = x.term JOIN theta t0 ON t0.label = 0 AND t0.term = x.term
+  GROUP BY x.rid)
+SELECT k.article_id, k.feed, k.headline, k.label,
+       CASE WHEN (p1.pr - p0.pr) + coalesce(d.d, 0) > 0 THEN 1 ELSE 0 END AS prediction
+FROM kept k LEFT JOIN arrival_dot d ON d.rid = k.rid
+CROSS JOIN (SELECT pr FROM prior WHERE label = 1) p1 CROSS JOIN (SELECT pr FROM prior WHERE label = 0) p0
+"""

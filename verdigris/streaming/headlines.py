@@ -14,12 +14,12 @@ from verdigris.streaming.common import run_available, table_stream
 
 
 def fit_batch_scorer(spark: SparkSession, data_dir: str):
-    """Vocabulary, idf and naive Bayes model fitted on the training headlines."""
+    """Vocabulary, idf, naive Bayes model and prior log-odds fitted on the training headlines."""
     tokens = hl.prepared(spark, data_dir)
     vocab = hl.vocabulary(tokens)
-    feats = hl.weighted_features(tokens, vocab)
+    feats, prior = hl.weighted_features_and_prior(tokens, vocab)
     model = classifiers.fit("naive_bayes", feats.where(F.col("split") == "train"))
-    return terms.VocabularyModel.from_frame(vocab), model
+    return terms.VocabularyModel.from_frame(vocab), model, prior
 
 
 def score_headline_stream(spark: SparkSession, data_dir: str, sink_path: str | None = None,
@@ -31,7 +31,7 @@ def score_headline_stream(spark: SparkSession, data_dir: str, sink_path: str | N
     give no output, and scored rows are appended to a Parquet sink whose
     commit log makes every row appear exactly once across restarts.
     """
-    vocab_model, model = fit_batch_scorer(spark, data_dir)
+    vocab_model, model, prior = fit_batch_scorer(spark, data_dir)
     run_dir = fresh_dir(spark, "headline-scores")
     sink_path = sink_path or f"{run_dir}/sink"
     news = table_stream(spark, source_dir or data_dir, "news_headlines").select("article_id", "feed", "headline")
@@ -39,7 +39,7 @@ def score_headline_stream(spark: SparkSession, data_dir: str, sink_path: str | N
         "article_id", "feed", clean_headline(F.lower("headline")).alias("headline"),
         hl.feed_label(F.col("feed")).alias("label"),
     ).where(F.col("headline").isNotNull() & (F.col("headline") != ""))
-    scored = classifiers.score("naive_bayes", model, vocab_model.transform(hl.with_tokens(rows)))
+    scored = classifiers.score("naive_bayes", model, vocab_model.transform(hl.with_tokens(rows)), prior)
     out = scored.select("article_id", "feed", "headline", "label", F.col("prediction").cast("int"))
     run_available(out.writeStream.format("parquet").option("path", sink_path).outputMode("append"),
                   checkpoint or f"{run_dir}/checkpoint")
