@@ -155,3 +155,33 @@ def test_rows_without_vocabulary_terms_score_as_the_prior(spark, small_dir):
     vocab = {r["term"] for r in hl.headline_vocabulary(spark, small_dir).collect()}
     empty = [r for r in rows if not set(tokens[(r["feed"], r["raw_lower"])]) & vocab]
     assert all(r["margin"] == 0.0 and r["prediction"] == 0 for r in empty)
+
+
+def test_misclassified_terms_brute_force(spark, small_dir):
+    import numpy as np
+
+    from verdigris.operators import classifiers
+
+    got = {(r["error"], r["term"]): r for r in hl.headline_misclassified_terms(spark, small_dir).collect()}
+    tokens = hl.prepared(spark, small_dir)
+    vocab = hl.vocabulary(tokens)
+    terms_in_order = [r["term"] for r in vocab.orderBy("idx").collect()]
+    feats, prior = hl.weighted_features_and_prior(tokens, vocab)
+    model = classifiers.fit("naive_bayes", feats.where("split = 'train'"))
+    theta = model.theta.toArray()
+    odds = theta[1] - theta[0]
+    scored = classifiers.score("naive_bayes", model, feats.where("split = 'test'"), prior).collect()
+    expected = {}
+    for r in scored:
+        if r["label"] == r["prediction"]:
+            continue
+        error = "false_positive" if r["label"] == 0 else "false_negative"
+        x = r["features"].toArray()
+        for j in np.nonzero(x)[0]:
+            c = x[j] * odds[j]
+            if (error == "false_positive" and c > 0) or (error == "false_negative" and c < 0):
+                rows, push = expected.get((error, terms_in_order[j]), (0, 0.0))
+                expected[(error, terms_in_order[j])] = (rows + 1, push + abs(c))
+    assert set(got) == set(expected)
+    for key, (rows, push) in expected.items():
+        assert got[key]["rows"] == rows and abs(got[key]["push"] - push) <= 1e-9 * max(1.0, push)

@@ -285,6 +285,36 @@ def headline_term_log_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocab.join(F.broadcast(odds), "idx").select("idx", "term", "tf", "log_odds")
 
 
+def headline_misclassified_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms that pushed wrongly classified test headlines towards the wrong class.
+
+    For each naive Bayes test error, a term contributes ``value * log_odds``
+    to the margin; in a false positive the terms with positive contributions
+    pushed it wrong, in a false negative those with negative ones.  Per
+    (error, term): the wrong rows it pushed and its summed absolute push.
+    The per-term log-odds are vocabulary-sized and broadcast.
+    """
+    tokens = materialize(prepared(spark, data_dir))
+    vocab = vocabulary(tokens)
+    feats, prior = weighted_features_and_prior(tokens, vocab)
+    model = classifiers.fit("naive_bayes", feats.where(F.col("split") == "train"))
+    test = feats.where(F.col("split") == "test").select(*ROW_KEY, "label", "features")
+    wrong = classifiers.score("naive_bayes", model, test, prior).where(F.col("label") != F.col("prediction"))
+    theta = model.theta.toArray()
+    odds = vocab.join(F.broadcast(spark.createDataFrame(
+        [(i, float(theta[1, i] - theta[0, i])) for i in range(theta.shape[1])], "idx int, log_odds double")), "idx")
+    counts = terms.term_counts(tokens.where(F.col("split") == "test"), ROW_KEY)
+    values = terms.long_tfidf(counts, vocab).join(F.broadcast(odds.select("term", "log_odds")), "term")
+    error = F.when(F.col("label") == 0, F.lit("false_positive")).otherwise(F.lit("false_negative"))
+    push = F.col("value") * F.col("log_odds")
+    pushed = values.join(wrong.select(*ROW_KEY, "label"), list(ROW_KEY)).select(error.alias("error"), "term",
+                                                                                push.alias("push"))
+    against = ((F.col("error") == "false_positive") & (F.col("push") > 0)) | (
+        (F.col("error") == "false_negative") & (F.col("push") < 0))
+    return pushed.where(against).groupBy("error", "term").agg(
+        F.count("*").alias("rows"), F.sum(F.abs("push")).alias("push"))
+
+
 def _confusion_table(scored: dict) -> DataFrame:
     parts = [classifiers.confusion(s).withColumn("model", F.lit(name)) for name, s in scored.items()]
     out = parts[0]
