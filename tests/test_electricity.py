@@ -84,17 +84,30 @@ def test_api_pages(spark):
     assert len(gen) == 1 and gen[0]["generation"] == 5.5
 
 
-def test_resample_matches_pandas(spark, small_dir):
-    got = el.resample_electricity(spark, small_dir, "quarterly").toPandas()
+PERIOD_OF = {
+    "monthly": lambda p: p,
+    "quarterly": lambda p: p.str[:4] + "-Q" + ((p.str[5:7].astype(int) + 2) // 3).astype(str),
+    "annual": lambda p: p.str[:4],
+}
+
+
+@pytest.mark.parametrize("frequency", ["monthly", "quarterly", "annual"])
+def test_resample_matches_pandas(spark, small_dir, frequency):
+    got = el.resample_electricity(spark, small_dir, frequency).toPandas()
     raw = pd.read_parquet(f"{small_dir}/retail_electricity.parquet").drop_duplicates(["period", "stateid", "sectorid"])
-    raw["q"] = raw["period"].str[:4] + "-Q" + ((raw["period"].str[5:7].astype(int) + 2) // 3).astype(str)
+    raw["q"] = PERIOD_OF[frequency](raw["period"])
     exp = raw.groupby(["q", "stateid", "sectorid"]).agg(
         revenue=("revenue", lambda s: s.sum(min_count=1)), sales=("sales", lambda s: s.sum(min_count=1)),
         customers=("customers", "mean"), n_months=("period", "size")).reset_index()
     merged = got.merge(exp, left_on=["period", "stateid", "sectorid"], right_on=["q", "stateid", "sectorid"])
     assert len(merged) == len(got) == len(exp)
     assert np.allclose(merged["revenue_x"].fillna(-1), merged["revenue_y"].fillna(-1))
+    assert np.allclose(merged["sales_x"].fillna(-1), merged["sales_y"].fillna(-1))
+    assert np.allclose(merged["customers_x"].fillna(-1), merged["customers_y"].fillna(-1))
     assert (merged["n_months_x"] == merged["n_months_y"]).all()
+    price = np.where((merged["sales_y"] != 0) & merged["sales_y"].notna() & merged["revenue_y"].notna(),
+                     100 * merged["revenue_y"] / merged["sales_y"].replace(0, np.nan), np.nan)
+    assert np.allclose(merged["price"].fillna(-1), pd.Series(price).fillna(-1))
 
 
 def test_keep_states_drops_other_areas(spark, small_dir):
