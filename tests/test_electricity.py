@@ -180,3 +180,17 @@ def test_generation_slice(spark, small_dir):
         if k not in newest or order > newest[k][0]:
             newest[k] = (order, r["generation"])
     assert {k: v[1] for k, v in newest.items()} == {k: r["generation"] for k, r in zip(keys, everything)}
+
+
+def test_bounds_cover_their_whole_period(spark, small_dir):
+    annual = el.query_electricity_series(spark, small_dir, measures=["sales"], sector="RES", state="AL",
+                                         frequency="annual", start="2015-06", end="2016-02", sort_by=None)
+    assert sorted(r["period"] for r in annual.collect()) == ["2015", "2016"]
+    full_year = el.resample_electricity(spark, small_dir, "annual").where(
+        "stateid = 'AL' AND sectorid = 'RES' AND period = '2015'").first()
+    assert annual.where("period = '2015'").first()["sales"] == pytest.approx(full_year["sales"])
+    monthly = el.query_electricity_series(spark, small_dir, measures=["sales"], sector="RES", state="AL",
+                                          frequency="monthly", start="2019-03", end="2019", sort_by=None)
+    assert sorted(r["period"] for r in monthly.collect()) == [f"2019-{m:02d}" for m in range(3, 13)]
+    with pytest.raises(ValueError):
+        el.query_electricity_series(spark, small_dir, start="March 2019")
