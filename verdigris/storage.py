@@ -41,13 +41,15 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{state_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+def materialize(df: DataFrame, name: str = "rows") -> DataFrame:
+    """Write ``df`` as Parquet under the shared state folder and continue from the written copy.
 
     Used where a job reads the same prepared rows several times (counts,
-    statistics, features): the preparation runs once, later reads start
-    from the checkpoint files, and a lost executor costs a re-read rather
-    than a re-run of the whole lineage.
+    statistics, features): the preparation runs once, later reads take only the
+    columns they need, and a lost executor costs a re-read rather than a re-run
+    of the whole lineage.  The result may be read long after this call, so the
+    files stay until the state folder is cleared.
     """
-    state_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
