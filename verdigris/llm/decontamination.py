@@ -123,3 +123,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, **columns) -> DataFrame
 def contaminated(least_percent: int = 5):
     """True where benchmark passages make up at least ``least_percent`` of the words."""
     return (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= least_percent * F.col("n_words"))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` without those that ``contaminated`` flags; repeats of a flagged row go too."""
+    marked = docs.withColumn("_row", F.xxhash64(*docs.columns))
+    rows = marked.select(F.struct(F.col(key).alias("key"), "_row").alias("id"), text)
+    flagged = contamination(rows, benchmark, doc="id", text=text).where(contaminated())
+    flagged = flagged.select(F.col("doc.key").alias("_key"), F.col("doc._row").alias("_flagged"))
+    return marked.join(flagged, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_row") == F.col("_flagged")), "left_anti").drop("_row")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdigris.llm.totals import range_totals, running_total
@@ -91,3 +91,10 @@ def _cut(times: DataFrame, budget: float) -> float:
             return start + width * SLICES * (2 if start == 0 else 1)
         width /= SLICES
     return start
+
+
+def mixed_rows(df: DataFrame, source: str, size: Column, weights: Sequence[float], share: float = 1.5, passes: int = 2) -> DataFrame:
+    """The mix itself: every row as often as it is taken, with the columns of ``df``."""
+    whole = df.select(F.struct(*df.columns).alias("_doc"), F.col(source).alias("_from"), size.alias("_words"))
+    taken = mix(whole, "_from", "_words", weights, share, passes).where("times > 0")
+    return taken.select(F.explode(F.array_repeat("_doc", F.col("times"))).alias("_doc")).select("_doc.*")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdigris.llm.words import NOT_SPACES, split_words
+from verdigris.storage import materialize
 
 #: Each rule is a value from 0 to 1; a document fails above the cutoff.
 RULES = ("symbols", "repeated_lines", "repeated_words", "long_words")
@@ -151,3 +152,17 @@ def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
         .drop("_stratum", "_limits")
     )
+
+
+def keep_good_documents(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that pass the base checks and all rules, with their own columns.
+
+    Cutoffs come from a narrow table of measures; the texts themselves are only filtered.
+    """
+    measured = materialize(text_measures(docs.select(key, text), text).drop(text), "text-measures")
+    cutoffs = materialize(rule_cutoffs(measured, labels, key), "cutoffs")
+    whole = docs.select(F.struct(*docs.columns).alias("_doc"), F.col(text).alias("_text"))
+    # A filter on a computed column is moved below the projections, which would
+    # repeat all measures inside it; a filter that needs a row number stays here.
+    judged = judge(text_measures(whole, "_text"), cutoffs).withColumn("_at", F.monotonically_increasing_id())
+    return judged.where("kept and _at >= 0").select("_doc.*")

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdigris.llm import decontamination, mixing, quality, sharding
+from verdigris.llm import decontamination, extraction, languages, mixing, passages, personal_data, quality, sharding, simhash
 from verdigris.llm.words import count_words
 from verdigris.sources.tables import read_table
 from verdigris.storage import materialize
@@ -51,3 +51,43 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         decontamination.contaminated().alias("contaminated"), "n_near",
     )
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document: counts and a digest of the certain patterns, and all spans."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    base = F.filter("spans", lambda s: s["base"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number_of(kind: str) -> Column:
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = map(number_of, personal_data.KINDS)
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without runs of 35 words that stand anywhere else."""
+    left = passages.remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash and the smallest id among its near-duplicates."""
+    groups = simhash.near_duplicates(read_table(spark, data_dir, "documents"), "doc_id")
+    return groups.select(F.col("key").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id"))
+
+
+def label_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned from four fifths of the documents."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
+    model = languages.learn_languages(docs.where("not held_out"))
+    return languages.label_languages(docs.select("doc_id", "held_out", "text"), model)
+
+
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = extraction.extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.withColumn("n_chars", F.char_length("text").cast("long"))
