@@ -68,15 +68,15 @@ class Words:
         return first, *(mixed(rolling(words, first, first + size, base)) for base in (WORD_BASE, BUCKET_BASE))
 
 
-def in_chunks(df: DataFrame, text: str, most: int = 4 << 20) -> DataFrame:
-    """Write ``df`` with a column ``_chunk`` that numbers runs of rows with up to ``most`` bytes of text."""
+def in_chunks(df: DataFrame, text: str, most: int = 2 << 20) -> DataFrame:
+    """Write ``df`` with ``_chunk``, which numbers runs of rows with up to ``most`` bytes of text, and ``_row`` in the chunk."""
 
     def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
         for k, batch in enumerate(bounded(batches, text, most)):
-            yield batch.append_column("_chunk", pa.array(np.full(batch.num_rows, first + k)))
+            yield batch.append_column("_chunk", pa.array(np.full(batch.num_rows, first + k))).append_column("_row", pa.array(np.arange(batch.num_rows)))
 
-    return materialize(df.mapInArrow(number, T.StructType([*df.schema, T.StructField("_chunk", T.LongType())])), "chunks")
+    return materialize(df.mapInArrow(number, T.StructType([*df.schema, *T.StructType.fromDDL("_chunk long, _row long")])), "chunks")
 
 
 def repeated_hashes(hashes: DataFrame) -> DataFrame:
@@ -89,11 +89,11 @@ def repeated_hashes(hashes: DataFrame) -> DataFrame:
 
     def count(table: pa.Table) -> pa.Table:
         packed = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["hashes"]]
-        values, times = np.unique(np.concatenate(packed), return_counts=True)
-        repeated = values[times > 1]
-        found = [x[np.isin(x, repeated, kind="sort")] for x in packed] if len(repeated) else [x[:0] for x in packed]
-        some = np.flatnonzero([len(x) for x in found])
-        return pa.table({"_chunk": table["_chunk"].take(pa.array(some)), "hashes": pa.array([found[i].tobytes() for i in some], pa.binary())})
+        values = np.concatenate(packed)
+        _, same, times = np.unique(values, return_inverse=True, return_counts=True)
+        repeated = np.split(times[same] > 1, np.cumsum([len(x) for x in packed])[:-1])
+        some = [i for i, x in enumerate(repeated) if x.any()]
+        return pa.table({"_chunk": table["_chunk"].take(pa.array(some, pa.int64())), "hashes": pa.array([packed[i][repeated[i]].tobytes() for i in some], pa.binary())})
 
     return hashes.groupBy("bucket").applyInArrow(count, "_chunk long, hashes binary")
 
@@ -145,7 +145,7 @@ def remove_repeated_passages(df: DataFrame, text: str = "text", window: int = 35
             yield packed_by_bucket(chunk, values, other % np.uint64(buckets))
 
     found = materialize(repeated_hashes(rows.select("_chunk", text).mapInArrow(send, "bucket int, _chunk long, hashes binary")), "repeated-windows")
-    kept = [c for c in rows.columns if c not in (text, "_chunk")]
+    kept = [c for c in rows.columns if c not in (text, "_chunk", "_row")]
 
     def cut(texts: pa.Table, hashes: pa.Table) -> pa.Table:
         words = Words(texts[text].to_pylist())

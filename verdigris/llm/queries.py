@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdigris.llm import decontamination, extraction, languages, mixing, passages, personal_data, quality, sharding, simhash
+from verdigris.llm import decontamination, extraction, languages, mixing, passages, personal_data, quality, sharding, simhash, substrings
 from verdigris.llm.words import count_words
 from verdigris.sources.tables import read_table
 from verdigris.storage import materialize
@@ -91,3 +91,9 @@ def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = extraction.extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
     return pages.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def remove_earlier_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 50-byte strings of documents with smaller ids."""
+    left = substrings.remove_earlier_substrings(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
