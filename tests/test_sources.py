@@ -1,12 +1,17 @@
 """Readers and writers: CSV feeds, spreadsheet exports, text reports."""
 
+import io
 import os
 import tempfile
 import zipfile
 
+from pyspark.sql import functions as F
+
+from verdigris.functions.validation import number_value
 from verdigris.plans import footprints as fp
+from verdigris.sources.api_pages import as_long
 from verdigris.sources.feeds import label_feeds, read_feed_csv
-from verdigris.sources.workbooks import read_patent_workbooks, sheet_rows
+from verdigris.sources.workbooks import ingest_patent_workbooks, read_patent_workbooks, sheet_rows
 
 
 def test_csv_feeds(spark):
@@ -54,3 +59,23 @@ def test_report_export_overwrites(spark, small_dir):
     second = sorted(fp.export_footprint_reports(spark, small_dir, path=path).collect())
     assert len(second) == len(first) == fp.render_footprint_reports(spark, small_dir).count()
     assert first == second
+
+
+def test_received_workbooks(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="books-")
+    got = ingest_patent_workbooks(spark, small_dir, output_dir=out)
+    files = spark.read.parquet(f"{small_dir}/patent_workbooks.parquet")
+    damaged = {r["source_file"] for r in spark.read.parquet(f"{out}/quarantine").collect()}
+    read = {r["source_file"] for r in got.select("source_file").distinct().collect()}
+    assert read and not read & damaged
+    # Every intact file is a readable archive, and every other one is quarantined.
+    for r in files.collect():
+        assert (r["file_name"] in damaged) != zipfile.is_zipfile(io.BytesIO(r["content"]))
+    assert got.where("priority_date is not null and assignee is not null").count() > 0
+
+
+def test_api_numbers_are_strict(spark):
+    # Made-up field values as they might be quoted in a page.
+    rows = spark.createDataFrame([("12.3",), ("NaN",), ("Infinity",), ("1d",), ("7",), (None,)], "v string")
+    got = rows.select(number_value(F.col("v")), as_long(F.col("v"))).collect()
+    assert [tuple(r) for r in got] == [(12.3, None), (None, None), (None, None), (None, None), (7.0, 7), (None, None)]

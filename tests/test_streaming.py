@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from verdigris.operators import classifiers
+from verdigris.operators.latest import UpsertTable
 from verdigris.plans import electricity as el
 from verdigris.plans import footprints as fp
 from verdigris.plans import headlines as hl
@@ -127,3 +128,31 @@ def test_streams_on_empty_input(spark, small_dir):
     assert fs.footprint_stream_by_region(spark, root).count() == 0
     assert rs.merge_electricity_revisions(spark, root).count() == 0
     assert hs.dedupe_headline_stream(spark, root).count() == 0
+
+
+def test_new_checkpoint_on_an_old_table(spark, small_dir):
+    root, add = split_table(small_dir, "power_responses", 2)
+    state = tempfile.mkdtemp(prefix="stream-state-")
+    rs.merge_electricity_revisions(spark, root, table_path=f"{state}/table", checkpoint=f"{state}/first")
+    add(1)
+    got = rs.merge_electricity_revisions(spark, root, table_path=f"{state}/table", checkpoint=f"{state}/second")
+    assert sorted(got.collect()) == sorted(el.merge_electricity_revisions(spark, small_dir).collect())
+
+
+def test_merges_add_up_and_replays_change_nothing(spark):
+    path = tempfile.mkdtemp(prefix="upserts-") + "/table"
+    table = UpsertTable(spark, path, ["k"], ["at"])
+    assert table.current() is None
+    rows = lambda *r: spark.createDataFrame(r, "k long, at long, v string")
+    table.merge(rows((1, 1, "a"), (2, 5, "b")))
+    table.merge(rows((1, 2, "c"), (2, 4, "d"), (3, 1, "e")), "second")
+    table.merge(rows((1, 2, "c"), (2, 4, "d"), (3, 1, "e")), "second", only_better=True)
+    assert sorted(map(tuple, table.current().collect())) == [(1, 2, "c"), (2, 5, "b"), (3, 1, "e")]
+    assert spark.read.parquet(path).count() == 4
+
+
+def test_region_totals_restart_with_a_new_checkpoint(spark, small_dir):
+    state = tempfile.mkdtemp(prefix="stream-state-")
+    first = fs.footprint_stream_by_region(spark, small_dir, sink_path=f"{state}/sink", checkpoint=f"{state}/a").collect()
+    again = fs.footprint_stream_by_region(spark, small_dir, sink_path=f"{state}/sink", checkpoint=f"{state}/b").collect()
+    assert {(r["region_code"], r["n_answers"]) for r in first} == {(r["region_code"], r["n_answers"]) for r in again}

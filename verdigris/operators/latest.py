@@ -1,23 +1,24 @@
 """Keep the latest row per key and merge updates into a persistent table.
 
-``latest_per_key`` is a single hash aggregation: ``max`` over a struct whose
-leading fields are the ordering columns.  It is computed partially on the
-map side, so a hot key costs one partial row per task before the shuffle.
-
-``UpsertTable`` keeps a table as numbered versions (a ``version`` partition
-column).  Merging a batch reads the newest version below the batch number,
-folds the batch in with ``latest_per_key`` and overwrites only that batch's
-version partition.  Re-running a batch after a failure rewrites the same
-version with the same rows, and because the latest row wins by a total
-order, applying the same rows again or in another order gives the same
-table.
+``latest_per_key`` is one aggregation: ``max`` over a struct whose leading
+fields are the ordering columns.  It is computed partially on the map side, so
+a hot key costs one partial row per task before the shuffle.
+
+``UpsertTable`` appends the winners of every merge and folds them when the
+table is read.  A merge has a name of its own, which is a partition of the
+table, so running it again replaces only what it wrote before.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+#: What Spark reports for a folder that doesn't exist or holds no data file yet.
+NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def latest_per_key(df: DataFrame, keys, order_cols, keep: str = "last") -> DataFrame:
@@ -33,6 +34,30 @@ def latest_per_key(df: DataFrame, keys, order_cols, keep: str = "last") -> DataF
     ).select(*df.columns)
 
 
+def stream_id(spark: SparkSession) -> str:
+    """The id of the streaming query whose micro-batch is being handled.
+
+    It is kept in the query's checkpoint: a resumed stream has the same id, and
+    a stream with a new checkpoint has a new one.
+    """
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
+def batch_name(spark: SparkSession, batch_id: int) -> str:
+    """A name for a micro-batch that a replay has again and no other batch has."""
+    return f"{stream_id(spark)}-{batch_id}"
+
+
+def read_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing has been written; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in NO_TABLE:
+            return None
+        raise
+
+
 class UpsertTable:
     """A keyed table on shared storage, merged batch by batch."""
 
@@ -43,52 +68,39 @@ class UpsertTable:
         self.order_cols = list(order_cols)
         self.keep = keep
 
-    def _versions(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
-
-    def current(self, before: int | None = None) -> DataFrame | None:
-        """The newest committed version, or the newest below ``before``."""
-        all_versions = self._versions()
-        if all_versions is None:
-            return None
-        visible = all_versions if before is None else all_versions.where(F.col("version") < before)
-        newest = visible.agg(F.max("version")).first()[0]
-        if newest is None:
+    def current(self, without: str | None = None) -> DataFrame | None:
+        """The winning row of every key, leaving out the merge named ``without``; None before the first merge."""
+        merges = read_written(self.spark, self.path)
+        if merges is None:
             return None
-        return visible.where(F.col("version") == newest).drop("version")
+        merges = merges.where(F.col("merge") != without) if without else merges
+        return latest_per_key(merges.drop("merge"), self.keys, self.order_cols, self.keep)
 
     def current_or(self, empty: DataFrame) -> DataFrame:
-        """The newest version, or ``empty`` when nothing has been merged yet."""
+        """The winning rows, or ``empty`` when nothing has been merged yet."""
         current = self.current()
         return empty if current is None else current
 
-    def merge(self, updates: DataFrame, version: int) -> None:
-        """Fold ``updates`` into the table as version ``version``."""
-        previous = self.current(before=version)
-        rows = updates if previous is None else previous.unionByName(updates)
-        merged = latest_per_key(rows, self.keys, self.order_cols, self.keep)
-        write_version(merged, self.path, version)
-
-
-def write_version(df: DataFrame, path: str, version: int) -> None:
-    """Write ``df`` as version ``version`` of the table at ``path``, replacing only that version."""
-    (df.withColumn("version", F.lit(version))
+    def merge(self, updates: DataFrame, name: str | None = None, only_better: bool = False) -> None:
+        """Add the winners of ``updates`` under ``name``, or a fresh name.
+
+        With ``only_better``, rows that don't beat the table's row are left out.
+        """
+        name = name or uuid.uuid4().hex
+        winners = latest_per_key(updates, self.keys, self.order_cols, self.keep)
+        known = self.current(without=name) if only_better else None
+        if known is not None:
+            order = lambda side: F.struct(*[F.col(f"{side}.{c}") for c in self.order_cols])
+            same = [F.col(f"new.{k}").eqNullSafe(F.col(f"old.{k}")) for k in self.keys]
+            worse = order("new") <= order("old") if self.keep == "last" else order("new") >= order("old")
+            winners = winners.alias("new").join(known.alias("old"), [*same, worse], "left_anti")
+        write_partition(winners, self.path, merge=name)
+
+
+def write_partition(df: DataFrame, path: str, **values: str | int) -> None:
+    """Write ``df`` as one partition of the table at ``path``, replacing only that partition."""
+    (df.withColumns({name: F.lit(value) for name, value in values.items()})
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("version")
+     .partitionBy(*values)
      .parquet(path))
-
-
-def read_latest(spark: SparkSession, path: str, empty: DataFrame | None = None) -> DataFrame:
-    """The newest version of a table written with ``write_version`` (``empty`` if none yet)."""
-    try:
-        versions = spark.read.parquet(path)
-    except AnalysisException:
-        if empty is None:
-            raise
-        return empty
-    newest = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == newest).drop("version")

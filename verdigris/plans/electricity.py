@@ -268,12 +268,12 @@ SERIES_COLUMNS = KEY + ("price", "revenue", "sales", "customers", "response_id",
 def merge_electricity_revisions(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Upsert the newest revision of every value from the saved pages into a series table.
 
-    The batch form applies all pages as one version; the streaming form in
+    The batch form applies all pages in one merge; the streaming form in
     ``verdigris.streaming.revisions`` applies arriving pages batch by batch
     and resumes from its checkpoint.
     """
     table = UpsertTable(spark, table_path or fresh_dir(spark, "retail-series"), KEY, REVISION_ORDER)
-    table.merge(latest_revisions(api_pages.retail_records(read_pages(spark, data_dir))), version=0)
+    table.merge(latest_revisions(api_pages.retail_records(read_pages(spark, data_dir))))
     return table.current().select(*SERIES_COLUMNS)
 
 

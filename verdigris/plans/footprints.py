@@ -291,12 +291,12 @@ def current_footprints(assessed: DataFrame) -> DataFrame:
 def latest_footprint_per_respondent(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Current footprint per respondent, merged into a persistent respondent table.
 
-    The batch form folds every answer in as one version of the table; the
+    The batch form folds every answer in with one merge; the
     streaming form (``verdigris.streaming.footprints``) folds each arriving
     micro-batch in and resumes from its checkpoint.
     """
     table = UpsertTable(spark, table_path or fresh_dir(spark, "respondents"), ["respondent_id"], LATEST_ORDER)
-    table.merge(current_footprints(assess(read_answers(spark, data_dir, distinct=False))), version=0)
+    table.merge(current_footprints(assess(read_answers(spark, data_dir, distinct=False))))
     return table.current().select(*LATEST_COLUMNS)
 
 

@@ -5,8 +5,8 @@ under ``response.data``, where ``response`` may be any key of the top-level
 object.  Bodies are parsed once into Spark's VARIANT type, so a page is read
 in one pass on the executor that holds it and no schema inference job is
 needed.  Numbers may arrive quoted; every field is read as text and then
-cast, so ``12.3`` and ``"12.3"`` give the same value and non-numbers give
-null.
+cast, so ``12.3`` and ``"12.3"`` give the same value, and anything but a
+finite decimal number gives null.
 
 Pages that are not valid JSON, lack ``response.data`` or carry an error
 status produce no records and are routed to a quarantine instead.
@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from verdigris.functions.validation import number_ok, number_value
+
 # Fields of a retail-sales record, under the API's own names.
 RETAIL_FIELDS = (
     "period", "stateid", "stateDescription", "sectorid", "sectorName",
@@ -57,14 +59,10 @@ def _field(record: Column, name: str) -> Column:
     return F.try_variant_get(record, f"$['{name}']", "string")
 
 
-def as_double(text: Column) -> Column:
-    return text.try_cast("double")
-
-
 def as_long(text: Column) -> Column:
     """Integer text, or a numeric text with an integral value; otherwise null."""
-    d = text.try_cast("double")
-    return F.coalesce(text.try_cast("bigint"), F.when(d == F.floor(d), d.try_cast("bigint")))
+    d = number_value(text)
+    return F.when(number_ok(text), F.coalesce(text.try_cast("bigint"), F.when(d == F.floor(d), d.try_cast("bigint"))))
 
 
 def records(parsed: DataFrame, fields) -> DataFrame:
@@ -88,9 +86,9 @@ def retail_records(pages: DataFrame) -> DataFrame:
     raw = records(parsed_pages(pages, ["retail-sales"]), RETAIL_FIELDS)
     return raw.select(
         "response_id", "position", "fetched_at", "period", "stateid", "sectorid",
-        as_double(F.col("price")).alias("price"),
-        as_double(F.col("revenue")).alias("revenue"),
-        as_double(F.col("sales")).alias("sales"),
+        number_value(F.col("price")).alias("price"),
+        number_value(F.col("revenue")).alias("revenue"),
+        number_value(F.col("sales")).alias("sales"),
         as_long(F.col("customers")).alias("customers"),
         F.col("stateDescription").alias("state_description"),
         F.col("sectorName").alias("sector_name"),
@@ -104,7 +102,7 @@ def generation_records(pages: DataFrame, datasets=("electric-power-operational-d
     return raw.select(
         "response_id", "position", "dataset", "fetched_at", "period", "location",
         F.col("stateDescription").alias("state_description"), "fueltypeid",
-        as_double(F.col("generation")).alias("generation"),
+        number_value(F.col("generation")).alias("generation"),
         F.col("generation_units"),
         F.col("plantCode").alias("plant_code"),
         F.col("plantName").alias("plant_name"),

@@ -1,13 +1,13 @@
-"""Folders of spreadsheet exports (.xlsx): first sheet, header row, in parallel.
+"""Spreadsheet exports (.xlsx): first sheet, header row, in parallel.
 
 Spark has no spreadsheet source, and a workbook is a zip archive that cannot
-be split, so each file is one unit of work: ``binaryFile`` lists and loads
-the files, and ``mapInPandas`` parses each workbook on the executor that
-holds it, streaming the sheet XML and handing rows back in batches of
-``ROWS_PER_BATCH``.  Only the first sheet is read; its first row names the columns and
-every later row becomes one output row of ``(source_file, sheet_row,
-cells)``, ``cells`` mapping header to cell text.  Typed tables are then
-built with ordinary column expressions.
+be split, so each file is one unit of work.  The files come as rows of
+``(path, content)``, from a table or from a folder read with ``binaryFile``,
+and ``mapInPandas`` parses each workbook on the executor that holds it.  Only
+the first sheet is read; its first row names the columns and every later row
+with a cell becomes one output row of ``(source_file, sheet_row, cells)``,
+``cells`` mapping header to cell text.  A damaged file gives one row with the
+``error`` instead.  Typed tables are then built with column expressions.
 """
 
 from __future__ import annotations
@@ -16,16 +16,23 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verdigris.sources.sinks import write_table
+from verdigris.sources.tables import read_table
+from verdigris.storage import fresh_dir, materialize
+
 MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
-ROW_SCHEMA = "source_file string, sheet_row int, cells map<string,string>"
+ROW_SCHEMA = "source_file string, sheet_row int, cells map<string,string>, error string"
+#: What the zip and XML readers raise for files that are cut short or lack a part.
+DAMAGED = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, KeyError, StopIteration)
 
 _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
@@ -96,30 +103,30 @@ def sheet_rows(content: bytes):
                 elem.clear()
 
 
-ROWS_PER_BATCH = 10000
+def _first_sheet(name: str, content: bytes) -> list:
+    """Output rows of one workbook; a sheet has about a million rows at most."""
+    header, out = None, []
+    try:
+        for number, cells in sheet_rows(content):
+            filled = {i: v for i, v in cells.items() if v is not None}
+            if header is None:
+                header = filled
+            elif filled:
+                out.append((name, number, {header[i]: v for i, v in filled.items() if i in header}, None))
+    except DAMAGED as error:
+        return [(name, None, None, f"{type(error).__name__}: {error}")]
+    return out
 
 
 def _parse_files(batches):
-    columns = ["source_file", "sheet_row", "cells"]
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            name = path.rstrip("/").rsplit("/", 1)[-1]
-            header, out = None, []
-            for number, cells in sheet_rows(bytes(content)):
-                if header is None:
-                    header = {i: v for i, v in cells.items() if v is not None}
-                    continue
-                out.append((name, number, {header[i]: v for i, v in cells.items() if i in header}))
-                if len(out) == ROWS_PER_BATCH:
-                    yield pd.DataFrame(out, columns=columns)
-                    out = []
-            if out:
-                yield pd.DataFrame(out, columns=columns)
+            rows = _first_sheet(path.rstrip("/").rsplit("/", 1)[-1], bytes(content))
+            yield pd.DataFrame(rows, columns=["source_file", "sheet_row", "cells", "error"])
 
 
-def read_workbook_rows(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
-    """``(source_file, sheet_row, cells)`` of the first sheet of every workbook in ``folder``."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+def parse_workbooks(files: DataFrame) -> DataFrame:
+    """``(source_file, sheet_row, cells, error)`` of the first sheet of every workbook in ``files`` (path, content)."""
     return files.select("path", "content").mapInPandas(_parse_files, ROW_SCHEMA)
 
 
@@ -137,15 +144,31 @@ PATENT_HEADERS = {
     "Title - DWPI": "title_dwpi",
     "Abstract (English)": "abstract_english",
     "Assignee": "assignee",
+    "Assignee/Applicant": "assignee",
     "Priority Date": "priority_date",
 }
 
 
-def read_patent_workbooks(spark: SparkSession, folder: str, headers=PATENT_HEADERS) -> DataFrame:
-    """Typed patent table of a folder of exports, one row per data row of each first sheet."""
-    rows = read_workbook_rows(spark, folder)
-    cols = []
+def patent_rows(rows: DataFrame, headers=PATENT_HEADERS) -> DataFrame:
+    """Typed patent table of parsed workbooks; columns that a workbook lacks are null."""
+    cells: dict[str, list[Column]] = {}
     for header, name in headers.items():
-        cell = F.col("cells")[header]
-        cols.append((excel_date(cell) if name == "priority_date" else cell).alias(name))
-    return rows.select("source_file", "sheet_row", *cols)
+        cells.setdefault(name, []).append(F.col("cells")[header])
+    cols = [F.coalesce(*given) for given in cells.values()]
+    typed = [(excel_date(c) if name == "priority_date" else c).alias(name) for name, c in zip(cells, cols)]
+    return rows.where("error is null").select("source_file", "sheet_row", *typed)
+
+
+def read_patent_workbooks(spark: SparkSession, folder: str, headers=PATENT_HEADERS, pattern: str = "*.xlsx") -> DataFrame:
+    """Typed patent table of a folder of exports, one row per data row of each first sheet."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+    return patent_rows(parse_workbooks(files), headers)
+
+
+def ingest_patent_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Typed patent table of the received workbooks; damaged files go to a quarantine beside it."""
+    output_dir = output_dir or fresh_dir(spark, "patent-workbooks")
+    books = read_table(spark, data_dir, "patent_workbooks", [F.col("file_name").alias("path"), "content"])
+    rows = materialize(parse_workbooks(books), "workbook-rows")
+    write_table(rows.where("error is not null").select("source_file", "error"), f"{output_dir}/quarantine")
+    return write_table(patent_rows(rows), f"{output_dir}/patents")

@@ -31,7 +31,11 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     return parquet_stream(spark, table_path(data_dir, name), max_files_per_trigger)
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process everything available now, then stop; a later run resumes from ``checkpoint``."""
+def run_available(writer: DataStreamWriter, checkpoint: str) -> str:
+    """Process everything available now, then stop; a later run resumes from ``checkpoint``.
+
+    Returns the query's id, which the checkpoint keeps.
+    """
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
+    return str(query.id)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdigris.operators.latest import UpsertTable, read_latest, write_version
+from verdigris.operators.latest import UpsertTable, batch_name, stream_id, read_written, write_partition
 from verdigris.plans import footprints as fp
 from verdigris.storage import fresh_dir
 from verdigris.streaming.common import run_available, table_stream
@@ -16,16 +16,16 @@ def latest_footprint_per_respondent(spark: SparkSession, data_dir: str, table_pa
     """Keep one current footprint per respondent as answers arrive.
 
     Each micro-batch's valid answers are folded into the respondent table
-    as version ``batch_id``: a newer submission replaces the kept one, a
-    late-arriving older one is ignored, and a replayed batch rewrites the
-    same version, so resuming after a stop never applies answers twice.
+    under the batch's own name: a newer submission replaces the kept one, a
+    late-arriving older one is ignored, and a replayed batch rewrites only
+    its own rows, so resuming after a stop never applies answers twice.
     """
     run_dir = fresh_dir(spark, "respondent-stream")
     table = UpsertTable(spark, table_path or f"{run_dir}/table", ["respondent_id"], fp.LATEST_ORDER)
     answers = table_stream(spark, data_dir, "footprint_answers").select(*fp.ANSWER_COLUMNS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(fp.current_footprints(fp.assess(batch)), batch_id)
+        table.merge(fp.current_footprints(fp.assess(batch)), batch_name(spark, batch_id))
 
     run_available(answers.writeStream.foreachBatch(merge), checkpoint or f"{run_dir}/checkpoint")
     none_yet = fp.current_footprints(fp.assess(fp.read_answers(spark, data_dir, distinct=False).limit(0)))
@@ -40,7 +40,8 @@ def footprint_stream_by_region(spark: SparkSession, data_dir: str, sink_path: st
     ``answer_id`` (no watermark, so no answer is dropped for lateness; the
     state holds one entry per answer id).  The per-region aggregate is kept
     in the streaming state and written to the sink table in full after
-    each micro-batch.
+    each micro-batch, under the stream's id: a stream with a new checkpoint
+    starts new totals beside the old ones.
     """
     run_dir = fresh_dir(spark, "region-stream")
     sink_path = sink_path or f"{run_dir}/sink"
@@ -54,8 +55,12 @@ def footprint_stream_by_region(spark: SparkSession, data_dir: str, sink_path: st
         F.avg(valid_total).alias("avg_total"),
     )
     writer = totals.writeStream.outputMode("complete").foreachBatch(
-        lambda batch, batch_id: write_version(batch, sink_path, batch_id)
+        lambda batch, batch_id: write_partition(batch, sink_path, stream=stream_id(spark), version=batch_id)
     )
-    run_available(writer, checkpoint or f"{run_dir}/checkpoint")
-    none_yet = spark.createDataFrame([], totals.schema)
-    return read_latest(spark, sink_path, none_yet)
+    stream = run_available(writer, checkpoint or f"{run_dir}/checkpoint")
+    written = read_written(spark, sink_path)
+    if written is None:
+        return spark.createDataFrame([], totals.schema)
+    own = written.where(F.col("stream") == stream)
+    newest = own.agg(F.max("version")).first()[0]
+    return own.where(F.col("version") == newest).drop("stream", "version")

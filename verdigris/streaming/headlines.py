@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from verdigris.functions.text import clean_headline
 from verdigris.operators import classifiers, terms
-from verdigris.operators.latest import UpsertTable
+from verdigris.operators.latest import UpsertTable, batch_name
 from verdigris.plans import headlines as hl
 from verdigris.storage import fresh_dir
 from verdigris.streaming.common import run_available, table_stream
@@ -55,9 +55,9 @@ def dedupe_headline_stream(spark: SparkSession, data_dir: str, table_path: str |
 
     The survivor of a key is the row with the earliest ``ingested_at``
     (then smallest ``article_id``), whatever order rows arrive in.  Each
-    micro-batch is reduced to its own survivors and folded into the keyed
-    survivor table as version ``batch_id``, so no row is dropped for
-    lateness and a replayed micro-batch changes nothing.
+    micro-batch is reduced to its own survivors, and those that are new or
+    earlier than the kept row are added to the survivor table, so no row is
+    dropped for lateness and a replayed micro-batch changes nothing.
     """
     run_dir = fresh_dir(spark, "headline-dedupe")
     table = UpsertTable(spark, table_path or f"{run_dir}/table", hl.ROW_KEY, DEDUPE_ORDER, keep="first")
@@ -66,7 +66,7 @@ def dedupe_headline_stream(spark: SparkSession, data_dir: str, table_path: str |
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, batch_id)
+        table.merge(batch, batch_name(spark, batch_id), only_better=True)
 
     run_available(news.writeStream.foreachBatch(merge), checkpoint or f"{run_dir}/checkpoint")
     none_yet = spark.createDataFrame([], news.schema)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from verdigris.operators.latest import UpsertTable
+from verdigris.operators.latest import UpsertTable, batch_name
 from verdigris.plans import electricity as el
 from verdigris.sources import api_pages
 from verdigris.storage import fresh_dir
@@ -15,17 +15,17 @@ def merge_electricity_revisions(spark: SparkSession, data_dir: str, table_path:
                                 checkpoint: str | None = None) -> DataFrame:
     """Fold the newest revision of each (period, area, sector) value into the series table.
 
-    Pages are parsed per micro-batch and merged as version ``batch_id``; the
+    Pages are parsed per micro-batch and merged under the batch's own name; the
     latest revision wins by (fetched_at, response_id, position), so pages
     applied twice or out of order leave the same table, and a replayed
-    micro-batch rewrites the same version.
+    micro-batch rewrites only its own rows.
     """
     run_dir = fresh_dir(spark, "series-stream")
     table = UpsertTable(spark, table_path or f"{run_dir}/table", el.KEY, el.REVISION_ORDER)
     pages = table_stream(spark, data_dir, "power_responses")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(el.latest_revisions(api_pages.retail_records(batch)), batch_id)
+        table.merge(el.latest_revisions(api_pages.retail_records(batch)), batch_name(spark, batch_id))
 
     run_available(pages.writeStream.foreachBatch(merge), checkpoint or f"{run_dir}/checkpoint")
     none_yet = el.latest_revisions(api_pages.retail_records(el.read_pages(spark, data_dir).limit(0)))
