@@ -131,7 +131,7 @@ def estimate_truth(counts: dict[tuple[int, int], int], rounds: int = 50) -> dict
     """
     cases = sorted(counts)
     n = np.array([counts[c] for c in cases], float)
-    votes = np.array([[v // 9, v // 3 % 3, v % 3] for _, v in cases]).reshape(-1, 3)
+    votes = np.array([[v // 9, v // 3 % 3, v % 3] for _, v in cases], int).reshape(-1, 3)
     kind = np.array([k for k, _ in cases], int)
     truth = np.clip(votes.mean(1) / 2, 0.05, 0.95)
     for _ in range(rounds):
