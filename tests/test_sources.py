@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from verdigris.functions.validation import number_value
 from verdigris.plans import footprints as fp
-from verdigris.sources.api_pages import as_long
+from verdigris.sources.api_pages import as_long, parsed_pages, quarantine, retail_records
 from verdigris.sources.feeds import label_feeds, read_feed_csv
 from verdigris.sources.workbooks import ingest_patent_workbooks, read_patent_workbooks, sheet_rows
 
@@ -21,7 +21,7 @@ def test_csv_feeds(spark):
         f.write('Headline,Date\n"Net-Zero by 2050: UN Plan",2020\n,2021\n')
     with open(f"{folder}/other.csv", "w") as f:
         f.write('Headline,Date\n"Album ""of the year""\nannounced",2019\n')
-    rows = label_feeds(read_feed_csv(spark, f"{folder}/climate.csv"), read_feed_csv(spark, f"{folder}/other.csv"))
+    rows = label_feeds(read_feed_csv(spark, f"{folder}/climate.csv"), read_feed_csv(spark, f"{folder}/other.csv", multi_line=True))
     got = sorted(rows.collect(), key=lambda r: (r["label"], r["headline"] or ""))
     assert [tuple(r) for r in got] == [('Album "of the year"\nannounced', 0), (None, 1), ("Net-Zero by 2050: UN Plan", 1)]
 
@@ -79,3 +79,19 @@ def test_api_numbers_are_strict(spark):
     rows = spark.createDataFrame([("12.3",), ("NaN",), ("Infinity",), ("1d",), ("7",), (None,)], "v string")
     got = rows.select(number_value(F.col("v")), as_long(F.col("v"))).collect()
     assert [tuple(r) for r in got] == [(12.3, None), (None, None), (None, None), (None, None), (7.0, 7), (None, None)]
+
+
+def test_page_with_a_repeated_key_keeps_its_records(spark):
+    # Pages made up for the test: a repeated key, a page cut short, and one without records.
+    bodies = [
+        '{"response": {"data": [{"period": "2020-01", "stateid": "OH", "price": "9.5", "price": 10.5}, {"stateid": "TX"}]}}',
+        '{"response": {"data": [{"period": "2020-01", "stateid": "OH", "price": 1, "price": 2}, {"sta',
+        '{"response": {"data": [{"period": "2020-01", "stateid": "OH"}, {"sta',
+        '{"request": 1, "request": 2}',
+        None,
+    ]
+    pages = spark.createDataFrame([(i, "retail-sales", 200, b) for i, b in enumerate(bodies)], "response_id long, dataset string, status int, body string")
+    pages = pages.withColumns({"request": F.lit(""), "fetched_at": F.lit("2024-01-01").cast("timestamp_ntz")})
+    got = retail_records(pages).select("response_id", "position", "period", "stateid", "price").orderBy("position").collect()
+    assert [tuple(r) for r in got] == [(0, 0, "2020-01", "OH", 10.5), (0, 1, None, "TX", None)]
+    assert sorted(r["response_id"] for r in quarantine(parsed_pages(pages, ["retail-sales"])).collect()) == [1, 2, 3, 4]

@@ -38,10 +38,15 @@ def estimator(name: str, seed: int = 27, boosting_rounds: int = 100):
 
 
 def fit_all(names, train: DataFrame, **kwargs) -> dict:
-    """Fit each named model on ``train``, caching its features once for all fits."""
+    """Fit each named model on ``train``, caching its features once for all fits.
+
+    Naive Bayes has no model (None) if the balancing weights sum to 0, which
+    they do when training holds one class only: no term then speaks for a class.
+    """
     cached = train.select("features", "label", "weight").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return {name: estimator(name, **kwargs).fit(cached) for name in names}
+        weighted = "naive_bayes" not in names or cached.agg(F.sum("weight")).first()[0]
+        return {name: estimator(name, **kwargs).fit(cached) if weighted or name != "naive_bayes" else None for name in names}
     finally:
         cached.unpersist()
 
@@ -50,6 +55,14 @@ def fit(name: str, train: DataFrame, **kwargs):
     return fit_all([name], train, **kwargs)[name]
 
 
+def term_log_odds(model, size: int) -> list[float]:
+    """Naive Bayes log-probability of each of ``size`` terms in class 1 minus that in class 0."""
+    if model is None:
+        return [0.0] * size
+    theta = model.theta.toArray()
+    return (theta[1] - theta[0]).tolist()
+
+
 def balanced_prior_log_odds(n1: int, n0: int, smoothing: float = 3.0) -> float:
     """Naive Bayes prior log-odds of class 1 when each row weighs the other class's share.
 
@@ -71,7 +84,10 @@ def score(name: str, model, rows: DataFrame, prior_log_odds: float | None = None
 
     For naive Bayes, ``prior_log_odds`` replaces the model's own prior
     difference (see ``balanced_prior_log_odds``), keeping its per-term part.
+    Without a model, the margin is the prior alone.
     """
+    if model is None:
+        return rows.withColumn("margin", F.lit(float(prior_log_odds or 0.0))).withColumn("prediction", (F.col("margin") > 0).cast("int"))
     out = model.transform(rows)
     if name == "naive_bayes":
         raw = vector_to_array("rawPrediction")

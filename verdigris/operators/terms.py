@@ -1,34 +1,34 @@
 """Term statistics, vocabularies and TF-IDF features over token arrays.
 
-Counting is word count on Spark: tokens are exploded and counted per
-(document, term) with a hash aggregation that combines on the map side, and
-corpus statistics (total occurrences ``tf`` and document frequency ``df``)
-are a second aggregation of those counts.  A vocabulary is capped by
-construction (``size`` terms), so it is the only thing that reaches the
-driver: it is handed to ``CountVectorizerModel`` and ``IDF`` weights as
-model parameters, and features are then computed row by row on executors
-without any further shuffle.
+Corpus statistics (total occurrences ``tf`` and document frequency ``df``) are
+one aggregation by term that combines on the map side, so the shuffle carries
+each task's distinct terms and never one row for each term of each document.
+A vocabulary is capped by construction (``size`` terms), so it is the only
+thing that reaches the driver: it is handed to ``CountVectorizerModel`` and
+``IDF`` weights as model parameters, and features are then computed row by row
+on executors without any further shuffle.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def term_counts(docs: DataFrame, keys, tokens: str = "tokens") -> DataFrame:
-    """``(*keys, term, count)``: occurrences of each term in each document."""
-    keys = list(keys)
-    return docs.select(*keys, F.explode(tokens).alias("term")).groupBy(*keys, "term").agg(
-        F.count("*").alias("count")
-    )
+def term_stats(docs: DataFrame, tokens: str = "tokens") -> DataFrame:
+    """``(term, tf, df)``: occurrences of each term, and documents (rows) that hold it.
 
+    Every token gives one occurrence and every distinct token of a row one
+    document, so a single aggregation by term counts both.
+    """
+    def entry(tf: int, df: int):
+        return lambda t: F.struct(t.alias("term"), F.lit(tf).cast("long").alias("tf"), F.lit(df).cast("long").alias("df"))
 
-def term_stats(counts: DataFrame) -> DataFrame:
-    """``(term, tf, df)`` from per-document counts."""
-    return counts.groupBy("term").agg(F.sum("count").alias("tf"), F.count("*").alias("df"))
+    entries = F.concat(F.transform(tokens, entry(1, 0)), F.transform(F.array_distinct(tokens), entry(0, 1)))
+    return docs.select(F.inline(entries)).groupBy("term").agg(F.sum("tf").alias("tf"), F.sum("df").alias("df"))
 
 
 def most_frequent(stats: DataFrame, size: int) -> DataFrame:
@@ -51,24 +51,6 @@ def smoothed_idf(n_docs, df_col, plus_one: bool = False):
     return idf + 1.0 if plus_one else idf
 
 
-def long_tfidf(counts: DataFrame, vocab: DataFrame) -> DataFrame:
-    """Counts of vocabulary terms with ``value = count * idf``.
-
-    ``vocab`` holds at most the vocabulary size of rows, so it is broadcast
-    to the counts instead of shuffling them.
-    """
-    return counts.join(F.broadcast(vocab.select("term", "idf")), "term").withColumn(
-        "value", F.col("count") * F.col("idf")
-    ).drop("idf")
-
-
-def unit_length(long: DataFrame, keys) -> DataFrame:
-    """Scale each document's values to unit Euclidean length."""
-    keys = list(keys)
-    norms = long.groupBy(*keys).agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("_norm"))
-    return long.join(norms, keys).withColumn("value", F.col("value") / F.col("_norm")).drop("_norm")
-
-
 class VocabularyModel:
     """A fixed vocabulary with idf weights, applied to token arrays on executors."""
 
@@ -82,15 +64,47 @@ class VocabularyModel:
         rows = vocab.select("idx", "term", "idf").orderBy("idx").collect()
         return cls([r["term"] for r in rows], [r["idf"] for r in rows], normalize)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, normalize: bool = False) -> "VocabularyModel":
+        """Read a vocabulary written by ``save``."""
+        return cls.from_frame(spark.read.schema("idx int, term string, idf double").parquet(path), normalize)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write ``(idx, term, idf)`` to a new folder."""
+        rows = [(i, t, w) for i, (t, w) in enumerate(zip(self.terms, self.idf))]
+        spark.createDataFrame(rows, "idx int, term string, idf double").coalesce(1).write.parquet(path)
+
     def transform(self, docs: DataFrame, tokens: str = "tokens", output: str = "features") -> DataFrame:
-        """Add a sparse TF-IDF vector column; unknown tokens are ignored."""
+        """Add a sparse TF-IDF vector column; unknown tokens are ignored.
+
+        An empty vocabulary gives every row a zero vector of length 1.
+        """
         if not self.terms:
-            return docs.withColumn(output, F.lit(None))
+            return docs.withColumn(output, array_to_vector(F.array(F.lit(0.0))))
+        return self._with_counts(docs, tokens, output).drop("_counts")
+
+    def long_form(self, docs: DataFrame, keys, tokens: str = "tokens") -> DataFrame:
+        """``(*keys, term, count, value)``: the non-zero counts of each row with their TF-IDF values.
+
+        Counts, weights and lengths are computed on the row and then exploded,
+        so nothing is shuffled; the vocabulary is broadcast to name the terms.
+        """
+        if not self.terms:
+            return docs.select(*keys, F.lit("").alias("term"), F.lit(0).cast("long").alias("count"), F.lit(0.0).alias("value")).limit(0)
+        names = docs.sparkSession.createDataFrame(list(enumerate(self.terms)), "idx int, term string")
+        counts, values = F.unwrap_udt("_counts"), F.unwrap_udt("_values")
+        vectors = self._with_counts(docs, tokens, "_values").select(
+            *keys, counts["indices"].alias("idx"), counts["values"].alias("count"), values["values"].alias("value")
+        )
+        flat = vectors.select(*keys, F.inline(F.arrays_zip("idx", "count", "value")))
+        return flat.join(F.broadcast(names), "idx").select(*keys, "term", F.col("count").cast("long").alias("count"), "value")
+
+    def _with_counts(self, docs: DataFrame, tokens: str, output: str) -> DataFrame:
+        """Add the sparse vectors ``_counts`` and ``output``, which share their indices."""
         counter = CountVectorizerModel.from_vocabulary(self.terms, inputCol=tokens, outputCol="_counts")
         scaled = ElementwiseProduct(scalingVec=Vectors.dense(self.idf), inputCol="_counts",
                                     outputCol="_tfidf" if self.normalize else output)
-        out = scaled.transform(counter.transform(docs)).drop("_counts")
+        out = scaled.transform(counter.transform(docs))
         if self.normalize:
             out = Normalizer(p=2.0, inputCol="_tfidf", outputCol=output).transform(out).drop("_tfidf")
         return out
-

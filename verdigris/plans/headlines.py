@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from verdigris.functions.stopwords import ENGLISH_STOP_WORDS, sql_list
 from verdigris.functions.text import clean_headline, space_tokens
 from verdigris.operators import classifiers, terms
+from verdigris.operators.layout import fixed_layout
 from verdigris.operators.split import hash_split
 from verdigris.sources.sinks import write_table
 from verdigris.sources.tables import read_table, table_path
@@ -79,11 +80,12 @@ def with_split(clean: DataFrame, seed: int = SPLIT_SEED, fraction: float = TRAIN
     return clean.withColumn("split", hash_split(F.col("headline"), seed, fraction))
 
 
-def with_tokens(rows: DataFrame) -> DataFrame:
-    """Space-split tokens without English stop words; order, repeats and empty tokens kept."""
+def with_tokens(rows: DataFrame, stop_words=ENGLISH_STOP_WORDS, drop_empty_tokens: bool = False) -> DataFrame:
+    """Space-split tokens without stop words; order and repeats kept, empty tokens too unless dropped."""
     split = rows.withColumn("_words", space_tokens(F.col("headline")))
-    remover = StopWordsRemover(inputCol="_words", outputCol="tokens", stopWords=list(ENGLISH_STOP_WORDS))
-    return remover.transform(split).drop("_words")
+    remover = StopWordsRemover(inputCol="_words", outputCol="tokens", stopWords=list(stop_words))
+    out = remover.transform(split).drop("_words")
+    return out.withColumn("tokens", F.array_remove("tokens", "")) if drop_empty_tokens else out
 
 
 def prepared(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
@@ -95,7 +97,7 @@ def vocabulary(tokens: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
     """``(idx, term, tf, df, idf)`` of the ``size`` most frequent training terms."""
     train = tokens.where(F.col("split") == "train")
     n_train = train.select(F.count("*")).scalar()
-    stats = terms.term_stats(terms.term_counts(train, ROW_KEY))
+    stats = terms.term_stats(train)
     top = terms.numbered(terms.most_frequent(stats, size), F.desc("tf"), F.asc("term"))
     return top.select("idx", "term", "tf", "df", terms.smoothed_idf(n_train, "df").alias("idf"))
 
@@ -203,9 +205,7 @@ def headline_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def headline_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF of every headline over the training vocabulary, in long form."""
     tokens = materialize(prepared(spark, data_dir))
-    counts = terms.term_counts(tokens, ROW_KEY + ("split",))
-    long = terms.long_tfidf(counts, vocabulary(tokens))
-    return long.select(*ROW_KEY, "split", "term", "count", "value")
+    return terms.VocabularyModel.from_frame(vocabulary(tokens)).long_form(tokens, (*ROW_KEY, "split"))
 
 
 def cross_feed_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,7 +234,7 @@ def scored_test_rows(tokens: DataFrame, names) -> dict:
     feats, prior = weighted_features_and_prior(tokens, vocab)
     train = feats.where(F.col("split") == "train")
     test = feats.where(F.col("split") == "test").select(*ROW_KEY, "label", "features")
-    models = classifiers.fit_all(names, train)
+    models = classifiers.fit_all(names, fixed_layout(train, ROW_KEY))
     return {name: classifiers.score(name, models[name], test, prior if name == "naive_bayes" else None)
             for name in names}
 
@@ -276,12 +276,10 @@ def headline_term_log_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     coefficients come back from the fit and are joined to the vocabulary.
     """
     tokens = materialize(prepared(spark, data_dir))
-    vocab = vocabulary(tokens)
+    vocab = materialize(vocabulary(tokens), "vocabulary")
     feats = weighted_features(tokens, vocab)
     model = classifiers.fit("naive_bayes", feats.where(F.col("split") == "train"))
-    theta = model.theta.toArray()
-    rows = [(i, float(theta[1, i] - theta[0, i])) for i in range(theta.shape[1])]
-    odds = spark.createDataFrame(rows, "idx int, log_odds double")
+    odds = spark.createDataFrame(list(enumerate(classifiers.term_log_odds(model, vocab.count()))), "idx int, log_odds double")
     return vocab.join(F.broadcast(odds), "idx").select("idx", "term", "tf", "log_odds")
 
 
@@ -295,16 +293,15 @@ def headline_misclassified_terms(spark: SparkSession, data_dir: str) -> DataFram
     The per-term log-odds are vocabulary-sized and broadcast.
     """
     tokens = materialize(prepared(spark, data_dir))
-    vocab = vocabulary(tokens)
+    vocab = materialize(vocabulary(tokens), "vocabulary")
     feats, prior = weighted_features_and_prior(tokens, vocab)
     model = classifiers.fit("naive_bayes", feats.where(F.col("split") == "train"))
     test = feats.where(F.col("split") == "test").select(*ROW_KEY, "label", "features")
     wrong = classifiers.score("naive_bayes", model, test, prior).where(F.col("label") != F.col("prediction"))
-    theta = model.theta.toArray()
     odds = vocab.join(F.broadcast(spark.createDataFrame(
-        [(i, float(theta[1, i] - theta[0, i])) for i in range(theta.shape[1])], "idx int, log_odds double")), "idx")
-    counts = terms.term_counts(tokens.where(F.col("split") == "test"), ROW_KEY)
-    values = terms.long_tfidf(counts, vocab).join(F.broadcast(odds.select("term", "log_odds")), "term")
+        list(enumerate(classifiers.term_log_odds(model, vocab.count()))), "idx int, log_odds double")), "idx")
+    long = terms.VocabularyModel.from_frame(vocab).long_form(tokens.where(F.col("split") == "test"), ROW_KEY)
+    values = long.join(F.broadcast(odds.select("term", "log_odds")), "term")
     error = F.when(F.col("label") == 0, F.lit("false_positive")).otherwise(F.lit("false_negative"))
     push = F.col("value") * F.col("log_odds")
     pushed = values.join(wrong.select(*ROW_KEY, "label"), list(ROW_KEY)).select(error.alias("error"), "term",
@@ -337,7 +334,8 @@ def compare_headline_classifiers(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def compare_classifiers(positive: DataFrame, negative: DataFrame, text_col: str = "Headline",
-                        models=classifiers.MODELS, seed: int = SPLIT_SEED) -> DataFrame:
+                        models=classifiers.MODELS, seed: int = SPLIT_SEED, stop_words=ENGLISH_STOP_WORDS,
+                        drop_empty_tokens: bool = False) -> DataFrame:
     """The whole study on any two text tables, e.g. two CSV exports read with ``read_feed_csv``.
 
     Rows of ``positive`` are class 1 and rows of ``negative`` class 0; each
@@ -348,7 +346,7 @@ def compare_classifiers(positive: DataFrame, negative: DataFrame, text_col: str
         return df.select(F.lit(name).alias("feed"), F.col(f"`{text_col}`").cast("string").alias("headline"))
 
     news = feed(positive, "climate").unionByName(feed(negative, "general"))
-    tokens = materialize(with_tokens(with_split(cleaned(distinct_lowered(news)), seed)))
+    tokens = materialize(with_tokens(with_split(cleaned(distinct_lowered(news)), seed), stop_words, drop_empty_tokens))
     counts = _confusion_table(scored_test_rows(tokens, list(models)))
     return classifiers.with_metrics(counts).select(*METRIC_COLUMNS)
 
@@ -404,8 +402,7 @@ FROM split GROUP BY headline
 HAVING count_if(feed = 'climate') > 0 AND count_if(feed = 'general') > 0
 """
 
-HEADLINE_STAGE_COUNTS_SQL = "WITH " + _SPLIT_SQL.replace(
-    "lowered AS (SELECT DISTINCT", "lowered AS (SELECT DISTINCT", 1) + """,
+HEADLINE_STAGE_COUNTS_SQL = "WITH " + _SPLIT_SQL + """,
 counts AS (
   SELECT (SELECT count_if(feed = 'climate') FROM lowered) AS climate_distinct,
          (SELECT count_if(feed = 'general') FROM lowered) AS general_distinct,

@@ -34,7 +34,12 @@ GENERATION_FIELDS = (
 
 def parsed_pages(pages: DataFrame, datasets) -> DataFrame:
     """Pages of ``datasets`` with the body parsed and the record array located."""
-    body = F.try_parse_json("body")
+    # A repeated key isn't allowed in a VARIANT.  Such a page is read by its fields,
+    # where the last value of a key counts, and written again without repeats.
+    names = dict.fromkeys((*RETAIL_FIELDS, *GENERATION_FIELDS))
+    plain = F.from_json("body", f"response struct<data array<struct<{','.join(f'`{n}` string' for n in names)}>>>")
+    again = F.when(plain["response"]["data"].isNotNull(), F.to_json(plain))
+    body = F.coalesce(F.try_parse_json("body"), F.try_parse_json(again))
     return pages.where(F.col("dataset").isin(*datasets)).select(
         "response_id", "dataset", "request", "fetched_at", "status",
         body.alias("doc"),

@@ -1,8 +1,8 @@
 """Headline feeds delivered as CSV exports.
 
 Each feed is a CSV file (or folder of files) with a header row.  Reading
-with a declared schema avoids a schema-inference pass over the data; quoted
-fields may span lines.  ``label_feeds`` stacks a positive and a negative
+with a declared schema avoids a schema-inference pass over the data.  Large
+files are split between tasks unless quoted fields may span lines.  ``label_feeds`` stacks a positive and a negative
 feed into one labelled table, keeping every row as delivered.
 """
 
@@ -12,9 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_feed_csv(spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = True,
+def read_feed_csv(spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = False,
                   escape: str = '"') -> DataFrame:
-    """Rows of a CSV export with a header; every column a string unless ``schema`` says otherwise."""
+    """Rows of a CSV export with a header; every column a string unless ``schema`` says otherwise.
+
+    Set ``multi_line`` for files whose quoted fields hold line breaks; each file
+    is then read by one task.
+    """
     reader = spark.read.option("header", True).option("multiLine", multi_line).option("escape", escape)
     return reader.schema(schema).csv(path) if schema else reader.csv(path)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.classification import NaiveBayesModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,29 +10,48 @@ from verdigris.functions.text import clean_headline
 from verdigris.operators import classifiers, terms
 from verdigris.operators.latest import UpsertTable, batch_name
 from verdigris.plans import headlines as hl
-from verdigris.storage import fresh_dir
+from verdigris.storage import fresh_dir, materialize
 from verdigris.streaming.common import run_available, table_stream
 
 
 def fit_batch_scorer(spark: SparkSession, data_dir: str):
     """Vocabulary, idf, naive Bayes model and prior log-odds fitted on the training headlines."""
-    tokens = hl.prepared(spark, data_dir)
-    vocab = hl.vocabulary(tokens)
+    tokens = materialize(hl.prepared(spark, data_dir))
+    vocab = materialize(hl.vocabulary(tokens), "vocabulary")
     feats, prior = hl.weighted_features_and_prior(tokens, vocab)
     model = classifiers.fit("naive_bayes", feats.where(F.col("split") == "train"))
     return terms.VocabularyModel.from_frame(vocab), model, prior
 
 
+def save_scorer(spark: SparkSession, path: str, vocab_model: terms.VocabularyModel, model, prior: float) -> None:
+    """Write a fitted scorer to a new folder, for ``score_headline_stream`` to read."""
+    if model is None:
+        raise ValueError("the training headlines hold one class; there is no model to save")
+    vocab_model.save(spark, f"{path}/vocabulary")
+    model.save(f"{path}/naive-bayes")
+    spark.createDataFrame([(float(prior),)], "prior double").coalesce(1).write.parquet(f"{path}/prior")
+
+
+def load_scorer(spark: SparkSession, path: str):
+    """What ``fit_batch_scorer`` returned before it was saved."""
+    prior = spark.read.parquet(f"{path}/prior").first()["prior"]
+    return terms.VocabularyModel.load(spark, f"{path}/vocabulary"), NaiveBayesModel.load(f"{path}/naive-bayes"), prior
+
+
 def score_headline_stream(spark: SparkSession, data_dir: str, sink_path: str | None = None,
-                          checkpoint: str | None = None, source_dir: str | None = None) -> DataFrame:
+                          checkpoint: str | None = None, source_dir: str | None = None,
+                          model_path: str | None = None) -> DataFrame:
     """Score every arriving headline with the batch naive Bayes model.
 
+    The model is read from ``model_path`` (see ``save_scorer``), so a stream that
+    is stopped and resumed keeps its model; without a path it is fitted first.
+
     Rows are cleaned and tokenised like the training rows (without
     de-duplication), rows of an unknown feed or with an empty cleaned text
     give no output, and scored rows are appended to a Parquet sink whose
     commit log makes every row appear exactly once across restarts.
     """
-    vocab_model, model, prior = fit_batch_scorer(spark, data_dir)
+    vocab_model, model, prior = load_scorer(spark, model_path) if model_path else fit_batch_scorer(spark, data_dir)
     run_dir = fresh_dir(spark, "headline-scores")
     sink_path = sink_path or f"{run_dir}/sink"
     news = table_stream(spark, source_dir or data_dir, "news_headlines").select("article_id", "feed", "headline")
