@@ -20,7 +20,7 @@ RANKED = 32
 #: Bytes of text for each shard of suffixes.
 SHARD_BYTES = 4 << 20
 LAST_ID = np.iinfo(np.int64).max
-REGIONS = "shard int, _chunk long, rows binary, ids binary, starts binary, sizes binary, data binary"
+REGIONS = "shard int, _chunk long, rows binary, ids binary, starts binary, sizes binary, data binary, covered binary"
 SPANS = "_chunk long, spans binary"
 
 
@@ -98,9 +98,21 @@ def earliest_holders(pieces: list[bytes], ids: np.ndarray) -> tuple[np.ndarray,
 
 
 def _match(table: pa.Table) -> pa.Table:
-    """Spans of one shard's regions that stand in a document with a smaller id: (row, start, end) by chunk."""
+    """All spans known to one shard that stand in a document with a smaller id: (row, start, end) by chunk."""
+    covered = [np.frombuffer(x.as_buffer(), np.int64).reshape(-1, 3) for x in table["covered"]]
+    chunks = np.repeat(table["_chunk"].to_numpy(), [len(x) for x in covered])
+    spans = np.concatenate([_earlier(table), np.column_stack([chunks, np.concatenate(covered)])])
+    spans = spans[np.argsort(spans[:, 0], kind="stable")]
+    numbers, split = np.unique(spans[:, 0], return_index=True)
+    return pa.table({"_chunk": pa.array(numbers, pa.int64()), "spans": pa.array([x[:, 1:].tobytes() for x in np.split(spans, split[1:])][: len(numbers)], pa.binary())})
+
+
+def _earlier(table: pa.Table) -> np.ndarray:
+    """(chunk, row, start, end) of what one shard's regions share with a smaller id."""
     joined = lambda name: np.frombuffer(b"".join(table[name].to_pylist()), np.int64)
     rows, ids, starts, sizes = map(joined, ("rows", "ids", "starts", "sizes"))
+    if not len(rows):
+        return np.zeros((0, 4), np.int64)
     chunks = np.repeat(table["_chunk"].to_numpy(), [len(x.as_buffer()) // 8 for x in table["rows"]])
     data, ends = b"".join(table["data"].to_pylist()), np.cumsum(sizes)
     distinct: dict[bytes, int] = {}
@@ -125,10 +137,16 @@ def _match(table: pa.Table) -> pa.Table:
     who = firsts[np.arange(len(run)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + low[run]] if len(run) else run
     begin = starts[who] + a[run] - begins[owner[run]]
     found.append(np.stack([chunks[who], rows[who], begin, begin + (b - a)[run] + LENGTH - 1], 1))
-    spans = np.concatenate(found)
-    spans = spans[np.argsort(spans[:, 0], kind="stable")]
-    numbers, split = np.unique(spans[:, 0], return_index=True)
-    return pa.table({"_chunk": pa.array(numbers, pa.int64()), "spans": pa.array([x[:, 1:].tobytes() for x in np.split(spans, split[1:])][: len(numbers)], pa.binary())})
+    return np.concatenate(found)
+
+
+def with_copies(df: DataFrame, text: str) -> DataFrame:
+    """Add ``_copy``: whether a row with a smaller ``_id`` has the same text of 50 bytes or more."""
+    digest = F.sha2(text, 256)
+    long = df.where(F.octet_length(text) >= LENGTH).groupBy(digest.alias("_digest"))
+    first = long.agg(F.min("_id").alias("_first"), F.max("_id").alias("_last")).where("_first < _last").drop("_last")
+    joined = df.join(materialize(first, "repeated-texts"), digest == F.col("_digest"), "left")
+    return joined.withColumn("_copy", F.coalesce(F.col("_id") > F.col("_first"), F.lit(False))).drop("_digest", "_first")
 
 
 def remove_earlier_substrings(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -139,12 +157,16 @@ def remove_earlier_substrings(df: DataFrame, key: str = "doc_id", text: str = "t
     which may cut characters), ``n_bytes``, ``n_removed`` and ``n_spans`` (the
     maximal removed runs), and drops ``text``.  Null texts are empty.
 
-    Marks that only one place in the corpus has rule out most strings.  Regions
+    Later copies of a whole text are removed at once and not looked at again, and
+    of equal regions in a chunk only that of the smallest key goes on, so a large
+    group of copies isn't gathered.  Marks that only one place in the corpus has rule out most strings.  Regions
     with other marks go to the shard of their mark, so equal strings meet; there
     equal regions are joined and the rest is compared by sorted suffixes.  A
     shard must hold all different surroundings of a mark.
     """
-    rows = in_chunks(df.drop("kept", "n_bytes", "n_removed", "n_spans").withColumn("_id", F.coalesce(F.col(key), F.lit(int(LAST_ID)))), text)
+    given = df.drop("kept", "n_bytes", "n_removed", "n_spans").withColumn("_id", F.coalesce(F.col(key), F.lit(int(LAST_ID))))
+    rows = in_chunks(with_copies(given, text), text)
+    firsts = rows.where("not _copy")
     total = rows.agg(F.sum(F.octet_length(text))).first()[0] or 0
     buckets, shards = total // (16 * HASHES_PER_BUCKET) + 1, total // SHARD_BYTES + 1
 
@@ -153,13 +175,22 @@ def remove_earlier_substrings(df: DataFrame, key: str = "doc_id", text: str = "t
             marks = Regions(batch[text].to_pylist()).marks
             yield packed_by_bucket(chunk, marks, marks % np.uint64(buckets))
 
-    marks = materialize(repeated_hashes(rows.select("_chunk", text).mapInArrow(send, "bucket int, _chunk long, hashes binary")), "repeated-marks")
+    marks = materialize(repeated_hashes(firsts.select("_chunk", text).mapInArrow(send, "bucket int, _chunk long, hashes binary")), "repeated-marks")
 
     def share(texts: pa.Table, hashes: pa.Table) -> pa.Table:
         found = Regions(texts[text].to_pylist())
         _, same, times = np.unique(found.marks, return_inverse=True, return_counts=True)
         elsewhere = np.frombuffer(b"".join(hashes["hashes"].to_pylist()), np.uint64)
         some = np.flatnonzero((times[same] > 1) | np.isin(found.marks, elsewhere, kind="sort"))
+        id_of = texts["_id"].to_numpy()[found.rows]
+        distinct: dict[bytes, int] = {}
+        piece = np.array([distinct.setdefault(found.data[a : a + n], len(distinct)) for a, n in zip(found.starts[some].tolist(), found.sizes[some].tolist())], np.int64)
+        least = np.full(len(distinct), LAST_ID)
+        np.minimum.at(least, piece, id_of[some])
+        later = id_of[some] > least[piece]
+        known, some = some[later], some[~later]
+        begin = found.starts[known] - found.offsets[found.rows[known]]
+        covered = np.stack([texts["_row"].to_numpy()[found.rows[known]], begin, begin + found.sizes[known]], 1).astype(np.int64)
         shard = (found.marks[some] // np.uint64(buckets) % np.uint64(shards)).astype(np.int32)
         some = some[np.argsort(shard, kind="stable")]
         shard.sort()
@@ -169,22 +200,24 @@ def remove_earlier_substrings(df: DataFrame, key: str = "doc_id", text: str = "t
         packed = [[x.astype(np.int64).tobytes() for x in np.split(c, split[1:])][: len(numbers)] for c in columns]
         data = [b"".join([found.data[a : a + n] for a, n in zip(found.starts[x].tolist(), found.sizes[x].tolist())]) for x in np.split(some, split[1:])][: len(numbers)]
         chunk = texts["_chunk"][0].as_py() if len(texts) else 0
-        return pa.table([pa.array(numbers, pa.int32()), pa.array([chunk] * len(numbers), pa.int64()), *[pa.array(x, pa.binary()) for x in (*packed, data)]],
-                        ["shard", "_chunk", "rows", "ids", "starts", "sizes", "data"])
+        # Spans known here take the same way as the others, in a row of their own.
+        shards_of, none = [*numbers.tolist(), chunk % shards], [b""]
+        return pa.table([pa.array(shards_of, pa.int32()), pa.array([chunk] * len(shards_of), pa.int64()), *[pa.array(x + none, pa.binary()) for x in (*packed, data)],
+                         pa.array([b""] * len(numbers) + [covered.tobytes()], pa.binary())], ["shard", "_chunk", "rows", "ids", "starts", "sizes", "data", "covered"])
 
-    regions = rows.select("_chunk", "_row", "_id", text).groupBy("_chunk").cogroup(marks.groupBy("_chunk")).applyInArrow(share, REGIONS)
+    regions = firsts.select("_chunk", "_row", "_id", text).groupBy("_chunk").cogroup(marks.groupBy("_chunk")).applyInArrow(share, REGIONS)
     spans = materialize(regions.groupBy("shard").applyInArrow(_match, SPANS), "earlier-spans")
-    kept = [c for c in rows.columns if c not in (text, "_chunk", "_row", "_id")]
+    kept = [c for c in rows.columns if c not in (text, "_chunk", "_row", "_id", "_copy")]
 
     def cut(texts: pa.Table, found: pa.Table) -> pa.Table:
         spans = np.frombuffer(b"".join(found["spans"].to_pylist()), np.int64).reshape(-1, 3)
         spans = spans[np.argsort(spans[:, 0], kind="stable")]
         out = {"kept": [], "n_bytes": [], "n_removed": [], "n_spans": []}
-        for row, given in zip(texts["_row"].to_pylist(), texts[text].to_pylist()):
+        for row, given, copy in zip(texts["_row"].to_pylist(), texts[text].to_pylist(), texts["_copy"].to_pylist()):
             raw = np.frombuffer((given or "").encode(), np.uint8)
             mine = spans[slice(*np.searchsorted(spans[:, 0], [row, row + 1]))]
             change = np.bincount(mine[:, 1], minlength=len(raw) + 1) - np.bincount(mine[:, 2], minlength=len(raw) + 1)
-            gone = np.cumsum(change)[:-1] > 0
+            gone = (np.cumsum(change)[:-1] > 0) | copy
             out["kept"].append(raw[~gone].tobytes())
             out["n_bytes"].append(len(raw))
             out["n_removed"].append(int(gone.sum()))
