@@ -7,16 +7,17 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from verdigris.llm.words import bounded, count_words
+from verdigris.llm.words import bounded
 from verdigris.storage import materialize
 
-#: Hashes counted together in one task.
-HASHES_PER_BUCKET = 1 << 20
+#: Bytes of text whose window hashes are counted together in one task.
+TEXT_PER_BUCKET = 8 << 20
 #: Odd multipliers modulo 2**64: for bytes in a word, and two for words in a window.
 BYTE_BASE, WORD_BASE, BUCKET_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F
 REMOVED = "n_words long, n_removed long, removed array<struct<start:int,end:int>>"
@@ -68,27 +69,51 @@ class Words:
         return first, *(mixed(rolling(words, first, first + size, base)) for base in (WORD_BASE, BUCKET_BASE))
 
 
+def packed(rows: pa.RecordBatch | pa.Table) -> bytes:
+    """Rows as one compressed Arrow stream."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked(rows: pa.Scalar) -> pa.Table:
+    return pa.ipc.open_stream(rows.as_buffer()).read_all()
+
+
 def in_chunks(df: DataFrame, text: str, most: int = 2 << 20) -> DataFrame:
-    """Write ``df`` with ``_chunk``, which numbers runs of rows with up to ``most`` bytes of text, and ``_row`` in the chunk."""
+    """Write ``df`` as chunks of rows with up to ``most`` bytes of text, or one longer text: (_chunk, size, packed).
+
+    Texts are sent to their hashes more than once, and compressed chunks take
+    less room on the way than rows do.  ``size`` is in bytes of text.
+    """
 
-    def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
         for k, batch in enumerate(bounded(batches, text, most)):
-            yield batch.append_column("_chunk", pa.array(np.full(batch.num_rows, first + k))).append_column("_row", pa.array(np.arange(batch.num_rows)))
+            size = pc.sum(pc.binary_length(batch[text])).as_py() or 0
+            yield pa.RecordBatch.from_pydict({"_chunk": [first + k], "size": [size], "packed": [packed(batch)]})
 
-    return materialize(df.mapInArrow(number, T.StructType([*df.schema, *T.StructType.fromDDL("_chunk long, _row long")])), "chunks")
+    return materialize(df.mapInArrow(pack, "_chunk long, size long, packed binary"), "chunks")
 
 
-def repeated_hashes(hashes: DataFrame) -> DataFrame:
+def each_chunk(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """The number and the rows of every chunk."""
+    for batch in batches:
+        for chunk, rows in zip(batch["_chunk"].to_pylist(), batch["packed"]):
+            yield chunk, unpacked(rows)
+
+
+def repeated_hashes(hashes: DataFrame, kind: type = np.uint64) -> DataFrame:
     """Which hashes stand in more than one chunk: (_chunk, hashes) for rows (bucket, _chunk, hashes).
 
-    A row packs the distinct hashes that one chunk has in one bucket, as 64-bit
-    numbers.  So a passage shared by very many documents is sent once for each
+    A row packs the distinct hashes that one chunk has in one bucket, as numbers
+    of type ``kind``.  So a passage shared by very many documents is sent once for each
     chunk, and buckets stay even.
     """
 
     def count(table: pa.Table) -> pa.Table:
-        packed = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["hashes"]]
+        packed = [np.frombuffer(x.as_buffer(), kind) for x in table["hashes"]]
         values = np.concatenate(packed)
         _, same, times = np.unique(values, return_inverse=True, return_counts=True)
         repeated = np.split(times[same] > 1, np.cumsum([len(x) for x in packed])[:-1])
@@ -111,16 +136,6 @@ def packed_by_bucket(chunk: int, values: np.ndarray, buckets: np.ndarray) -> pa.
     )
 
 
-def by_chunk(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Cut batches where the chunk changes; a chunk may come in several pieces."""
-    for batch in batches:
-        chunks = batch["_chunk"].to_numpy()
-        edges = [0, *(np.flatnonzero(np.diff(chunks)) + 1), len(chunks)]
-        for a, b in zip(edges, edges[1:]):
-            if b > a:
-                yield int(chunks[a]), batch.slice(a, b - a)
-
-
 def remove_repeated_passages(df: DataFrame, text: str = "text", window: int = 35) -> DataFrame:
     """Take every word out of ``text`` that lies in a window of words found twice or more.
 
@@ -130,24 +145,25 @@ def remove_repeated_passages(df: DataFrame, text: str = "text", window: int = 35
     ``removed``, the maximal runs of removed words.  Columns of these names are
     replaced.  Null texts have no words and become empty.
 
-    All windows are hashed with a rolling hash and counted in buckets of about a
-    million hashes; a window counts as repeated if 64 bits of one hash and the
+    All windows are hashed with a rolling hash and counted in buckets of one to
+    four million hashes; a window counts as repeated if 64 bits of one hash and the
     bucket from another agree.  Then each chunk of texts gets its repeated
     hashes back and merges them into runs.
     """
-    rows = in_chunks(df.drop("n_words", "n_removed", "removed"), text)
-    total = rows.agg(F.sum(count_words(F.col(text)))).first()[0] or 0
-    buckets = total // HASHES_PER_BUCKET + 1
+    given = df.drop("n_words", "n_removed", "removed")
+    chunks = in_chunks(given, text)
+    buckets = (chunks.agg(F.sum("size")).first()[0] or 0) // TEXT_PER_BUCKET + 1
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, batch in by_chunk(batches):
-            _, values, other = Words(batch[text].to_pylist()).windows(window)
+        for chunk, texts in each_chunk(batches):
+            _, values, other = Words(texts[text].to_pylist()).windows(window)
             yield packed_by_bucket(chunk, values, other % np.uint64(buckets))
 
-    found = materialize(repeated_hashes(rows.select("_chunk", text).mapInArrow(send, "bucket int, _chunk long, hashes binary")), "repeated-windows")
-    kept = [c for c in rows.columns if c not in (text, "_chunk", "_row")]
+    found = materialize(repeated_hashes(chunks.mapInArrow(send, "bucket int, _chunk long, hashes binary")), "repeated-windows")
+    kept = [c for c in given.columns if c != text]
 
-    def cut(texts: pa.Table, hashes: pa.Table) -> pa.Table:
+    def cut(chunk: pa.Table, hashes: pa.Table) -> pa.Table:
+        texts = unpacked(chunk["packed"][0])
         words = Words(texts[text].to_pylist())
         first, values, _ = words.windows(window)
         _, same, times = np.unique(values, return_inverse=True, return_counts=True)
@@ -169,5 +185,5 @@ def remove_repeated_passages(df: DataFrame, text: str = "text", window: int = 35
         made = [pa.array(out["text"], pa.string()), pa.array(out["n_words"], pa.int64()), pa.array(out["n_removed"], pa.int64()), pa.array(out["removed"], runs)]
         return pa.Table.from_arrays([*[texts[c] for c in kept], *made], [*kept, text, "n_words", "n_removed", "removed"])
 
-    schema = T.StructType([*rows.select(*kept).schema, T.StructField(text, T.StringType()), *T.StructType.fromDDL(REMOVED)])
-    return rows.groupBy("_chunk").cogroup(found.groupBy("_chunk")).applyInArrow(cut, schema)
+    schema = T.StructType([*given.select(*kept).schema, T.StructField(text, T.StringType()), *T.StructType.fromDDL(REMOVED)])
+    return chunks.groupBy("_chunk").cogroup(found.groupBy("_chunk")).applyInArrow(cut, schema)

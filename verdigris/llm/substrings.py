@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -10,15 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from verdigris.llm.passages import HASHES_PER_BUCKET, by_chunk, in_chunks, mixed, packed_by_bucket, repeated_hashes
+from verdigris.llm.passages import each_chunk, in_chunks, mixed, packed, packed_by_bucket, repeated_hashes, unpacked
 from verdigris.storage import materialize
 
 #: Length of the strings compared, and of the shorter ones that mark where they may repeat.
 LENGTH, MARK = 50, 16
+#: Steps whose doubling spans all marks of a string.
+SPAN_STEPS = (1, 2, 4, 8, 16, LENGTH - MARK - 31)
 #: Suffixes are ranked by their first 32 bytes; two such ranks, 18 bytes apart, cover 50.
 RANKED = 32
-#: Bytes of text for each shard of suffixes.
-SHARD_BYTES = 4 << 20
+#: Bytes of text for each bucket of hashes, and for each shard of suffixes.
+BUCKET_BYTES, SHARD_BYTES = 16 << 20, 4 << 20
 LAST_ID = np.iinfo(np.int64).max
 REGIONS = "shard int, _chunk long, rows binary, ids binary, starts binary, sizes binary, data binary, covered binary"
 SPANS = "_chunk long, spans binary"
@@ -30,6 +33,12 @@ class Regions:
     The mark of a string is the smallest hash among its 35 substrings of 16
     bytes.  Equal strings have equal marks, and a mark mostly serves a run of
     neighbouring strings.
+
+    Short marks repeat by chance in a large corpus, so they alone don't show
+    which regions to compare.  Of the 34 bytes around a mark in a string, at least
+    16 stand before it or at least 16 after it.  So a shared string also shares
+    the mark with the 16 bytes before it, or with those after it.  ``wide`` holds the hashes
+    of both for each place of a mark, and ``owners`` the regions of those places.
     """
 
     def __init__(self, texts: list[str | None]):
@@ -38,8 +47,9 @@ class Regions:
         ends = np.cumsum([len(r) for r in raw], dtype=np.int64)
         self.offsets = ends - [len(r) for r in raw]
         eight = np.ndarray((len(self.data) - 7,), "<u8", self.data, strides=(1,))
-        least = mixed(mixed(eight[:-8]) + eight[8:])
-        for step in (1, 2, 4, 8, 16, 3):
+        hashes = mixed(mixed(eight[:-8]) + eight[8:])
+        least = hashes
+        for step in SPAN_STEPS:
             least = np.minimum(least[:-step], least[step:])
         inside = np.zeros(len(least) + 1, np.int8)
         room = ends - self.offsets >= LENGTH
@@ -55,6 +65,20 @@ class Regions:
         self.marks = least[self.starts]
         self.rows = np.searchsorted(ends, self.starts, side="right")
 
+        # A place holds a mark if its hash is the least of any string around it.
+        most = np.concatenate((np.zeros(LENGTH - MARK, np.uint64), np.where(valid, least, np.uint64(0))))
+        for step in SPAN_STEPS:
+            most = np.maximum(most[:-step], most[step:])
+        places = np.flatnonzero((most == hashes[: len(most)]) & (most > 0))
+        before, mark, after = (hashes[np.maximum(places + by, 0)] for by in (-MARK, 0, MARK))
+        self.wide = np.concatenate((mixed(mixed(before) + mark), mixed(mixed(mark) + after)))
+        owner = np.searchsorted(self.starts, places, side="right") - 1
+        others = np.flatnonzero(self.marks[owner] != mark)
+        while len(others):
+            owner[others] -= 1
+            others = others[self.marks[owner[others]] != mark[others]]
+        self.owners = np.concatenate((owner, owner))
+
 
 def byte_ranks(data: np.ndarray) -> np.ndarray:
     """Rank every suffix by its first 32 bytes; equal ranks mean equal bytes.
@@ -140,13 +164,30 @@ def _earlier(table: pa.Table) -> np.ndarray:
     return np.concatenate(found)
 
 
-def with_copies(df: DataFrame, text: str) -> DataFrame:
-    """Add ``_copy``: whether a row with a smaller ``_id`` has the same text of 50 bytes or more."""
-    digest = F.sha2(text, 256)
-    long = df.where(F.octet_length(text) >= LENGTH).groupBy(digest.alias("_digest"))
-    first = long.agg(F.min("_id").alias("_first"), F.max("_id").alias("_last")).where("_first < _last").drop("_last")
-    joined = df.join(materialize(first, "repeated-texts"), digest == F.col("_digest"), "left")
-    return joined.withColumn("_copy", F.coalesce(F.col("_id") > F.col("_first"), F.lit(False))).drop("_digest", "_first")
+def with_copies(chunks: DataFrame, text: str) -> DataFrame:
+    """Add ``_copy`` to the rows of all chunks: whether a row with a smaller ``_id`` has the same text of 50 bytes or more.
+
+    Only digests are compared; then every chunk gets the numbers of its copies.
+    """
+
+    def digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, texts in each_chunk(batches):
+            raw = [(t or "").encode() for t in texts[text].to_pylist()]
+            long = np.array([k for k, r in enumerate(raw) if len(r) >= LENGTH], np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(long), chunk)), pa.array(long), texts["_id"].combine_chunks().take(pa.array(long)), pa.array([sha256(raw[k]).digest() for k in long], pa.binary())],
+                ["_chunk", "_row", "_id", "digest"],
+            )
+
+    def mark(chunk: pa.Table, copies: pa.Table) -> pa.Table:
+        texts = unpacked(chunk["packed"][0])
+        flags = np.isin(np.arange(len(texts)), copies["_row"].to_numpy())
+        return chunk.set_column(chunk.column_names.index("packed"), "packed", pa.array([packed(texts.append_column("_copy", pa.array(flags)))], pa.binary()))
+
+    known = materialize(chunks.mapInArrow(digests, "_chunk long, _row long, _id long, digest binary"), "digests")
+    first = known.groupBy("digest").agg(F.min("_id").alias("first"), F.max("_id").alias("last")).where("first < last")
+    copies = known.join(first, "digest").where("_id > first").select("_chunk", "_row")
+    return materialize(chunks.groupBy("_chunk").cogroup(copies.groupBy("_chunk")).applyInArrow(mark, chunks.schema), "marked-chunks")
 
 
 def remove_earlier_substrings(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -159,29 +200,40 @@ def remove_earlier_substrings(df: DataFrame, key: str = "doc_id", text: str = "t
 
     Later copies of a whole text are removed at once and not looked at again, and
     of equal regions in a chunk only that of the smallest key goes on, so a large
-    group of copies isn't gathered.  Marks that only one place in the corpus has rule out most strings.  Regions
-    with other marks go to the shard of their mark, so equal strings meet; there
-    equal regions are joined and the rest is compared by sorted suffixes.  A
-    shard must hold all different surroundings of a mark.
+    group of copies isn't gathered.  Most strings are ruled out because the 32
+    bytes at their mark stand nowhere else; hashes of 32 bits are enough for that,
+    as a chance match only adds a region to compare.  The other regions go to the
+    shard of their mark, so equal strings meet; there equal regions are joined and
+    the rest is compared by sorted suffixes.  A shard must hold all different
+    surroundings of a mark that are partly repeated.
     """
     given = df.drop("kept", "n_bytes", "n_removed", "n_spans").withColumn("_id", F.coalesce(F.col(key), F.lit(int(LAST_ID))))
-    rows = in_chunks(with_copies(given, text), text)
-    firsts = rows.where("not _copy")
-    total = rows.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    buckets, shards = total // (16 * HASHES_PER_BUCKET) + 1, total // SHARD_BYTES + 1
+    chunks = with_copies(in_chunks(given, text), text)
+    total = chunks.agg(F.sum("size")).first()[0] or 0
+    buckets, shards = total // BUCKET_BYTES + 1, total // SHARD_BYTES + 1
+
+    def short(hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> np.uint64(32)).astype(np.uint32)
+
+    def first_texts(texts: pa.Table) -> list[str | None]:
+        """The texts, with nothing in place of copies."""
+        return [None if copy else t for t, copy in zip(texts[text].to_pylist(), texts["_copy"].to_pylist())]
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, batch in by_chunk(batches):
-            marks = Regions(batch[text].to_pylist()).marks
-            yield packed_by_bucket(chunk, marks, marks % np.uint64(buckets))
+        for chunk, texts in each_chunk(batches):
+            wide = Regions(first_texts(texts)).wide
+            yield packed_by_bucket(chunk, short(wide), wide % np.uint64(buckets))
 
-    marks = materialize(repeated_hashes(firsts.select("_chunk", text).mapInArrow(send, "bucket int, _chunk long, hashes binary")), "repeated-marks")
+    sent = chunks.mapInArrow(send, "bucket int, _chunk long, hashes binary")
+    repeated = materialize(repeated_hashes(sent, np.uint32), "repeated-marks")
 
-    def share(texts: pa.Table, hashes: pa.Table) -> pa.Table:
-        found = Regions(texts[text].to_pylist())
-        _, same, times = np.unique(found.marks, return_inverse=True, return_counts=True)
-        elsewhere = np.frombuffer(b"".join(hashes["hashes"].to_pylist()), np.uint64)
-        some = np.flatnonzero((times[same] > 1) | np.isin(found.marks, elsewhere, kind="sort"))
+    def share(one: pa.Table, hashes: pa.Table) -> pa.Table:
+        chunk, texts = one["_chunk"][0].as_py(), unpacked(one["packed"][0])
+        found = Regions(first_texts(texts))
+        wide = short(found.wide)
+        _, same, times = np.unique(wide, return_inverse=True, return_counts=True)
+        elsewhere = np.frombuffer(b"".join(hashes["hashes"].to_pylist()), np.uint32)
+        some = np.unique(found.owners[(times[same] > 1) | np.isin(wide, elsewhere, kind="sort")])
         id_of = texts["_id"].to_numpy()[found.rows]
         distinct: dict[bytes, int] = {}
         piece = np.array([distinct.setdefault(found.data[a : a + n], len(distinct)) for a, n in zip(found.starts[some].tolist(), found.sizes[some].tolist())], np.int64)
@@ -190,31 +242,31 @@ def remove_earlier_substrings(df: DataFrame, key: str = "doc_id", text: str = "t
         later = id_of[some] > least[piece]
         known, some = some[later], some[~later]
         begin = found.starts[known] - found.offsets[found.rows[known]]
-        covered = np.stack([texts["_row"].to_numpy()[found.rows[known]], begin, begin + found.sizes[known]], 1).astype(np.int64)
-        shard = (found.marks[some] // np.uint64(buckets) % np.uint64(shards)).astype(np.int32)
+        covered = np.stack([found.rows[known], begin, begin + found.sizes[known]], 1).astype(np.int64)
+        shard = (found.marks[some] % np.uint64(shards)).astype(np.int32)
         some = some[np.argsort(shard, kind="stable")]
         shard.sort()
         numbers, split = np.unique(shard, return_index=True)
         row = found.rows[some]
-        columns = texts["_row"].to_numpy()[row], texts["_id"].to_numpy()[row], found.starts[some] - found.offsets[row], found.sizes[some]
+        columns = row, texts["_id"].to_numpy()[row], found.starts[some] - found.offsets[row], found.sizes[some]
         packed = [[x.astype(np.int64).tobytes() for x in np.split(c, split[1:])][: len(numbers)] for c in columns]
         data = [b"".join([found.data[a : a + n] for a, n in zip(found.starts[x].tolist(), found.sizes[x].tolist())]) for x in np.split(some, split[1:])][: len(numbers)]
-        chunk = texts["_chunk"][0].as_py() if len(texts) else 0
         # Spans known here take the same way as the others, in a row of their own.
         shards_of, none = [*numbers.tolist(), chunk % shards], [b""]
         return pa.table([pa.array(shards_of, pa.int32()), pa.array([chunk] * len(shards_of), pa.int64()), *[pa.array(x + none, pa.binary()) for x in (*packed, data)],
                          pa.array([b""] * len(numbers) + [covered.tobytes()], pa.binary())], ["shard", "_chunk", "rows", "ids", "starts", "sizes", "data", "covered"])
 
-    regions = firsts.select("_chunk", "_row", "_id", text).groupBy("_chunk").cogroup(marks.groupBy("_chunk")).applyInArrow(share, REGIONS)
+    regions = chunks.groupBy("_chunk").cogroup(repeated.groupBy("_chunk")).applyInArrow(share, REGIONS)
     spans = materialize(regions.groupBy("shard").applyInArrow(_match, SPANS), "earlier-spans")
-    kept = [c for c in rows.columns if c not in (text, "_chunk", "_row", "_id", "_copy")]
+    kept = [c for c in given.columns if c not in (text, "_id")]
 
-    def cut(texts: pa.Table, found: pa.Table) -> pa.Table:
+    def cut(chunk: pa.Table, found: pa.Table) -> pa.Table:
+        texts = unpacked(chunk["packed"][0])
         spans = np.frombuffer(b"".join(found["spans"].to_pylist()), np.int64).reshape(-1, 3)
         spans = spans[np.argsort(spans[:, 0], kind="stable")]
         out = {"kept": [], "n_bytes": [], "n_removed": [], "n_spans": []}
-        for row, given, copy in zip(texts["_row"].to_pylist(), texts[text].to_pylist(), texts["_copy"].to_pylist()):
-            raw = np.frombuffer((given or "").encode(), np.uint8)
+        for row, (value, copy) in enumerate(zip(texts[text].to_pylist(), texts["_copy"].to_pylist())):
+            raw = np.frombuffer((value or "").encode(), np.uint8)
             mine = spans[slice(*np.searchsorted(spans[:, 0], [row, row + 1]))]
             change = np.bincount(mine[:, 1], minlength=len(raw) + 1) - np.bincount(mine[:, 2], minlength=len(raw) + 1)
             gone = (np.cumsum(change)[:-1] > 0) | copy
@@ -224,5 +276,5 @@ def remove_earlier_substrings(df: DataFrame, key: str = "doc_id", text: str = "t
             out["n_spans"].append(int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()))
         return pa.table([*[texts[c] for c in kept], pa.array(out.pop("kept"), pa.binary()), *[pa.array(x, pa.int64()) for x in out.values()]], [*kept, "kept", *out])
 
-    schema = T.StructType([*rows.select(*kept).schema, *T.StructType.fromDDL("kept binary, n_bytes long, n_removed long, n_spans long")])
-    return rows.groupBy("_chunk").cogroup(spans.groupBy("_chunk")).applyInArrow(cut, schema)
+    schema = T.StructType([*given.select(*kept).schema, *T.StructType.fromDDL("kept binary, n_bytes long, n_removed long, n_spans long")])
+    return chunks.groupBy("_chunk").cogroup(spans.groupBy("_chunk")).applyInArrow(cut, schema)
