@@ -96,6 +96,19 @@ def test_permitted_failures_is_the_exact_binomial_bound(spark):
     assert {r.n: r.k for r in got} == {n: bound(n, 0.01, 0.01) for n in sizes}
 
 
+def test_few_labels_still_give_a_cutoff(spark):
+    """Of 1,200 words: good documents with up to 5 symbols, and bad ones with 600 that no other rule tells apart."""
+    bad = F.col("doc_id") % 10 == 0
+    rows = spark.range(300).select(
+        F.col("id").alias("doc_id"), F.lit(1200).alias("n_words"), F.lit(6000).alias("word_chars"), F.lit(9).alias("n_lines"), F.lit(0).alias("n_dup_lines"),
+        F.lit(0).alias("n_repeat_words")).withColumn("n_symbols", F.when(bad, 600).otherwise(F.col("doc_id") % 6))
+    labels = rows.select("doc_id", F.when(bad, 0).otherwise(1).alias("quality"))
+    judged = quality.judge(rows, quality.rule_cutoffs(rows, labels)).where(~F.col("kept"))
+    assert sorted(r.doc_id for r in judged.collect()) == list(range(0, 300, 10))
+    few = labels.where("doc_id < 220")
+    assert quality.rule_cutoffs(rows, few).count() == 0
+
+
 def test_near_duplicates(spark, docs, texts):
     got = simhash.near_duplicates(docs, "doc_id").collect()
     prints = {r.key: r.fingerprint for r in got}

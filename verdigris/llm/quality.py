@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,14 +90,20 @@ def rule_cutoffs(measured: DataFrame, labels: DataFrame, key: str = "doc_id", ma
     ``labels`` has ``key`` and ``quality`` (1 good, 0 bad); several labels of one
     key count as their smallest, null keys and labels don't count.  With
     probability 1 - ``risk``, all cutoffs together reject at most
-    ``max_rejected`` of the good documents of every stratum: each rule gets an
-    equal part of that share, and each of the (stratum, rule) tests an equal
-    part of the risk (Bonferroni).  A cutoff may reject k of n labelled good
-    documents only if a true rejection rate at the limit would give k or fewer
-    with no more than that risk, by the exact binomial distribution.  Among the
-    permitted cutoffs the lowest wins that rejects at least ``gain`` times as
-    large a share of bad documents as of good ones; without one, the rule has no
-    cutoff there.  Only counts on the grid of cutoffs are sorted.
+    ``max_rejected`` of the good documents of every stratum; each stratum bears a
+    third of the risk.
+
+    Cutoffs are lowered in turn, in the order of ``RULES``, each time to the next
+    labelled good document.  After m such steps, whatever rules they fell to, the
+    rejected share of all good documents is no larger than the m-th smallest of n
+    uniform numbers (Tukey's equivalent blocks).  So a stratum may take one step
+    more than the exact binomial distribution permits failures.  A rule whose
+    cutoff is 0 leaves its turns to the others.  With the default limits the first
+    step needs 203 labelled good documents, and the fourth 464.
+
+    Among the permitted cutoffs the lowest wins that rejects at least ``gain``
+    times as large a share of bad documents as of good ones; without one, the
+    rule has no cutoff there.  Only counts on the grid of cutoffs are sorted.
     """
     truth = labels.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("quality").alias("_good")).where("_good is not null")
     judged = measured.where(~base_failed()).select(F.col(key), stratum().alias("stratum"), F.explode(F.map_from_arrays(
@@ -105,14 +112,17 @@ def rule_cutoffs(measured: DataFrame, labels: DataFrame, key: str = "doc_id", ma
         F.sum(F.col("_good").cast("long")).alias("good"), F.sum(1 - F.col("_good").cast("long")).alias("bad"))
     of = Window.partitionBy("stratum", "rule")
     above = of.orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, -1)
-    tests = 3 * len(RULES)
-    allowed = permitted_failures(F.col("n"), max_rejected / len(RULES), risk / tests)
-    totals = steps.groupBy("stratum", "rule").agg(F.sum("good").alias("n")).withColumn("allowed", allowed).drop("n")
+    # Lowering a rule's cutoff to 0 takes one turn more than it has good documents above 0.
+    turns = [(F.sum(F.when((F.col("rule") == r) & (F.col("step") > 0), F.col("good")).otherwise(0)) + 1).alias(f"_{r}") for r in RULES]
+    totals = steps.groupBy("stratum").agg(F.sum(F.when(F.col("rule") == RULES[0], F.col("good"))).alias("n"), *turns)
+    totals = totals.withColumn("allowed", permitted_failures(F.col("n"), max_rejected, risk / 3) + 1).drop("n")
+    turn = F.array_position(F.array(*map(F.lit, RULES)), F.col("rule"))
+    taken = [F.least(F.col(f"_{r}"), F.col("good_above") + (turn > i).cast("long")) for i, r in enumerate(RULES)]
     return (
         steps.withColumns({"good_above": F.coalesce(F.sum("good").over(above), F.lit(0)), "bad_above": F.coalesce(F.sum("bad").over(above), F.lit(0)),
                            "all_good": F.sum("good").over(of), "all_bad": F.sum("bad").over(of)})
-        .join(totals, ["stratum", "rule"])
-        .where((F.col("good_above") <= F.col("allowed")) & (F.col("bad_above") > 0))
+        .join(totals, "stratum")
+        .where((reduce(Column.__add__, taken) <= F.col("allowed")) & (F.col("bad_above") > 0))
         .where(F.col("bad_above") * F.col("all_good") >= gain * F.col("good_above") * F.col("all_bad"))
         .groupBy("stratum", "rule").agg((F.min("step") / GRID).alias("cutoff"))
     )
