@@ -195,6 +195,19 @@ def test_page_text(spark):
     assert got == {1: "Title\nOne & two three. Four\nFive", 2: "Title\nOne & two three. Four\nFive", 3: "", 4: "plain <text", 5: ""}
 
 
+def page_text(page):
+    return extraction.main_text(page, None).split("\n")
+
+
+@pytest.mark.parametrize("outer", ["article", "main", "div"])
+def test_a_title_beside_the_body_belongs_to_the_article(outer):
+    long = "word " * 600
+    page = f"<body><{outer}><h1>Title</h1><div class=entry-content><p>{long}</div><section><p>Short end</section></{outer}><table><td><a href=x>Other page</a></table>"
+    assert page_text(page) == ["Title", long.strip(), "Short end"]
+    votes = extraction.container_scores(extraction.blocks(page))
+    assert extraction._best(votes) == f"body/{outer}"
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert passages.remove_repeated_passages(none).count() == 0

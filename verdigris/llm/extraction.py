@@ -102,13 +102,28 @@ def container_scores(found: Iterable[Block]) -> dict[str, float]:
 
     A block gives its unlinked characters, less its linked ones, to its own
     container in full and to each one further out by a fifth less, so the
-    innermost container that holds most of the article wins.
+    innermost container that holds most of the article wins.  It shares its score
+    with those around it that belong to the article as well: up to the article
+    element, or else the main element, or else as far as no links are added.
     """
     scores: Counter[str] = Counter()
+    links: Counter[str] = Counter()
     for x in found:
         worth = len(x.text) - 2 * x.linked
         for depth in range(len(x.path), 0, -1):
-            scores["/".join(x.path[:depth])] += worth * 0.8 ** (len(x.path) - depth)
+            path = "/".join(x.path[:depth])
+            scores[path] += worth * 0.8 ** (len(x.path) - depth)
+            links[path] += x.linked
+    best = _best(scores)
+    if best:
+        names = best.split("/")
+        outwards = ["/".join(names[:depth]) for depth in range(1, len(names) + 1)]
+        tags = [name.split(".")[0] for name in names]
+        whole = next((tags.index(t) for t in ("article", "main") if t in tags), None)
+        if whole is None:
+            whole = next(k for k, path in enumerate(outwards) if links[path] == links[best])
+        for path in outwards[whole:]:
+            scores[path] = scores[best]
     return scores
 
 
