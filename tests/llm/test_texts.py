@@ -208,6 +208,19 @@ def test_a_title_beside_the_body_belongs_to_the_article(outer):
     assert extraction._best(votes) == f"body/{outer}"
 
 
+@pytest.mark.parametrize("attributes", ["class='overflow-hidden'", "style='overflow:hidden'", "class='content no-sidebar'", "class=with-comments", "title='hidden menu'"])
+@pytest.mark.parametrize("tag", ["div", "body"])
+def test_wrappers_that_only_mention_side_parts_are_kept(tag, attributes):
+    assert page_text(f"<{tag} {attributes}><p>Text of the page</p><div class='site-footer'>Imprint</div><div hidden>Unseen</div><div class='hidden'>Unseen</div></{tag}>") == ["Text of the page"]
+
+
+def test_nothing_around_the_article_is_dropped():
+    for inner in ("article", "main"):
+        assert page_text(f"<form><div class='sidebar'><{inner}><p>Text of the page</{inner}><p>More</div></form>")[0] == "Text of the page"
+    comments = "<div class=comments><article><p>First!</article><article><p>Second</article></div>"
+    assert page_text(f"<div><p>Text of the page</div>{comments}") == ["Text of the page"]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert passages.remove_repeated_passages(none).count() == 0

@@ -6,6 +6,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,8 +24,8 @@ MARKUP = re.compile(
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>""",
     re.S | re.I,
 )
-CLASSES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?false)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+UNSEEN = re.compile(r"(?:^|[;\s])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 CONTAINERS = frozenset("html body main article section div header footer nav aside form ul ol dl table tbody thead tfoot tr td th figure blockquote details dialog menu center".split())
 BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li pre dt dd figcaption caption summary address hr".split())
 NOT_CONTENT = frozenset("nav footer aside form menu dialog".split())
@@ -35,6 +36,8 @@ SIDE_WORDS = frozenset(
     "comment comments commentlist respond reply replies discussion disqus reactions share sharing social related recommended "
     "newsletter subscribe signup login popup modal overlay search contentinfo complementary".split()
 )
+#: Parts of a class that tell of a side part elsewhere, as in "no-sidebar" or "with-comments".
+ABOUT_OTHERS = frozenset("no not non without with has have hide".split())
 VOTES = "host string, path string, score double"
 #: Winning paths are broadcast up to this number of hosts; more are joined by a shuffle.
 BROADCAST_HOSTS = 100_000
@@ -46,21 +49,56 @@ class Block(NamedTuple):
     linked: int
 
 
-def blocks(page: str) -> Iterator[Block]:
+class Container:
+    """An open element: its tag, its name in paths, and whether it stands beside the article."""
+
+    __slots__ = ("tag", "name", "side")
+
+    def __init__(self, tag: str, attributes: str, in_article: bool):
+        self.tag = tag
+        self.name, self.side = _name_and_side(tag, attributes, in_article)
+
+
+@lru_cache(4096)
+def _name_and_side(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
+    given: dict[str, str] = {}
+    for m in ATTRIBUTE.finditer(attributes):
+        given.setdefault(m[1].lower(), (m[2] or m[3] or m[4] or "").lower())
+    words = " ".join(given.get(x, "") for x in ("class", "id", "role"))
+    side = tag not in ("html", "body") and (
+        tag in NOT_CONTENT
+        or tag == "header" and not in_article
+        or tag != "main" and any(map(_is_side, words.split()))
+        or given.get("hidden", "false") != "false"
+        or given.get("aria-hidden") == "true"
+        or "hidden" in given.get("class", "").split()
+        or bool(UNSEEN.search(given.get("style", "")))
+    )
+    return ".".join([tag, *sorted({w for w in re.split(r"[^a-z]+", words) if w})]), side
+
+
+def _is_side(word: str) -> bool:
+    parts = set(re.split(r"[^a-z]+", word))
+    return bool(SIDE_WORDS & parts) and not ABOUT_OTHERS & parts
+
+
+def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, each under the path of its containers.
 
     A container is named by its tag and classes, with numbers left out.  Menus,
-    headers outside the article, notices, adverts, forms and comments are passed over.
+    headers outside the article, notices, adverts, forms and comments are passed
+    over, but nothing that encloses the main element or the article.
     """
-    path: list[tuple[str, str, bool]] = []
+    path: list[Container] = []
+    found: list[tuple[tuple[Container, ...], str, int]] = []
     parts: list[str] = []
     linked, in_link, end = 0, False, 0
 
-    def block() -> Iterator[Block]:
+    def block() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
-        if text and not any(side for _, _, side in path):
-            yield Block(tuple(name for _, name, _ in path), text, linked)
+        if text:
+            found.append((tuple(path), text, linked))
         parts.clear()
         linked = 0
 
@@ -79,22 +117,46 @@ def blocks(page: str) -> Iterator[Block]:
         elif tag == "br":
             parts.append(" ")
         elif tag in BLOCKS:
-            yield from block()
+            block()
             in_link = False
         elif tag in CONTAINERS:
-            yield from block()
+            block()
             in_link = False
             if not closing:
-                words = " ".join("".join(x) for x in CLASSES.findall(attributes)).lower()
-                named = [w for w in re.split(r"[^a-z]+", words) if w]
-                inside = any(t == "article" for t, _, _ in path)
-                side = tag in NOT_CONTENT or tag == "header" and not inside or bool(SIDE_WORDS & set(named)) and tag not in ("html", "body") or bool(HIDDEN.search(attributes))
-                path.append((tag, ".".join([tag, *sorted(set(named))]), side))
-            elif any(t == tag for t, _, _ in path):
-                while path.pop()[0] != tag:
+                opened = Container(tag, attributes, any(c.tag == "article" for c in path))
+                if tag == "main" and not opened.side:
+                    for outer in path:
+                        outer.side = False
+                path.append(opened)
+            elif any(c.tag == tag for c in path):
+                while path.pop().tag != tag:
                     pass
     add(page[end:])
-    yield from block()
+    block()
+    _free_article(found)
+    return [Block(tuple(c.name for c in where), text, n) for where, text, n in found if not any(c.side for c in where)]
+
+
+def _free_article(found: list[tuple[tuple[Container, ...], str, int]]) -> None:
+    """Unmark what encloses the article.
+
+    Comments and teasers can be article elements too.  So only the longest one
+    counts, and only if it is longer than all text outside of side containers.
+    """
+    shown, sizes, around = 0, Counter(), {}
+    for where, text, _ in found:
+        sides = [k for k, c in enumerate(where) if c.side]
+        if not sides:
+            shown += len(text)
+            continue
+        for k in range(sides[-1] + 1, len(where)):
+            if where[k].tag == "article":
+                sizes[where[k]] += len(text)
+                around[where[k]] = where[:k]
+    longest = max(sizes, key=sizes.__getitem__, default=None)
+    if longest and sizes[longest] > shown:
+        for outer in around[longest]:
+            outer.side = False
 
 
 def container_scores(found: Iterable[Block]) -> dict[str, float]:
