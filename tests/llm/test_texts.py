@@ -160,6 +160,16 @@ def test_benchmark_passages(spark, docs, texts):
     assert decontamination.contamination(docs, bench.limit(0)).agg(F.sum("n_hit")).first()[0] == 0
 
 
+def test_near_copies_of_benchmark_passages(spark):
+    """A near copy lacks the rarest term, or one that no document has, or repeats terms; each counts once."""
+    a, b, c = [f"a{k:02}" for k in range(13)], [f"b{k:02}" for k in range(13)], "c c c c d e f g h i j k l".split()
+    bench = spark.createDataFrame([(1, " ".join(a)), (2, " ".join(b)), (3, " ".join(c))], "item_id int, text string")
+    texts = [["x", *a[1:]], a, [*b[:5], "x", *b[6:]], [*c[:12], "x"], c[3:], [*a[:10], "x", "x", "x"]]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc: (r.n_hit, r.n_near) for r in decontamination.contamination(docs, bench).collect()}
+    assert got == {0: (0, 1), 1: (13, 0), 2: (0, 1), 3: (0, 1), 4: (0, 0), 5: (0, 0)}
+
+
 def test_personal_data(spark):
     # Made-up addresses and numbers.
     text = "é write a.b@x.org, 10.0.0.256 or 10.0.0.25; card 4111 1111 1111 1111 +49 (30) 123-4567. a@b c@d.e@f.gg"

@@ -38,12 +38,15 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, doc: str = "doc_id", te
     Returns the documents (``row``, ``doc``, ``n_words``) and the matches
     (``row``, ``item``, ``start``, ``length``, ``exact``).  The terms of all
     windows are counted over the whole corpus, and each window is looked up by
-    its rarest term.  The index holds one posting for every place of such a
-    term: document row, position, and the terms at the offsets that a window
-    around it can reach.  Joined on the term, the lists of the other terms are
-    intersected at their adjusted offsets: all terms in place is an exact match;
-    at least ``near`` different terms of a 13-term window within its reach is a
-    proximity match.
+    its rarest terms there: a 13-term one by one term more than may be missing, so
+    that at least one is left in every near copy.  The index holds one posting for
+    every place of such a term: document row, position, and the terms at the
+    offsets that a window around it can reach.  Joined on the term, the lists of
+    the other terms are intersected at their adjusted offsets: all terms in place
+    is an exact match; at least ``near`` terms of a 13-term window within its
+    reach, each as often as they stand there, is a proximity match.  Proximity
+    matches of one window that start within its reach of each other or of an exact
+    match are the same passage and count once.
 
     A benchmark is a query set: its vocabulary goes to the driver and into the
     scans as lists of at most 50,000 terms, one pass for each.  Null and empty
@@ -56,8 +59,16 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, doc: str = "doc_id", te
     frequency = materialize(_union(counts), "term-counts")
 
     places = windows.select("item", "window", F.posexplode("window").alias("offset", "term")).join(frequency, "term", "left")
-    rarest = places.groupBy("item", "window").agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "term", "offset")).alias("rarest"))
-    lookups = materialize(rarest.where("rarest.count > 0").select("item", "window", "rarest.term", "rarest.offset"), "lookups")
+    known = places.where("count is not null").groupBy("item", "window").agg(F.array_sort(F.collect_list(F.struct("count", "term", "offset"))).alias("known"))
+    once = F.filter("known", lambda x, i: (i == 0) | (x["term"] != F.get("known", i - 1)["term"]))
+    whole = F.size("window") == WINDOW
+    lookups = materialize(
+        known.where(F.size("known") >= F.when(whole, min(near, WINDOW)).otherwise(F.size("window")))
+        .select("item", "window", F.posexplode(F.slice(once, 1, F.when(whole, max(WINDOW - near, 0) + 1).otherwise(1))).alias("rank", "by"))
+        .select("item", "window", "rank", "by.term", "by.offset", F.xxhash64("window").alias("window_hash"),
+                (F.size("window") - F.size(F.array_distinct("window"))).alias("repeats")),
+        "lookups",
+    )
     wanted = [r[0] for r in lookups.select("term").distinct().orderBy("term").collect()]
 
     # Row numbers come from the partition, so they are fixed by writing them.
@@ -77,12 +88,21 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, doc: str = "doc_id", te
     postings = index.select("row", F.explode("postings").alias("posting")).select("row", "posting.*")
     own = F.least("position", F.lit(WINDOW)) - F.col("offset")
     fits = (own >= 1) & (F.slice("around", F.greatest(own, F.lit(1)), F.size("window")) == F.col("window"))
-    close = (F.size("window") == WINDOW) & (F.size(F.array_intersect("around", "window")) >= near)
-    matches = (
+    times = lambda terms, term: F.size(terms) - F.size(F.array_remove(terms, term))
+    shared = F.size(F.array_intersect("around", "window"))
+    with_repeats = F.aggregate(F.array_distinct("window"), F.lit(0), lambda n, t: n + F.least(times(F.col("window"), t), times(F.col("around"), t)))
+    close = whole & (shared + F.col("repeats") >= near) & F.when(F.col("repeats") == 0, True).otherwise(with_repeats >= near)
+    hits = (
         postings.join(lookups, "term")
         .withColumn("exact", fits)
-        .where(F.col("exact") | close)
-        .select("row", "item", (F.col("position") - F.col("offset")).alias("start"), F.size("window").alias("length"), "exact")
+        .where(F.when(F.col("exact"), F.col("rank") == 0).otherwise(close))
+        .select("row", "item", "window_hash", (F.col("position") - F.col("offset")).alias("start"), F.size("window").alias("length"), "exact")
+    )
+    of = Window.partitionBy("row", "item", "window_hash").orderBy("start")
+    matches = (
+        hits.withColumns({"copied": F.max("exact").over(of.rangeBetween(-reach, reach)), "before": F.lag("start").over(of)})
+        .where(F.col("exact") | ~F.col("copied") & (F.col("before").isNull() | (F.col("start") - F.col("before") > reach)))
+        .select("row", "item", "start", "length", "exact")
     )
     return index.select("row", "doc", "n_words"), matches
 
