@@ -66,6 +66,14 @@ def test_earlier_substrings(docs, texts):
     assert sorted((r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == sorted(left(*r) for r in rows)
 
 
+def test_shared_strings_with_nul_bytes(spark):
+    """Made-up texts with NUL padding share 60 bytes and nothing else."""
+    shared = "0123456789" + "\0" * 40 + "abcdefghij"
+    rows = spark.createDataFrame([(1, f"first {shared} one"), (2, f"Second:{shared}, two")], "doc_id long, text string")
+    got = {r.doc_id: bytes(r.kept) for r in substrings.remove_earlier_substrings(rows).collect()}
+    assert got == {1: f"first {shared} one".encode(), 2: b"Second:, two"}
+
+
 def test_text_measures_and_verdict(spark, docs, texts):
     def measures(text):
         words = split(text)

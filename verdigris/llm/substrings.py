@@ -22,6 +22,7 @@ SPAN_STEPS = (1, 2, 4, 8, 16, LENGTH - MARK - 31)
 RANKED = 32
 #: Bytes of text for each bucket of hashes, and for each shard of suffixes.
 BUCKET_BYTES, SHARD_BYTES = 16 << 20, 4 << 20
+NOT_ZERO = np.uint64(0x9E3779B97F4A7C15)
 LAST_ID = np.iinfo(np.int64).max
 REGIONS = "shard int, _chunk long, rows binary, ids binary, starts binary, sizes binary, data binary, covered binary"
 SPANS = "_chunk long, spans binary"
@@ -47,7 +48,8 @@ class Regions:
         ends = np.cumsum([len(r) for r in raw], dtype=np.int64)
         self.offsets = ends - [len(r) for r in raw]
         eight = np.ndarray((len(self.data) - 7,), "<u8", self.data, strides=(1,))
-        hashes = mixed(mixed(eight[:-8]) + eight[8:])
+        # The constant keeps a run of NUL bytes from hashing to 0, which stands for no string.
+        hashes = mixed(mixed(eight[:-8] + NOT_ZERO) + eight[8:])
         least = hashes
         for step in SPAN_STEPS:
             least = np.minimum(least[:-step], least[step:])
