@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdigris.llm import decontamination, extraction, languages, mixing, passages, personal_data, quality, sharding, simhash, substrings
+from verdigris.llm import centroids, collocations, decontamination, extraction, languages, licenses, mixing, passages, personal_data, quality, sharding, simhash, substrings
 from verdigris.llm.words import count_words
 from verdigris.sources.tables import read_table
 from verdigris.storage import materialize
@@ -97,3 +97,35 @@ def remove_earlier_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without 50-byte strings of documents with smaller ids."""
     left = substrings.remove_earlier_substrings(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together."""
+    found = collocations.collocations(read_table(spark, data_dir, "documents"))
+    return found.withColumnRenamed("group", "lang")
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster and its squared distance to the centroid, with sums over the cluster and over all."""
+    assigned, found = centroids.cluster_vectors(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", size=64)
+    assigned = materialize(assigned, "clusters")
+    totals = {r["cluster"]: int(r["total"]) for r in assigned.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38,0)")).alias("total")).collect()}
+    rows = [(k, totals.get(k, 0), sum(totals.values()), centroids.digest(c)) for k, c in enumerate(found)]
+    clusters = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return assigned.withColumnRenamed("key", "vec_id").join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licences: places of phrases that name one, and notices found by their rarest words."""
+    found = licenses.find_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    labels = lambda of: F.transform(of, lambda x: x["label"])
+    listed = lambda names: F.array_join(F.array_sort(F.array_distinct(names)), ",")
+    starts = F.transform("phrases", lambda x: x["start"])
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(starts).cast("long").alias("first_word"), F.array_max(starts).cast("long").alias("last_word"),
+        listed(labels("phrases")).alias("base_labels"), listed(F.concat(labels("phrases"), labels("notices"))).alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max(F.transform("notices", lambda x: x["score"])), F.lit(0.0))).alias("score"),
+    )
