@@ -35,6 +35,7 @@ def best_phrases(rows, least, top):
 def test_best_phrases(spark, monkeypatch):
     # Small slices, so that words and pairs meet from several buckets.
     monkeypatch.setattr(collocations, "TEXT_PER_SLICE", 2000)
+    monkeypatch.setattr(collocations, "TEXT_PER_BUCKET", 2000)
     rng = random.Random(3)
     words = ["New", "york", "city", "über", "a", "a", "x-1", "of", "sea", "naïve"]
     rows = [(rng.choice(["en", "de", None]), "".join(rng.choice(words) + rng.choice([" ", " ", "\t ", ". ", "\n", "\x0b"]) for _ in range(80))) for _ in range(60)]

@@ -17,8 +17,8 @@ from verdigris.llm.passages import mixed, packed, unpacked
 from verdigris.llm.words import bounded
 from verdigris.storage import materialize
 
-#: Bytes of text whose edges are counted together, on the way out and on arrival.
-TEXT_PER_SLICE = 16 << 20
+#: Bytes of text whose edges are added up before they are sent, and whose edges meet in one bucket.
+TEXT_PER_SLICE, TEXT_PER_BUCKET = 16 << 20, 4 << 20
 #: A phrase doesn't reach over these characters.
 PIECE_ENDS, GAPS = b".,;:!?\n\x0b\x0c\r", b" \t"
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -71,7 +71,7 @@ def phrase_counts(docs: DataFrame, group: str, text: str, least: int) -> DataFra
     give the count of the word.
     """
     texts = docs.select(F.coalesce(F.col(group).cast("string"), F.lit("und")).alias("group"), F.col(text).alias("text")).where("text is not null")
-    buckets = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_PER_SLICE + 1
+    buckets = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_PER_BUCKET + 1
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", TEXT_PER_SLICE):
@@ -86,8 +86,7 @@ def phrase_counts(docs: DataFrame, group: str, text: str, least: int) -> DataFra
                 yield pa.RecordBatch.from_pydict({"bucket": pa.array([k], pa.int32()), "packed": [packed(rows.slice(start, end - start).combine_chunks())]})
 
     def count(sent: pa.Table) -> pa.Table:
-        # Keys in Arrow's order of columns: sums first or last, so rows are picked by name.
-        total = lambda rows, keys: rows.group_by(keys).aggregate([("weight", "sum")]).rename_columns({"weight_sum": "weight"})
+        total = lambda rows, keys: rows.group_by(keys, use_threads=False).aggregate([("weight", "sum")]).rename_columns({"weight_sum": "weight"})
         edge = total(pa.concat_tables([unpacked(x) for x in sent["packed"]]), ["group", "node", "next"])
         node = total(edge, ["group", "node"])
         word = total(node.set_column(node.schema.get_field_index("node"), "node", pc.replace_substring_regex(node["node"], r" .*$", "")), ["group", "node"])
