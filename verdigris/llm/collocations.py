@@ -18,7 +18,7 @@ from verdigris.llm.words import bounded
 from verdigris.storage import materialize
 
 #: Bytes of text whose edges are added up before they are sent, and whose edges meet in one bucket.
-TEXT_PER_SLICE, TEXT_PER_BUCKET = 16 << 20, 4 << 20
+TEXT_PER_SLICE, TEXT_PER_BUCKET = 8 << 20, 4 << 20
 #: A phrase doesn't reach over these characters.
 PIECE_ENDS, GAPS = b".,;:!?\n\x0b\x0c\r", b" \t"
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -43,16 +43,18 @@ def edges(texts: list[str], group: str, buckets: int) -> tuple[pa.Table, np.ndar
     words = pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters)]).dictionary_encode()
     # Numbers follow the words' order, so edges come out sorted and pack well; 0 is nothing.
     order = pc.array_sort_indices(words.dictionary).to_numpy()
-    number = np.empty(len(order), np.int64)
+    number = np.empty(len(order), np.int32)
     number[order] = np.arange(1, len(order) + 1)
     names = pa.concat_arrays([pa.array([""]), words.dictionary.take(pa.array(order))])
     first = number[words.indices.to_numpy()]
     piece = np.cumsum(kind == 2, dtype=np.int32)[starts]
     goes_on = np.concatenate((piece[1:] == piece[:-1], [False]))[: len(first)]
-    second = np.where(goes_on, np.roll(first, -1), 0)
-    third = np.where(goes_on, np.roll(second, -1), 0)
-    nodes, node = np.unique(first * len(names) + second, return_inverse=True)
-    found, weight = np.unique(node * len(names) + third, return_counts=True)
+    second = np.where(goes_on, np.roll(first, -1), np.int32(0))
+    third = np.where(goes_on, np.roll(second, -1), np.int32(0))
+    del data, kind, borders, starts, ends, letters, words, piece, goes_on
+    nodes, node = np.unique(first * np.int64(len(names)) + second, return_inverse=True)
+    found, weight = np.unique(node * np.int64(len(names)) + third, return_counts=True)
+    del first, second
     node, third = found // len(names), names.take(pa.array(found % len(names)))
     a, b = nodes // len(names), nodes % len(names)
     hashes = pd.util.hash_array(names.to_numpy(zero_copy_only=False), categorize=False)
@@ -81,6 +83,7 @@ def phrase_counts(docs: DataFrame, group: str, text: str, least: int) -> DataFra
             bucket = np.concatenate([b for _, b in parts])
             order = np.argsort(bucket, kind="stable")
             rows = pa.concat_tables([t for t, _ in parts]).take(pa.array(order))
+            del parts
             numbers, starts = np.unique(bucket[order], return_index=True)
             for k, start, end in zip(numbers.tolist(), starts.tolist(), [*starts[1:].tolist(), len(order)]):
                 yield pa.RecordBatch.from_pydict({"bucket": pa.array([k], pa.int32()), "packed": [packed(rows.slice(start, end - start).combine_chunks())]})
