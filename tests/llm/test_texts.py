@@ -5,6 +5,7 @@ import random
 import re
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from verdigris.llm import decontamination, extraction, languages, passages, personal_data, quality, simhash, substrings
@@ -132,6 +133,18 @@ def test_near_duplicates(spark, docs, texts):
     assert prints[0] == prints[1] == prints[2] == 0
     kept = simhash.drop_near_duplicates(docs)
     assert kept.count() == len(set(least.values())) and kept.columns == docs.columns
+    named = docs.withColumnsRenamed({"source": "key", "n_words": "row"})
+    assert simhash.drop_near_duplicates(named).count() == kept.count()
+
+
+def test_fingerprints_bit_by_bit(spark, docs, texts):
+    def bits(text):
+        words = split((text or "").translate(str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")))
+        hashes = [xxhash.xxh64_intdigest(" ".join(words[i : i + 3]), seed=42) for i in range(max(1, len(words) - 2))] if words else []
+        return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+    got = docs.select(simhash.fingerprints(F.col("text")).alias("f")).collect()
+    assert sorted(r.f & (2**64 - 1) for r in got) == sorted(map(bits, [*texts, texts[9]]))
 
 
 def test_near_fingerprints_of_large_groups(spark):
@@ -168,8 +181,13 @@ def test_benchmark_passages(spark, docs, texts):
     assert decontamination.contamination(docs, bench.limit(0)).agg(F.sum("n_hit")).first()[0] == 0
 
 
-def test_near_copies_of_benchmark_passages(spark):
-    """A near copy lacks the rarest term, or one that no document has, or repeats terms; each counts once."""
+@pytest.mark.parametrize("block", [32 << 20, 1000])
+def test_near_copies_of_benchmark_passages(spark, monkeypatch, block):
+    """A near copy lacks the rarest term, or one that no document has, or repeats terms; each counts once.
+
+    The windows are broadcast in one block or in several.
+    """
+    monkeypatch.setattr(decontamination, "BYTES_PER_BLOCK", block)
     a, b, c = [f"a{k:02}" for k in range(13)], [f"b{k:02}" for k in range(13)], "c c c c d e f g h i j k l".split()
     bench = spark.createDataFrame([(1, " ".join(a)), (2, " ".join(b)), (3, " ".join(c))], "item_id int, text string")
     texts = [["x", *a[1:]], a, [*b[:5], "x", *b[6:]], [*c[:12], "x"], c[3:], [*a[:10], "x", "x", "x"]]
@@ -239,6 +257,26 @@ def test_nothing_around_the_article_is_dropped():
     assert page_text(f"<div><p>Text of the page</div>{comments}") == ["Text of the page"]
 
 
+@pytest.mark.parametrize("page,text", [
+    ("<html><head><title>t</title><body><article><p>Hello world</p></article>", ["Hello world"]),
+    ("<title>t</title><meta charset=utf-8><p>Hello world", ["Hello world"]),
+    ("<p title='it's'>Hello, it's fine</p><p>More</p>", ["Hello, it's fine", "More"]),
+    ("<p title='a > b'>Hello</p>", ["Hello"]),
+    ("<p>Hello <button>Like</p><p>rest of page</p><button><div>Share</div></button>", ["Hello", "rest of page"]),
+    ("<p>Hello <button><b>Like</b></button> you<select><option>1</select></p><p>rest</p>", ["Hello you", "rest"]),
+])
+def test_sloppy_markup(page, text):
+    assert page_text(page) == text
+
+
+def test_sections_of_an_article():
+    kept = ["class='side-effects'", "id='search'", "class='notice-period'", "id='related-work'"]
+    beside = ["class='related-posts'", "id='comments'", "class='comment-list'", "class='ad'", "class='share-buttons'", "class='ad-slot top'", "role='search'"]
+    for tag in ("div", "section"):
+        parts = "".join(f"<{tag} {a}><p>{a[7:-1]}</p></{tag}>" for a in kept + beside)
+        assert len(page_text(f"<article><h1>Title</h1>{parts}</article>")) == 1 + len(kept)
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert passages.remove_repeated_passages(none).count() == 0

@@ -13,6 +13,8 @@ BETWEEN_TERMS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW = 13
 #: Terms looked up in one pass over the corpus; more terms take more passes.
 TERMS_PER_PASS = 50_000
+#: Windows are broadcast in blocks of so many bytes, with one pass over the index for each.
+BYTES_PER_BLOCK = 32 << 20
 
 
 def term_list(text: str):
@@ -26,6 +28,12 @@ def benchmark_windows(benchmark: DataFrame, item: str, text: str) -> DataFrame:
     return terms.select("item", F.explode(F.transform(starts, lambda at: F.slice("terms", at, WINDOW))).alias("window")).distinct()
 
 
+def _blocks(windows: DataFrame) -> int:
+    """How many blocks hold ``windows`` with their lookups, at 600 bytes for a window besides its terms."""
+    size = F.octet_length(F.array_join("window", "")) + 600
+    return (windows.agg(F.sum(size)).first()[0] or 0) // BYTES_PER_BLOCK + 1
+
+
 def _passes(terms: list[str]) -> list[str]:
     """SQL lists of terms; a term holds no quote or backslash, because those separate terms."""
     blocks = [terms[i : i + TERMS_PER_PASS] for i in range(0, len(terms), TERMS_PER_PASS)] or [[""]]
@@ -49,7 +57,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, doc: str = "doc_id", te
     match are the same passage and count once.
 
     A benchmark is a query set: its vocabulary goes to the driver and into the
-    scans as lists of at most 50,000 terms, one pass for each.  Null and empty
+    scans as lists of at most 50,000 terms, one pass for each.  Its windows are
+    broadcast to the postings in blocks of 32 MB, so postings stay where they are.  Null and empty
     texts have no terms and match nothing; repeated rows are separate rows.
     """
     windows = materialize(benchmark_windows(benchmark, item, item_text), "benchmark-windows")
@@ -62,13 +71,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, doc: str = "doc_id", te
     known = places.where("count is not null").groupBy("item", "window").agg(F.array_sort(F.collect_list(F.struct("count", "term", "offset"))).alias("known"))
     once = F.filter("known", lambda x, i: (i == 0) | (x["term"] != F.get("known", i - 1)["term"]))
     whole = F.size("window") == WINDOW
-    lookups = materialize(
+    sought = materialize(
         known.where(F.size("known") >= F.when(whole, min(near, WINDOW)).otherwise(F.size("window")))
-        .select("item", "window", F.posexplode(F.slice(once, 1, F.when(whole, max(WINDOW - near, 0) + 1).otherwise(1))).alias("rank", "by"))
-        .select("item", "window", "rank", "by.term", "by.offset", F.xxhash64("window").alias("window_hash"),
-                (F.size("window") - F.size(F.array_distinct("window"))).alias("repeats")),
-        "lookups",
+        .select("item", "window", F.slice(once, 1, F.when(whole, max(WINDOW - near, 0) + 1).otherwise(1)).alias("by"),
+                (F.size("window") - F.size(F.array_distinct("window"))).alias("repeats"), F.monotonically_increasing_id().alias("id")),
+        "sought-windows",
     )
+    lookups = sought.select("id", F.posexplode("by").alias("rank", "by")).select("id", "rank", "by.term", "by.offset")
     wanted = [r[0] for r in lookups.select("term").distinct().orderBy("term").collect()]
 
     # Row numbers come from the partition, so they are fixed by writing them.
@@ -92,13 +101,15 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, doc: str = "doc_id", te
     shared = F.size(F.array_intersect("around", "window"))
     with_repeats = F.aggregate(F.array_distinct("window"), F.lit(0), lambda n, t: n + F.least(times(F.col("window"), t), times(F.col("around"), t)))
     close = whole & (shared + F.col("repeats") >= near) & F.when(F.col("repeats") == 0, True).otherwise(with_repeats >= near)
+    blocks = _blocks(sought)
+    block = lambda df, k: F.broadcast(df.where(F.col("id") % blocks == k))
+    met = _union([postings.join(block(lookups, k), "term").join(block(sought.drop("by"), k), "id") for k in range(blocks)])
     hits = (
-        postings.join(lookups, "term")
-        .withColumn("exact", fits)
+        met.withColumn("exact", fits)
         .where(F.when(F.col("exact"), F.col("rank") == 0).otherwise(close))
-        .select("row", "item", "window_hash", (F.col("position") - F.col("offset")).alias("start"), F.size("window").alias("length"), "exact")
+        .select("row", "item", "id", (F.col("position") - F.col("offset")).alias("start"), F.size("window").alias("length"), "exact")
     )
-    of = Window.partitionBy("row", "item", "window_hash").orderBy("start")
+    of = Window.partitionBy("row", "id").orderBy("start")
     matches = (
         hits.withColumns({"copied": F.max("exact").over(of.rangeBetween(-reach, reach)), "before": F.lag("start").over(of)})
         .where(F.col("exact") | ~F.col("copied") & (F.col("before").isNull() | (F.col("start") - F.col("before") > reach)))
@@ -150,5 +161,6 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id"
     marked = docs.withColumn("_row", F.xxhash64(*docs.columns))
     rows = marked.select(F.struct(F.col(key).alias("key"), "_row").alias("id"), text)
     flagged = contamination(rows, benchmark, doc="id", text=text).where(contaminated())
-    flagged = flagged.select(F.col("doc.key").alias("_key"), F.col("doc._row").alias("_flagged"))
+    # Written first, so that its size is known and texts are only moved if it is too large to broadcast.
+    flagged = materialize(flagged.select(F.col("doc.key").alias("_key"), F.col("doc._row").alias("_flagged")), "contaminated")
     return marked.join(flagged, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_row") == F.col("_flagged")), "left_anti").drop("_row")

@@ -17,11 +17,14 @@ from pyspark.sql import types as T
 from verdigris.llm.words import bounded
 from verdigris.storage import materialize
 
-#: Comments and declarations, elements without readable text, and tags.
+#: Comments and declarations, elements without readable text, and tags.  A button
+#: or list of choices that isn't closed ends at the next block, and a quote in a
+#: tag counts only after "=".
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"|<(script|style|noscript|template|textarea|select|button|svg|iframe|head)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][a-z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>""",
+    r"|<(script|style|noscript|template|textarea|svg|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(button|select)\b[^>]*>(?:(?:(?!<\2\b).)*?</\2\s*>|.*?(?=</?(?:p|div|h[1-6]|li|[uo]l|article|section|main|body|table|td|form|footer|button|select)\b|\Z))"
+    r"""|<(/?)([a-z][a-z0-9:-]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>""",
     re.S | re.I,
 )
 ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
@@ -36,6 +39,16 @@ SIDE_WORDS = frozenset(
     "comment comments commentlist respond reply replies discussion disqus reactions share sharing social related recommended "
     "newsletter subscribe signup login popup modal overlay search contentinfo complementary".split()
 )
+#: Side words that are also topics, so a section of an article may have them as its id.
+TOPICS = frozenset(
+    "notice notices alert consent side rail menu navigation reply replies discussion reactions share sharing social related recommended "
+    "promo sponsor banner foot comment login overlay search signup subscribe complementary".split()
+)
+#: Words for parts of a page, which a side word can be joined with, as in "related-posts".
+PARTS = frozenset(
+    "area articles bar block bottom box button buttons container count form icons inner item items left link links list main message outer "
+    "panel post posts right section slot stories text thread title top unit wrap wrapper".split()
+)
 #: Parts of a class that tell of a side part elsewhere, as in "no-sidebar" or "with-comments".
 ABOUT_OTHERS = frozenset("no not non without with has have hide".split())
 VOTES = "host string, path string, score double"
@@ -65,10 +78,14 @@ def _name_and_side(tag: str, attributes: str, in_article: bool) -> tuple[str, bo
     for m in ATTRIBUTE.finditer(attributes):
         given.setdefault(m[1].lower(), (m[2] or m[3] or m[4] or "").lower())
     words = " ".join(given.get(x, "") for x in ("class", "id", "role"))
+    if in_article:
+        named = any(map(_is_beside, f"{given.get('class', '')} {given.get('role', '')}".split())) or _is_beside(given.get("id", ""), TOPICS)
+    else:
+        named = any(map(_is_side, words.split()))
     side = tag not in ("html", "body") and (
         tag in NOT_CONTENT
         or tag == "header" and not in_article
-        or tag != "main" and any(map(_is_side, words.split()))
+        or tag != "main" and named
         or given.get("hidden", "false") != "false"
         or given.get("aria-hidden") == "true"
         or "hidden" in given.get("class", "").split()
@@ -82,6 +99,12 @@ def _is_side(word: str) -> bool:
     return bool(SIDE_WORDS & parts) and not ABOUT_OTHERS & parts
 
 
+def _is_beside(word: str, but: frozenset[str] = frozenset()) -> bool:
+    """Whether a name inside an article is a side part's: all of it must say so."""
+    parts = {part for part in re.split(r"[^a-z]+", word) if part}
+    return bool(SIDE_WORDS & parts - but) and parts <= SIDE_WORDS | PARTS
+
+
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, each under the path of its containers.
 
@@ -111,7 +134,7 @@ def blocks(page: str) -> list[Block]:
     for m in MARKUP.finditer(page):
         add(page[end : m.start()])
         end = m.end()
-        closing, tag, attributes = m[2], (m[3] or "").lower(), m[4] or ""
+        closing, tag, attributes = m[3], (m[4] or "").lower(), m[5] or ""
         if tag == "a":
             in_link = not closing
         elif tag == "br":

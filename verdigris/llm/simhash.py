@@ -161,9 +161,8 @@ def drop_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text",
 
     Repeats of that row go too, and a group whose keys are all null keeps one row.
     """
-    marked = df.withColumn("_row", F.xxhash64(*df.columns))
-    row_id = F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("key"), F.col("_row").alias("row"))
-    rows = marked.select(row_id.alias("id"), text)
-    kept = near_duplicates(rows, "id", text, shingle, radius).select("component.*").distinct()
-    same = F.col(key).eqNullSafe(F.col("key")) & (F.col("_row") == F.col("row"))
-    return marked.join(kept, same, "left_semi").dropDuplicates([key, "_row"]).drop("_row")
+    row_id = F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("key"), F.xxhash64(*df.columns).alias("row"))
+    marked = df.withColumn("_id", row_id)
+    kept = near_duplicates(marked, "_id", text, shingle, radius).select(F.col("component").alias("_id")).distinct()
+    # Both steps deal rows out by the same column, so texts are sent once.
+    return marked.join(kept, "_id", "left_semi").dropDuplicates(["_id"]).drop("_id")
