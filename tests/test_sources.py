@@ -5,6 +5,7 @@ import os
 import tempfile
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from verdigris.functions.validation import number_value
@@ -95,3 +96,13 @@ def test_page_with_a_repeated_key_keeps_its_records(spark):
     got = retail_records(pages).select("response_id", "position", "period", "stateid", "price").orderBy("position").collect()
     assert [tuple(r) for r in got] == [(0, 0, "2020-01", "OH", 10.5), (0, 1, None, "TX", None)]
     assert sorted(r["response_id"] for r in quarantine(parsed_pages(pages, ["retail-sales"])).collect()) == [1, 2, 3, 4]
+
+
+@pytest.mark.parametrize("damage", ["{page}<html>error</html>", "{page}{page}", "{page},{page}", "{quotes}", "{page}]", "{page}}}", "[{page}]"])
+def test_invalid_json_is_quarantined(spark, damage):
+    # Made-up pages with a repeated key, which alone is no reason for quarantine.
+    page = '{"response": {"data": [{"period": "2019", "period": "2020", "price": 1}]}}'
+    bodies = [page, damage.format(page=page, quotes=page.replace('"', "'"))]
+    pages = spark.createDataFrame([(i, "retail-sales", "", None, 200, b) for i, b in enumerate(bodies)], "response_id long, dataset string, request string, fetched_at timestamp, status int, body string")
+    assert [(r["response_id"], r["period"]) for r in retail_records(pages).collect()] == [(0, "2020")]
+    assert [r["response_id"] for r in quarantine(parsed_pages(pages, ["retail-sales"])).collect()] == [1]

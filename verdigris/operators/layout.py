@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LEAST_PARTITIONS = 8
 ROWS_PER_PARTITION = 50_000
 
 
@@ -17,4 +16,4 @@ def fixed_layout(df: DataFrame, keys) -> DataFrame:
     number of rows, whatever the session's parallelism or the input's files.
     """
     n = df.select(F.count("*")).first()[0]
-    return df.repartition(max(LEAST_PARTITIONS, -(-n // ROWS_PER_PARTITION)), *keys).sortWithinPartitions(*keys)
+    return df.repartition(max(1, -(-n // ROWS_PER_PARTITION)), *keys).sortWithinPartitions(*keys)

@@ -58,6 +58,39 @@ def pearson(points: DataFrame, group_cols, pairs) -> DataFrame:
     return with_r.select(*group_cols, "x", "y", "n", "r", t.alias("t"))
 
 
+def two_factor_regression(points: DataFrame, group_cols, y: str, x1: str, x2: str) -> DataFrame:
+    """Least squares ``y = intercept + b_x1 * x1 + b_x2 * x2`` within each group, from centred moments.
+
+    Only points with all three values count, and ``n`` says how many.  ``r2`` is
+    the share of y's variance that the fit explains, and ``vif`` how much the
+    correlation of x1 and x2 inflates the variance of their coefficients.  All
+    are null when n < 4 or when x1 and x2 don't vary independently; ``r2`` is
+    also null when y is constant.
+    """
+    whole = F.col(y).isNotNull() & F.col(x1).isNotNull() & F.col(x2).isNotNull()
+    used = points.select(*group_cols, *[F.when(whole, F.col(c).cast("double")).alias(name) for c, name in ((y, "y"), (x1, "a"), (x2, "b"))])
+    varies = lambda c: F.coalesce(F.min(c) < F.max(c), F.lit(False))
+    m = used.groupBy(*group_cols).agg(
+        F.count("y").alias("n"), F.avg("y").alias("y"), F.avg("a").alias("a"), F.avg("b").alias("b"),
+        F.regr_sxx("y", "a").alias("saa"), F.regr_sxx("y", "b").alias("sbb"), F.regr_syy("y", "a").alias("syy"),
+        F.regr_sxy("b", "a").alias("sab"), F.regr_sxy("y", "a").alias("say"), F.regr_sxy("y", "b").alias("sby"),
+        varies("y").alias("y_varies"), (varies("a") & varies("b")).alias("both_vary"),
+    )
+    # 1 - r^2; what rounding leaves of an exact correlation counts as one.
+    apart = 1 - (F.col("sab") / F.col("saa")) * (F.col("sab") / F.col("sbb"))
+    m = m.withColumn("apart", F.when((F.col("n") >= 4) & F.col("both_vary"), apart))
+    m = m.withColumn("apart", F.when(F.col("apart") > 1e-12, F.least("apart", F.lit(1.0))))
+    slope = lambda own, other, sown, sother: (F.col(own) - F.col("sab") / F.col(sother) * F.col(other)) / F.col(sown) / F.col("apart")
+    m = m.withColumns({"b1": slope("say", "sby", "saa", "sbb"), "b2": slope("sby", "say", "sbb", "saa")})
+    explained = (F.col("b1") * F.col("say") + F.col("b2") * F.col("sby")) / F.col("syy")
+    return m.select(
+        *group_cols, "n", (F.col("y") - F.col("b1") * F.col("a") - F.col("b2") * F.col("b")).alias("intercept"),
+        F.col("b1").alias(f"b_{x1}"), F.col("b2").alias(f"b_{x2}"),
+        F.when(F.col("apart").isNotNull() & F.col("y_varies"), F.greatest(F.lit(0.0), F.least(F.lit(1.0), explained))).alias("r2"),
+        (1 / F.col("apart")).alias("vif"),
+    )
+
+
 def gaussian_density(points: DataFrame, measures, grid: int = 512) -> DataFrame:
     """Gaussian kernel density of each measure on ``grid`` points from min to max.
 

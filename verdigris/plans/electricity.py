@@ -26,7 +26,7 @@ from verdigris.operators.latest import UpsertTable, latest_per_key
 from verdigris.sources import api_pages
 from verdigris.sources.sinks import write_table
 from verdigris.sources.tables import read_table
-from verdigris.storage import fresh_dir
+from verdigris.storage import fresh_dir, materialize
 
 KEY = ("period", "stateid", "sectorid")
 MEASURES = ("price", "revenue", "sales", "customers")
@@ -180,6 +180,12 @@ def correlations_by_sector_year(spark: SparkSession, data_dir: str) -> DataFrame
     return stats.pearson(points, ["sectorid", "year"], stats.measure_pairs(EXPLORED))
 
 
+def electricity_price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far revenue and customers explain the states' prices, for every sector and year, and how collinear they are."""
+    points = state_points(spark, data_dir).withColumnRenamed("period", "year")
+    return stats.two_factor_regression(points, ["sectorid", "year"], "price", "revenue", "customers")
+
+
 def electricity_measure_density(spark: SparkSession, data_dir: str, sector: str = "RES", year: str = "2019") -> DataFrame:
     """Gaussian kernel density of each explored measure over the state values."""
     return stats.gaussian_density(state_points(spark, data_dir, sector, year), EXPLORED)
@@ -277,6 +283,72 @@ def merge_electricity_revisions(spark: SparkSession, data_dir: str, table_path:
     return table.current().select(*SERIES_COLUMNS)
 
 
+#: Panel values are rounded to three decimals, so smaller differences say nothing.
+TOLERANCE = 0.00075
+
+
+def differences(panel: DataFrame, current: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """Values of ``current`` that ``panel`` contradicts or lacks, one row per record key and measure.
+
+    ``reason`` is "no record" if the panel has no record of that key, "no value" if
+    its value is null, and "revised" if the two differ by more than ``tolerance``.
+    Null values of ``current`` and records that only the panel has give no rows.
+    """
+    values = lambda name: F.struct(*[F.col(m).cast("double").alias(m) for m in MEASURES]).alias(name)
+    once = panel.groupBy(*KEY).agg(*[F.first(m).alias(m) for m in MEASURES]).select(*KEY, values("_panel"))
+    both = current.select(*KEY, "response_id", values("_current")).join(once, list(KEY), "left")
+    each = F.array(*[F.struct(F.lit(m).alias("measure"), F.col("_panel")[m].alias("panel_value"), F.col("_current")[m].alias("current_value")) for m in MEASURES])
+    rows = both.select(*KEY, "response_id", F.col("_panel").isNull().alias("_missing"), F.inline(each)).where("current_value is not null")
+    change = F.col("current_value") - F.col("panel_value")
+    reason = F.when(F.col("_missing"), "no record").when(F.col("panel_value").isNull(), "no value").when(F.abs(change) > tolerance, "revised")
+    return rows.select(*KEY, "measure", "panel_value", "current_value", change.alias("change"), reason.alias("reason"), "response_id").where("reason is not null")
+
+
+def reconcile_electricity_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly panel values that the newest saved revisions contradict or that the panel lacks."""
+    current = merge_electricity_revisions(spark, data_dir).where(F.col("period").rlike(r"^[0-9]{4}-[0-9]{2}$"))
+    return differences(read_retail(spark, data_dir), current)
+
+
+def versions(revisions: DataFrame) -> DataFrame:
+    """The values that each record key has had, with the time from which and until which they were current.
+
+    ``revisions`` holds one row per key and ``fetched_at``.  Successive revisions
+    with equal values are one version; a value that returns later is a new one.
+    """
+    of_key = Window.partitionBy(*KEY).orderBy("fetched_at")
+    values = F.struct(*MEASURES)
+    changed = revisions.withColumn("_before", F.lag(values).over(of_key)).where(~values.eqNullSafe(F.col("_before")))
+    return changed.select(
+        *KEY, F.col("fetched_at").alias("valid_from"), F.lead("fetched_at").over(of_key).alias("valid_to"), *MEASURES, "response_id"
+    )
+
+
+def add_to_history(pages: DataFrame, path: str, merge: str | None = None) -> DataFrame:
+    """Add saved pages to the history of retail-sales values stored at ``path`` and return the whole history.
+
+    ``path/revisions`` keeps the last record of each key and download time, and
+    ``path/versions`` what follows from them, in a partition for each year of the
+    series.  Only the years in ``pages`` are worked out again, from all their
+    revisions, so a page that arrives late corrects the versions around it, and a
+    page that arrives twice changes nothing.
+    """
+    spark = pages.sparkSession
+    records = api_pages.retail_records(pages).select(*RECORD_COLUMNS).dropna(subset=list(KEY))
+    new = materialize(records.withColumn("year", F.substring("period", 1, 4)), "new-revisions")
+    table = UpsertTable(spark, f"{path}/revisions", (*KEY, "fetched_at"), ("response_id", "position"))
+    table.merge(new, merge)
+    known = table.current_or(new).join(F.broadcast(new.select("year").distinct()), "year", "left_semi")
+    found = versions(known).withColumn("year", F.substring("period", 1, 4))
+    found.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(f"{path}/versions")
+    return spark.read.schema(found.schema).parquet(f"{path}/versions").drop("year")
+
+
+def electricity_revision_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Every value that each retail-sales record has had in the saved pages, with the time it was current."""
+    return add_to_history(read_pages(spark, data_dir), path or fresh_dir(spark, "retail-history"))
+
+
 GENERATION_KEY = ("dataset", "period", "location", "fueltypeid", "plant_code")
 
 

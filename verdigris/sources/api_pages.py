@@ -35,9 +35,13 @@ GENERATION_FIELDS = (
 def parsed_pages(pages: DataFrame, datasets) -> DataFrame:
     """Pages of ``datasets`` with the body parsed and the record array located."""
     # A repeated key isn't allowed in a VARIANT.  Such a page is read by its fields,
-    # where the last value of a key counts, and written again without repeats.
+    # where the last value of a key counts, and written again without repeats.  It is
+    # read between other text, which isn't valid with anything after the page.
     names = dict.fromkeys((*RETAIL_FIELDS, *GENERATION_FIELDS))
-    plain = F.from_json("body", f"response struct<data array<struct<{','.join(f'`{n}` string' for n in names)}>>>")
+    page = f"struct<response struct<data array<struct<{','.join(f'`{n}` string' for n in names)}>>>>"
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    read = F.from_json(F.concat(F.lit('{"page":'), "body", F.lit(',"end":1}')), f"page {page}, end int", strict)
+    plain = F.when(read["end"] == 1, read["page"])
     again = F.when(plain["response"]["data"].isNotNull(), F.to_json(plain))
     body = F.coalesce(F.try_parse_json("body"), F.try_parse_json(again))
     return pages.where(F.col("dataset").isin(*datasets)).select(
