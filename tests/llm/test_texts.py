@@ -277,6 +277,17 @@ def test_sections_of_an_article():
         assert len(page_text(f"<article><h1>Title</h1>{parts}</article>")) == 1 + len(kept)
 
 
+def test_spans_of_a_text_full_of_them(spark):
+    # Made-up addresses and numbers; two megabytes take seconds, and spans don't overlap doubtful ones.
+    text = "a1@b.cd 555-123-4567 me [at] host.org +49 170 1234567 " * 40_000
+    spans = personal_data.find_spans(text)
+    assert len(spans) == 160_000
+    ordered = sorted((x["start"], x["end"]) for x in spans)
+    assert all(b <= c for (_, b), (c, _) in zip(ordered, ordered[1:]))
+    named = spark.createDataFrame([("x", 1)], "text string, found int")
+    assert personal_data.find_personal_data(named).columns == ["found", "spans"]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert passages.remove_repeated_passages(none).count() == 0

@@ -43,7 +43,7 @@ ISSUERS = ("4", "5", "34", "37", "6011", "65", "35", "2")
 COUNTRY_CODES = tuple("1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 54 55 56 57 60 61 62 63 64 65 66 81 82 84 86 90 91".split())
 FEATURES = 4096
 SPAN = "struct<kind:string,start:int,end:int,base:boolean>"
-FOUND = "found array<struct<kind:int,start:int,end:int,base:boolean,votes:int,features:array<int>>>"
+FOUND = "_found array<struct<kind:int,start:int,end:int,base:boolean,votes:int,features:array<int>>>"
 
 FOUND_ARROW = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("base", pa.bool_()), ("votes", pa.int32()), ("features", pa.list_(pa.int32()))]))
 
@@ -111,10 +111,15 @@ def find_spans(text: str | None) -> list[dict]:
     if not text:
         return []
     spans = [(k, a, b, True) for k, a, b in certain_spans(text)]
+    taken = bytearray(len(text))
+    for _, a, b, _ in spans:
+        taken[a:b] = b"\1" * (b - a)
     for k, kind in enumerate(KINDS):
         for m in DOUBTFUL[kind].finditer(text):
-            if all(b <= m.start() or a >= m.end() for _, a, b, _ in spans):
-                spans.append((k, *m.span(), False))
+            a, b = m.span()
+            if taken.find(1, a, b) < 0:
+                taken[a:b] = b"\1" * (b - a)
+                spans.append((k, a, b, False))
     out = []
     for k, a, b, base in sorted(spans):
         before, after = text[max(0, a - 40) : a].lower(), text[b : b + 2]
@@ -167,10 +172,10 @@ def find_personal_data(df: DataFrame, text: str = "text", least: float = 0.9) ->
     def annotate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, text):
             found = pa.array([find_spans(t) for t in batch[text].to_pylist()], FOUND_ARROW)
-            yield pa.RecordBatch.from_arrays([*[batch[c] for c in kept], found], [*kept, "found"])
+            yield pa.RecordBatch.from_arrays([*[batch[c] for c in kept], found], [*kept, "_found"])
 
     rows = materialize(rest.mapInArrow(annotate, T.StructType([*rest.select(*kept).schema, *T.StructType.fromDDL(FOUND)])), "spans")
-    spans = rows.select(F.explode("found").alias("s")).select("s.*")
+    spans = rows.select(F.explode("_found").alias("s")).select("s.*")
     truth = estimate_truth({(r["kind"], r["votes"]): r["count"] for r in spans.groupBy("kind", "votes").count().collect()})
     weights = np.zeros(FEATURES)
     prior = 0.0
@@ -189,7 +194,7 @@ def _with_classifier(rows: DataFrame, kept: list[str], weights: np.ndarray, thre
         span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("base", pa.bool_())]))
         for batch in batches:
             spans = [[{"kind": KINDS[s["kind"]], "start": s["start"], "end": s["end"], "base": s["base"]}
-                      for s in found if s["base"] or weights[s["features"]].sum() >= threshold] for found in batch["found"].to_pylist()]
+                      for s in found if s["base"] or weights[s["features"]].sum() >= threshold] for found in batch["_found"].to_pylist()]
             yield pa.RecordBatch.from_arrays([*[batch[c] for c in kept], pa.array(spans, span)], [*kept, "spans"])
 
     return rows.mapInArrow(choose, T.StructType([*rows.select(*kept).schema, *T.StructType.fromDDL(f"spans array<{SPAN}>")]))
