@@ -16,6 +16,7 @@ from verdigris.streaming import footprints as fs
 from verdigris.streaming import headlines as hs
 from verdigris.streaming import patents as ps
 from verdigris.streaming import revisions as rs
+from verdigris.streaming.compaction import compact_current_tables
 
 
 def split_table(src_dir, name, parts):
@@ -128,6 +129,7 @@ def test_streams_on_empty_input(spark, small_dir):
     assert fs.footprint_stream_by_region(spark, root).count() == 0
     assert rs.merge_electricity_revisions(spark, root).count() == 0
     assert hs.dedupe_headline_stream(spark, root).count() == 0
+    assert {tuple(r)[1:] for r in compact_current_tables(spark, root).collect()} == {(0, 0, None)}
 
 
 def test_new_checkpoint_on_an_old_table(spark, small_dir):
@@ -156,3 +158,60 @@ def test_region_totals_restart_with_a_new_checkpoint(spark, small_dir):
     first = fs.footprint_stream_by_region(spark, small_dir, sink_path=f"{state}/sink", checkpoint=f"{state}/a").collect()
     again = fs.footprint_stream_by_region(spark, small_dir, sink_path=f"{state}/sink", checkpoint=f"{state}/b").collect()
     assert {(r["region_code"], r["n_answers"]) for r in first} == {(r["region_code"], r["n_answers"]) for r in again}
+
+
+def test_compaction_changes_nothing_for_readers(spark, small_dir):
+    root, add = split_table(small_dir, "footprint_answers", 3)
+    state = tempfile.mkdtemp(prefix="stream-state-")
+    run = lambda: fs.update_respondents(spark, root, f"{state}/table", f"{state}/ck")
+    rows = lambda table: sorted(map(str, table.current().collect()))
+    stored = lambda: spark.read.parquet(f"{state}/table").count()
+    run()
+    add(1)
+    table = run()
+    before = rows(table)
+
+    # A compaction that stops after it has stored the winners, before it notes what they replace.
+    noted, table.replaced_path = table.replaced_path, f"{root}/footprint_answers.parquet/part-000.parquet/no-folder"
+    with pytest.raises(Exception):
+        table.compact()
+    table.replaced_path = noted
+    assert rows(table) == before and stored() > len(before)
+
+    table.compact()
+    assert rows(table) == before and table.live().count() == len(before)
+    left = table.remove_replaced()
+    # Only the merge of the first run is left to the owner of the storage.
+    assert len(left) == 1 and rows(table) == before
+    assert stored() == len(before) + spark.read.parquet(left[0]).count()
+    files = sorted(os.listdir(f"{state}/table"))
+    table.compact()
+    assert sorted(os.listdir(f"{state}/table")) == files
+
+    add(2)
+    later = run()
+    whole = fp.latest_footprint_per_respondent(spark, small_dir)
+    assert sorted(later.current().select(*whole.columns).collect()) == sorted(whole.collect())
+
+
+def test_rows_merged_again_after_a_compaction_count(spark):
+    table = UpsertTable(spark, tempfile.mkdtemp(prefix="upserts-") + "/table", ["k"], ["at"])
+    rows = lambda *r: spark.createDataFrame(r, "k long, at long")
+    table.merge(rows((1, 1)), "first")
+    table.merge(rows((2, 1)), "second")
+    table.compact()
+    table.merge(rows((1, 3)), "first")
+    assert sorted(map(tuple, table.current().collect())) == [(1, 3), (2, 1)]
+    table.compact()
+    assert table.remove_replaced() == [] and spark.read.parquet(table.path).count() == 2
+
+
+def test_compacted_tables_hold_what_their_queries_return(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="stream-state-")
+    report = {r["table_name"]: r for r in compact_current_tables(spark, small_dir, root).collect()}
+    for job, changed in ((rs.merge_electricity_revisions, "fetched_at"), (fs.latest_footprint_per_respondent, "submitted_at"),
+                         (hs.dedupe_headline_stream, "ingested_at")):
+        rows = job(spark, small_dir).agg(F.count("*"), F.max(changed)).first()
+        r = report[job.__name__]
+        assert (r["n_keys"], r["last_change"]) == tuple(rows) and r["n_stored"] == r["n_keys"]
+    assert sorted(compact_current_tables(spark, small_dir, root).collect()) == sorted(report.values())

@@ -56,16 +56,19 @@ def home_emissions(energy: Column, factors: EmissionFactors = EmissionFactors())
     return F.coalesce(_lookup(factors.home, energy), F.lit(0.0))
 
 
-def transport_emissions(mode: Column, amount: Column, factors: EmissionFactors = EmissionFactors()) -> Column:
-    """Car: miles * factor, 0 miles meaning the average; bus or train: weekly
-    round trips over a year times the factor; other modes 0.0; null amount null."""
+def yearly_miles(mode: Column, amount: Column) -> Column:
+    """Miles a year: the amount for a car, 0 meaning the average; weekly round trips over a year for
+    bus and train; null for other modes."""
     car_miles = F.when(amount == 0, F.lit(DEFAULT_CAR_MILES)).otherwise(amount)
     transit_miles = (amount * F.lit(ROUND_TRIP_MILES)) * F.lit(WEEKS_PER_YEAR)
-    factor = _lookup(factors.transport, mode)
+    return F.when(mode == "car", car_miles).when(mode.isin("bus", "train"), transit_miles)
+
+
+def transport_emissions(mode: Column, amount: Column, factors: EmissionFactors = EmissionFactors()) -> Column:
+    """Yearly miles times the mode's factor; other modes 0.0; null amount null."""
     return (
         F.when(amount.isNull(), F.lit(None).cast("double"))
-        .when(mode == "car", car_miles * factor)
-        .when(mode.isin("bus", "train"), transit_miles * factor)
+        .when(mode.isin("car", "bus", "train"), yearly_miles(mode, amount) * _lookup(factors.transport, mode))
         .otherwise(F.lit(0.0))
     )
 

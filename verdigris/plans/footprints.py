@@ -16,7 +16,7 @@ task).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from verdigris.functions import emissions as em
@@ -300,6 +300,61 @@ def latest_footprint_per_respondent(spark: SparkSession, data_dir: str, table_pa
     return table.current().select(*LATEST_COLUMNS)
 
 
+STEPS = (("save_home", "home_energy"), ("save_transport", "transport"), ("save_waste", "recycling"))
+
+
+def footprint_reduction_options(spark: SparkSession, data_dir: str,
+                                factors: em.EmissionFactors = em.EmissionFactors()) -> DataFrame:
+    """What each respondent would save with the cleanest home energy, by train, or by recycling everything.
+
+    ``best_step`` is the largest saving, the first of equal ones, or 'none' where
+    nothing can be saved.  ``lowest_total`` is the footprint after all three steps.
+    """
+    valid = assess(read_answers(spark, data_dir, distinct=False), factors).where("valid").select(
+        "respondent_id", *LATEST_ORDER, "home", F.col("transport_value").alias("transport"), "waste", "total",
+        em.yearly_miles(F.col("mode"), F.col("amount_value")).alias("miles"),
+    )
+    least_waste = em.waste_emissions(em.recycling_credit(F.lit(",".join(item for item, _ in factors.recycling)), factors))
+    saved = {
+        "save_home": F.col("home") - min(factors.home.values()),
+        "save_transport": F.col("transport") - F.col("miles") * factors.transport["train"],
+        "save_waste": F.col("waste") - least_waste,
+    }
+    current = latest_per_key(valid, ["respondent_id"], LATEST_ORDER).select(
+        "respondent_id", "total", *[F.greatest(round2(value), F.lit(0.0)).alias(name) for name, value in saved.items()]
+    )
+    most = F.greatest(*saved)
+    best = F.coalesce(*[F.when((most > 0) & (F.col(name) == most), step) for name, step in STEPS], F.lit("none"))
+    return current.select(
+        "respondent_id", "total", *saved, best.alias("best_step"),
+        (F.col("total") - F.col("save_home") - F.col("save_transport") - F.col("save_waste")).alias("lowest_total"),
+    )
+
+
+def footprint_progress_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the footprints of people who started in the same quarter change, and how many of them still answer.
+
+    A respondent's last valid answer of a quarter counts.  ``avg_change`` compares
+    those who answered in a quarter with their own first quarter.
+    """
+    quarter = F.trunc(F.col("submitted_at").cast("date"), "quarter")
+    valid = assess(read_answers(spark, data_dir, distinct=False)).where("valid").select(
+        "respondent_id", quarter.alias("quarter"), *LATEST_ORDER, "total"
+    )
+    answers = latest_per_key(valid, ["respondent_id", "quarter"], LATEST_ORDER)
+    own = Window.partitionBy("respondent_id").orderBy("quarter")
+    since = lambda day: F.year(day) * 4 + F.quarter(day)
+    followed = answers.select(
+        "quarter", "total", F.first("quarter").over(own).alias("cohort"), F.first("total").over(own).alias("first_total")
+    )
+    active = followed.groupBy("cohort", (since("quarter") - since("cohort")).alias("quarters_since")).agg(
+        F.count("*").alias("n_active"), F.avg("total").alias("avg_total"),
+        F.avg(F.col("total") - F.col("first_total")).alias("avg_change"),
+    )
+    started = F.max(F.when(F.col("quarters_since") == 0, F.col("n_active"))).over(Window.partitionBy("cohort"))
+    return active.select("cohort", "quarters_since", started.alias("n_cohort"), "n_active", "avg_total", "avg_change")
+
+
 def regional_footprint_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region, mean current footprint and mean component shares among respondents."""
     current = current_footprints(assess(read_answers(spark, data_dir, distinct=False)))

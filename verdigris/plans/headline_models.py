@@ -1,12 +1,13 @@
-"""Choosing, testing and using the headline classifier: cross-validation, a backtest by year, and coverage by outlet.
+"""Choosing, testing and using the headline classifier, and how the words of climate headlines change.
 
-All three fit naive Bayes models from one table of term counts by fold or year
+Cross-validation, the backtest by year and coverage by outlet fit naive Bayes models from one table of term counts by fold or year
 (see ``verdigris.operators.count_bayes``), save them, and score with what was saved.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import IsotonicRegression
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from verdigris.functions.stopwords import ENGLISH_STOP_WORDS
@@ -130,3 +131,62 @@ def climate_coverage_by_outlet(spark: SparkSession, data_dir: str, model_dir: st
         F.sum("n").alias("n_headlines"), F.coalesce(F.sum(F.when(F.col("climate") == 1, F.col("n"))), F.lit(0)).cast("long").alias("n_climate")
     )
     return counted.withColumn("climate_share", F.col("n_climate") / F.col("n_headlines"))
+
+
+def calibrate_headline_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The share of climate headlines among test headlines, as a function that rises with the classifier's margin.
+
+    An isotonic regression over the margins, rounded to three decimals, is saved
+    under ``model_dir``; ``IsotonicRegressionModel.load`` reads it for scoring jobs.
+    One row for each step of the function.
+    """
+    scored = hl.headline_naive_bayes(spark, data_dir).select(F.round("margin", 3).alias("margin"), "label")
+    margins = materialize(scored.groupBy("margin").agg(
+        F.count("*").alias("n"), F.sum("label").cast("long").alias("n_climate")), "margins")
+    if margins.isEmpty():
+        steps = margins.withColumn("calibrated", F.lit(None).cast("double"))
+    else:
+        rates = margins.withColumn("rate", F.col("n_climate") / F.col("n"))
+        regression = IsotonicRegression(featuresCol="margin", labelCol="rate", weightCol="n", predictionCol="calibrated")
+        model = regression.fit(rates)
+        model.save(model_dir or fresh_dir(spark, "calibrated-classifier"))
+        steps = model.transform(rates)
+    bounds = [F.min("margin").alias("min_margin"), F.max("margin").alias("max_margin")]
+    sums = [F.sum(c).alias(c) for c in ("n", "n_climate")]
+    pooled = steps.groupBy("calibrated").agg(*bounds, *sums).withColumn("probability", F.col("n_climate") / F.col("n"))
+    # Pools of the same share may differ in the last bit of their fitted value.
+    distinct = pooled.groupBy("probability").agg(F.min("min_margin").alias("min_margin"), F.max("max_margin").alias("max_margin"), *sums)
+    step = F.row_number().over(Window.orderBy("probability"))
+    return distinct.select(step.alias("step"), "min_margin", "max_margin", "n", "n_climate", "probability")
+
+
+def vocabulary_shift(words: DataFrame) -> DataFrame:
+    """How the share of headlines with each word changes from one year to the next.
+
+    ``words`` has a ``year`` and the distinct ``words`` of each headline.  ``z`` is the
+    change in standard errors of a difference between two shares.
+    """
+    sizes = words.groupBy("year").agg(F.count("*").alias("size"))
+    counts = words.select("year", F.explode("words").alias("word")).groupBy("year", "word").agg(F.count("*").alias("n"))
+    none = F.lit(0).cast("long")
+    this = counts.select("year", "word", "n", none.alias("before"))
+    following = counts.select(F.col("year") + 1, "word", none, "n")
+    both = this.union(following).groupBy("year", "word").agg(F.sum("n").alias("n"), F.sum("before").alias("before"))
+    years = sizes.join(sizes.select((F.col("year") + 1).alias("year"), F.col("size").alias("size_before")), "year")
+    change = F.col("n") / F.col("size") - F.col("before") / F.col("size_before")
+    total = F.col("size") + F.col("size_before")
+    p = (F.col("n") + F.col("before")) / total
+    error = F.sqrt(p * (1 - p) * (1 / F.col("size") + 1 / F.col("size_before")))
+    return both.join(years, "year").select(
+        "year", "word", F.col("n").alias("n_headlines"), (F.col("n") / F.col("size")).alias("share"), change.alias("change"),
+        F.when(F.col("n") + F.col("before") < total, change / error).alias("z"),
+    )
+
+
+def climate_vocabulary_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that climate headlines take up or drop from one year to the next, and whether it is more than chance."""
+    news = hl.read_headlines(spark, data_dir, ("feed", "headline", "published_at")).where(F.col("feed") == "climate")
+    dated = news.groupBy("feed", F.lower("headline").alias("raw_lower")).agg(F.year(F.min("published_at")).alias("year"))
+    clean = dated.where("year is not null").withColumn("headline", clean_headline(F.col("raw_lower"))).where("headline != ''")
+    return vocabulary_shift(materialize(
+        hl.with_tokens(clean, drop_empty_tokens=True).select("year", F.array_distinct("tokens").alias("words")), "dated-words"))

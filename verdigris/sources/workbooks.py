@@ -103,7 +103,7 @@ def sheet_rows(content: bytes):
                 elem.clear()
 
 
-def _first_sheet(name: str, content: bytes) -> list:
+def _first_sheet(name: str, content: bytes, required=()) -> list:
     """Output rows of one workbook; a sheet has about a million rows at most."""
     header, out = None, []
     try:
@@ -115,19 +115,22 @@ def _first_sheet(name: str, content: bytes) -> list:
                 out.append((name, number, {header[i]: v for i, v in filled.items() if i in header}, None))
     except DAMAGED as error:
         return [(name, None, None, f"{type(error).__name__}: {error}")]
-    return out
+    lacking = [heading for heading in required if heading not in (header or {}).values()]
+    return [(name, None, None, f"no column {', '.join(lacking)}")] if lacking else out
 
 
-def _parse_files(batches):
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            rows = _first_sheet(path.rstrip("/").rsplit("/", 1)[-1], bytes(content))
-            yield pd.DataFrame(rows, columns=["source_file", "sheet_row", "cells", "error"])
+def parse_workbooks(files: DataFrame, required=()) -> DataFrame:
+    """``(source_file, sheet_row, cells, error)`` of the first sheet of every workbook in ``files`` (path, content).
 
+    A workbook without one of the ``required`` headings counts as damaged.
+    """
+    def parse(batches):
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                rows = _first_sheet(path.rstrip("/").rsplit("/", 1)[-1], bytes(content), required)
+                yield pd.DataFrame(rows, columns=["source_file", "sheet_row", "cells", "error"])
 
-def parse_workbooks(files: DataFrame) -> DataFrame:
-    """``(source_file, sheet_row, cells, error)`` of the first sheet of every workbook in ``files`` (path, content)."""
-    return files.select("path", "content").mapInPandas(_parse_files, ROW_SCHEMA)
+    return files.select("path", "content").mapInPandas(parse, ROW_SCHEMA)
 
 
 def excel_date(text: Column) -> Column:

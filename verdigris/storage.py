@@ -53,3 +53,20 @@ def materialize(df: DataFrame, name: str = "rows") -> DataFrame:
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the path as that system takes it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, location = _file_system(spark, path)
+    return files.exists(location)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made itself in this run."""
+    files, location = _file_system(spark, path)
+    files.delete(location, True)

@@ -11,23 +11,29 @@ from verdigris.storage import fresh_dir
 from verdigris.streaming.common import run_available, table_stream
 
 
-def latest_footprint_per_respondent(spark: SparkSession, data_dir: str, table_path: str | None = None,
-                                    checkpoint: str | None = None) -> DataFrame:
-    """Keep one current footprint per respondent as answers arrive.
+def update_respondents(spark: SparkSession, data_dir: str, table_path: str, checkpoint: str) -> UpsertTable:
+    """Fold the answers that ``checkpoint`` hasn't seen into the respondent table, and return the table.
 
-    Each micro-batch's valid answers are folded into the respondent table
-    under the batch's own name: a newer submission replaces the kept one, a
-    late-arriving older one is ignored, and a replayed batch rewrites only
-    its own rows, so resuming after a stop never applies answers twice.
+    Each micro-batch's valid answers are merged under the batch's own name: a
+    newer submission replaces the kept one, a late-arriving older one is
+    ignored, and a replayed batch rewrites only its own rows, so resuming after
+    a stop never applies answers twice.
     """
-    run_dir = fresh_dir(spark, "respondent-stream")
-    table = UpsertTable(spark, table_path or f"{run_dir}/table", ["respondent_id"], fp.LATEST_ORDER)
+    table = UpsertTable(spark, table_path, ["respondent_id"], fp.LATEST_ORDER)
     answers = table_stream(spark, data_dir, "footprint_answers").select(*fp.ANSWER_COLUMNS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge(fp.current_footprints(fp.assess(batch)), batch_name(spark, batch_id))
 
-    run_available(answers.writeStream.foreachBatch(merge), checkpoint or f"{run_dir}/checkpoint")
+    run_available(answers.writeStream.foreachBatch(merge), checkpoint)
+    return table
+
+
+def latest_footprint_per_respondent(spark: SparkSession, data_dir: str, table_path: str | None = None,
+                                    checkpoint: str | None = None) -> DataFrame:
+    """Keep one current footprint per respondent as answers arrive."""
+    run_dir = fresh_dir(spark, "respondent-stream")
+    table = update_respondents(spark, data_dir, table_path or f"{run_dir}/table", checkpoint or f"{run_dir}/checkpoint")
     none_yet = fp.current_footprints(fp.assess(fp.read_answers(spark, data_dir, distinct=False).limit(0)))
     return table.current_or(none_yet).select(*fp.LATEST_COLUMNS)
 

@@ -69,9 +69,8 @@ def score_headline_stream(spark: SparkSession, data_dir: str, sink_path: str | N
 DEDUPE_ORDER = ("ingested_at", "article_id")
 
 
-def dedupe_headline_stream(spark: SparkSession, data_dir: str, table_path: str | None = None,
-                           checkpoint: str | None = None) -> DataFrame:
-    """Keep the earliest arrival of each lower-cased headline per feed.
+def update_survivors(spark: SparkSession, data_dir: str, table_path: str, checkpoint: str) -> UpsertTable:
+    """Fold the headlines that ``checkpoint`` hasn't seen into the survivor table, and return the table.
 
     The survivor of a key is the row with the earliest ``ingested_at``
     (then smallest ``article_id``), whatever order rows arrive in.  Each
@@ -79,8 +78,7 @@ def dedupe_headline_stream(spark: SparkSession, data_dir: str, table_path: str |
     earlier than the kept row are added to the survivor table, so no row is
     dropped for lateness and a replayed micro-batch changes nothing.
     """
-    run_dir = fresh_dir(spark, "headline-dedupe")
-    table = UpsertTable(spark, table_path or f"{run_dir}/table", hl.ROW_KEY, DEDUPE_ORDER, keep="first")
+    table = UpsertTable(spark, table_path, hl.ROW_KEY, DEDUPE_ORDER, keep="first")
     news = table_stream(spark, data_dir, "news_headlines").where(F.col("headline").isNotNull()).select(
         "feed", F.lower("headline").alias("raw_lower"), "article_id", "ingested_at"
     )
@@ -88,6 +86,15 @@ def dedupe_headline_stream(spark: SparkSession, data_dir: str, table_path: str |
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, batch_name(spark, batch_id), only_better=True)
 
-    run_available(news.writeStream.foreachBatch(merge), checkpoint or f"{run_dir}/checkpoint")
-    none_yet = spark.createDataFrame([], news.schema)
+    run_available(news.writeStream.foreachBatch(merge), checkpoint)
+    return table
+
+
+def dedupe_headline_stream(spark: SparkSession, data_dir: str, table_path: str | None = None,
+                           checkpoint: str | None = None) -> DataFrame:
+    """Keep the earliest arrival of each lower-cased headline per feed."""
+    run_dir = fresh_dir(spark, "headline-dedupe")
+    table = update_survivors(spark, data_dir, table_path or f"{run_dir}/table", checkpoint or f"{run_dir}/checkpoint")
+    none_yet = hl.read_headlines(spark, data_dir, None).select(
+        "feed", F.lower("headline").alias("raw_lower"), "article_id", "ingested_at").limit(0)
     return table.current_or(none_yet).select("feed", "raw_lower", "article_id", "ingested_at")
