@@ -1,5 +1,6 @@
 """Readers and writers: CSV feeds, spreadsheet exports, text reports."""
 
+import datetime as dt
 import io
 import os
 import tempfile
@@ -13,6 +14,7 @@ from verdigris.plans import footprints as fp
 from verdigris.sources.api_pages import as_long, parsed_pages, quarantine, retail_records
 from verdigris.sources.feeds import label_feeds, read_feed_csv
 from verdigris.sources.workbooks import ingest_patent_workbooks, read_patent_workbooks, sheet_rows
+from verdigris.streaming.workbooks import merge_patent_workbooks
 
 
 def test_csv_feeds(spark):
@@ -106,3 +108,45 @@ def test_invalid_json_is_quarantined(spark, damage):
     pages = spark.createDataFrame([(i, "retail-sales", "", None, 200, b) for i, b in enumerate(bodies)], "response_id long, dataset string, request string, fetched_at timestamp, status int, body string")
     assert [(r["response_id"], r["period"]) for r in retail_records(pages).collect()] == [(0, "2020")]
     assert [r["response_id"] for r in quarantine(parsed_pages(pages, ["retail-sales"])).collect()] == [1]
+
+
+def _export(rows, cut=False):
+    """A made-up patent export with the given rows as inline text; ``cut`` leaves out its end."""
+    book = io.BytesIO()
+    _minimal_workbook(book)
+    cell = lambda i, text: f'<c r="{chr(65 + i)}1" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
+    sheet = "".join(f'<row r="{n}">{"".join(cell(i, t) for i, t in enumerate(row) if t is not None)}</row>' for n, row in enumerate(rows, 1))
+    out = io.BytesIO()
+    with zipfile.ZipFile(book) as old, zipfile.ZipFile(out, "w") as new:
+        for name in old.namelist():
+            text = f'<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>{sheet}</sheetData></worksheet>'
+            new.writestr(name, text if "worksheets/" in name else old.read(name))
+    return out.getvalue()[:-40 if cut else None]
+
+
+def test_patent_register_keeps_the_newest_delivery(spark):
+    heads = ["Publication Number", "Title (English)", "Title - DWPI", "Abstract (English)", "Priority Date", "Assignee/Applicant"]
+    turned = heads[::-1]
+    day = lambda n: dt.datetime(2024, 1, n)
+    books = [
+        (1, day(1), _export([heads, ["A", "old", "x", "x", "36526", "Co"], ["B", " b\n ", "", None, "-", None]])),
+        (2, day(3), _export([turned, [None, "2000-01-01", None, None, "new", "A"], ["Co", None, None, None, "no number", None]])),
+        (3, day(3), _export([heads, ["C", "first"], ["C", "last", None, None, "36526"]])),
+        (4, day(2), _export([heads, ["A", "between"], ["C", "early"]])),
+        (5, day(9), _export([heads, ["A", "cut short"]], cut=True)),
+        (6, day(9), _export([heads[:3], ["A", "no abstracts"]])),
+    ]
+    want = [
+        ("A", "new", None, None, None, None, 2),
+        ("B", " b\n ", None, None, None, None, 1),
+        ("C", "last", None, None, dt.date(2000, 1, 1), None, 3),
+    ]
+    root = tempfile.mkdtemp(prefix="books-")
+    table = lambda some: spark.createDataFrame([(i, f"{i}.xlsx", at, b) for i, at, b in some], "workbook_id long, file_name string, received_at timestamp_ntz, content binary")
+    # The newest files arrive first, and one arrives twice.
+    for some in (books[2:], books[:3]):
+        table(some).coalesce(1).write.mode("append").parquet(f"{root}/patent_workbooks.parquet")
+        got = merge_patent_workbooks(spark, root, f"{root}/register")
+    assert sorted(map(tuple, got.collect())) == want
+    reasons = {r["workbook_id"]: r["reason"] for r in spark.read.parquet(f"{root}/register/quarantine").collect()}
+    assert set(reasons) == {5, 6} and reasons[6] == "no column Abstract (English)"
