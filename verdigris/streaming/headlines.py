@@ -67,6 +67,8 @@ def score_headline_stream(spark: SparkSession, data_dir: str, sink_path: str | N
 
 
 DEDUPE_ORDER = ("ingested_at", "article_id")
+#: Micro-batches between compactions; each micro-batch reads the survivors of all before it.
+COMPACT_EVERY = 50
 
 
 def update_survivors(spark: SparkSession, data_dir: str, table_path: str, checkpoint: str) -> UpsertTable:
@@ -85,6 +87,8 @@ def update_survivors(spark: SparkSession, data_dir: str, table_path: str, checkp
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, batch_name(spark, batch_id), only_better=True)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            table.compact()
 
     run_available(news.writeStream.foreachBatch(merge), checkpoint)
     return table
