@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 ROWS_PER_PARTITION = 50_000
 
 
-def fixed_layout(df: DataFrame, keys) -> DataFrame:
+def fixed_layout(df: DataFrame, keys, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
     """Deal ``df`` out by ``keys``, which name each row, and sort every partition by them.
 
     Estimators that draw samples (k-means starts, split candidates of trees) take
@@ -16,4 +16,4 @@ def fixed_layout(df: DataFrame, keys) -> DataFrame:
     number of rows, whatever the session's parallelism or the input's files.
     """
     n = df.select(F.count("*")).first()[0]
-    return df.repartition(max(1, -(-n // ROWS_PER_PARTITION)), *keys).sortWithinPartitions(*keys)
+    return df.repartition(max(1, -(-n // rows_per_partition)), *keys).sortWithinPartitions(*keys)

@@ -35,6 +35,8 @@ from verdigris.storage import fresh_dir, materialize
 FEED_LABELS = {"climate": 1, "general": 0}
 SPLIT_SEED = 27
 TRAIN_FRACTION = 0.8
+#: Training rows of a partition: boosted trees take long for each row, so they need more tasks than other fits.
+TRAINING_ROWS = 5_000
 VOCABULARY_SIZE = 5000
 ROW_KEY = ("feed", "raw_lower")
 
@@ -234,7 +236,7 @@ def scored_test_rows(tokens: DataFrame, names) -> dict:
     feats, prior = weighted_features_and_prior(tokens, vocab)
     train = feats.where(F.col("split") == "train")
     test = feats.where(F.col("split") == "test").select(*ROW_KEY, "label", "features")
-    models = classifiers.fit_all(names, fixed_layout(train, ROW_KEY))
+    models = classifiers.fit_all(names, fixed_layout(train, ROW_KEY, TRAINING_ROWS))
     return {name: classifiers.score(name, models[name], test, prior if name == "naive_bayes" else None)
             for name in names}
 
