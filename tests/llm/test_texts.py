@@ -4,6 +4,7 @@ import collections
 import random
 import re
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -49,10 +50,8 @@ def test_repeated_passages(docs, texts):
     assert all(sum(s.end - s.start for s in r.removed) == r.n_removed and r.source == "kept" for r in got)
 
 
-def test_earlier_substrings(docs, texts):
-    last = 1 << 62
-    rows = [(i if i != 7 else last, (t or "").encode()) for i, t in enumerate(texts)]
-    rows.append(rows[9])
+def without_earlier(rows):
+    """(n_bytes, n_removed, n_spans, kept) of every (id, bytes), by comparing all 50-byte strings."""
     first = {}
     for i, raw in sorted(rows):
         for k in range(len(raw) - 49):
@@ -63,8 +62,35 @@ def test_earlier_substrings(docs, texts):
         spans = sum(b - 1 not in gone for b in gone)
         return len(raw), len(gone), spans, bytes(c for b, c in enumerate(raw) if b not in gone)
 
-    got = substrings.remove_earlier_substrings(docs).collect()
-    assert sorted((r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == sorted(left(*r) for r in rows)
+    return sorted(left(*r) for r in rows)
+
+
+def cut(docs):
+    return sorted((r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in substrings.remove_earlier_substrings(docs).collect())
+
+
+def test_earlier_substrings(docs, texts):
+    last = 1 << 62
+    rows = [(i if i != 7 else last, (t or "").encode()) for i, t in enumerate(texts)]
+    assert cut(docs) == without_earlier([*rows, rows[9]])
+
+
+def test_a_phrase_in_many_surroundings_is_spread(spark, monkeypatch):
+    """Made-up texts around one phrase; each surrounding stands in two of them."""
+    monkeypatch.setattr(substrings, "COMMON_FROM", 1)
+    monkeypatch.setattr(substrings, "SHARD_BYTES", 20_000)
+    rng = random.Random(3)
+    letters = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(n))
+    around = [f"{letters(25)} all of this is one common phrase {letters(25)}" for _ in range(600)]
+    texts = [f"{letters(9)}{x}{letters(9)}" for x in around * 2] + ["-" * 300] * 2 + ["-" * 400]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    chunks = substrings.with_copies(substrings.in_chunks(docs.withColumn("_id", F.col("doc_id")), "text"), "text")
+    common = substrings.common_marks(chunks, "text", sum(map(len, texts)))
+    assert 0 < len(common) < 30
+    found = substrings.Regions(texts[:600])
+    keys = found.pieces(np.flatnonzero(np.isin(found.marks, common)), common)[3]
+    assert collections.Counter(keys.tolist()).most_common(1)[0][1] < 0.2 * len(texts) < len(keys)
+    assert cut(docs) == without_earlier([(i, t.encode()) for i, t in enumerate(texts)])
 
 
 def test_shared_strings_with_nul_bytes(spark):

@@ -22,6 +22,8 @@ SPAN_STEPS = (1, 2, 4, 8, 16, LENGTH - MARK - 31)
 RANKED = 32
 #: Bytes of text for each bucket of hashes, and for each shard of suffixes.
 BUCKET_BYTES, SHARD_BYTES = 16 << 20, 4 << 20
+#: One text in so many is read to find marks common enough to fill a shard.
+COMMON_FROM = 64
 NOT_ZERO = np.uint64(0x9E3779B97F4A7C15)
 LAST_ID = np.iinfo(np.int64).max
 REGIONS = "shard int, _chunk long, rows binary, ids binary, starts binary, sizes binary, data binary, covered binary"
@@ -40,6 +42,10 @@ class Regions:
     16 stand before it or at least 16 after it.  So a shared string also shares
     the mark with the 16 bytes before it, or with those after it.  ``wide`` holds the hashes
     of both for each place of a mark, and ``owners`` the regions of those places.
+
+    A mark in very many different surroundings would fill a shard by itself.  The
+    regions of such common marks are cut into their strings, and each string goes
+    to a shard by all of its bytes.
     """
 
     def __init__(self, texts: list[str | None]):
@@ -49,7 +55,7 @@ class Regions:
         self.offsets = ends - [len(r) for r in raw]
         eight = np.ndarray((len(self.data) - 7,), "<u8", self.data, strides=(1,))
         # The constant keeps a run of NUL bytes from hashing to 0, which stands for no string.
-        hashes = mixed(mixed(eight[:-8] + NOT_ZERO) + eight[8:])
+        self.hashes = hashes = mixed(mixed(eight[:-8] + NOT_ZERO) + eight[8:])
         least = hashes
         for step in SPAN_STEPS:
             least = np.minimum(least[:-step], least[step:])
@@ -81,6 +87,20 @@ class Regions:
             others = others[self.marks[owner[others]] != mark[others]]
         self.owners = np.concatenate((owner, owner))
 
+    def pieces(self, some: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """What the regions ``some`` send: start, size, row, and a key that equal strings share."""
+        is_common = np.isin(self.marks[some], common)
+        times = np.where(is_common, self.sizes[some] - LENGTH + 1, 1)
+        at = np.repeat(np.arange(len(some)), times)
+        starts = self.starts[some][at] + np.arange(len(at)) - np.repeat(np.cumsum(times) - times, times)
+        keys = self.marks[some][at]
+        single = is_common[at]
+        whole = np.zeros(single.sum(), np.uint64)
+        for step in (0, MARK, 2 * MARK, LENGTH - MARK):
+            whole = mixed(whole + self.hashes[starts[single] + step])
+        keys[single] = whole
+        return starts, np.where(single, LENGTH, self.sizes[some][at]), self.rows[some][at], keys
+
 
 def byte_ranks(data: np.ndarray) -> np.ndarray:
     """Rank every suffix by its first 32 bytes; equal ranks mean equal bytes.
@@ -192,6 +212,34 @@ def with_copies(chunks: DataFrame, text: str) -> DataFrame:
     return materialize(chunks.groupBy("_chunk").cogroup(copies.groupBy("_chunk")).applyInArrow(mark, chunks.schema), "marked-chunks")
 
 
+def first_texts(texts: pa.Table, text: str) -> list[str | None]:
+    """The texts, with nothing in place of copies."""
+    return [None if copy else t for t, copy in zip(texts[text].to_pylist(), texts["_copy"].to_pylist())]
+
+
+def common_marks(chunks: DataFrame, text: str, total: int) -> np.ndarray:
+    """Marks whose regions would fill a shard, or a millionth of the corpus if that is more.
+
+    They are estimated from one text in 64.  That only decides how strings travel:
+    all strings of a mark take the same way, and all are compared.  As regions hold
+    under five times the corpus, at most five million marks of 8 bytes are returned.
+    """
+    every = COMMON_FROM
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, texts in each_chunk(batches):
+            dealt = mixed(np.arange(texts.num_rows, dtype=np.uint64) + mixed(np.array([chunk], np.uint64))) % np.uint64(every) == 0
+            if not dealt.any():
+                continue
+            found = Regions(first_texts(texts.filter(pa.array(dealt)), text))
+            marks, same = np.unique(found.marks, return_inverse=True)
+            yield pa.RecordBatch.from_arrays([pa.array(marks.view(np.int64)), pa.array(np.bincount(same, found.sizes, len(marks)).astype(np.int64))], ["mark", "size"])
+
+    sizes = chunks.mapInArrow(count, "mark long, size long").groupBy("mark").agg(F.sum("size").alias("size"))
+    rows = sizes.where(F.col("size") * every >= max(SHARD_BYTES, total >> 20)).select("mark").toArrow()
+    return rows["mark"].to_numpy().astype(np.int64).view(np.uint64)
+
+
 def remove_earlier_substrings(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Take every byte out of ``text`` that lies in a 50-byte string which also starts in a row with a smaller key.
 
@@ -206,24 +254,22 @@ def remove_earlier_substrings(df: DataFrame, key: str = "doc_id", text: str = "t
     bytes at their mark stand nowhere else; hashes of 32 bits are enough for that,
     as a chance match only adds a region to compare.  The other regions go to the
     shard of their mark, so equal strings meet; there equal regions are joined and
-    the rest is compared by sorted suffixes.  A shard must hold all different
-    surroundings of a mark that are partly repeated.
+    the rest is compared by sorted suffixes.  Marks in very many different
+    surroundings are spread over shards by whole strings.  So what one task must
+    hold is a string's regions, one for each chunk of 2 MB that has it.
     """
     given = df.drop("kept", "n_bytes", "n_removed", "n_spans").withColumn("_id", F.coalesce(F.col(key), F.lit(int(LAST_ID))))
     chunks = with_copies(in_chunks(given, text), text)
     total = chunks.agg(F.sum("size")).first()[0] or 0
     buckets, shards = total // BUCKET_BYTES + 1, total // SHARD_BYTES + 1
+    common = common_marks(chunks, text, total)
 
     def short(hashes: np.ndarray) -> np.ndarray:
         return (hashes >> np.uint64(32)).astype(np.uint32)
 
-    def first_texts(texts: pa.Table) -> list[str | None]:
-        """The texts, with nothing in place of copies."""
-        return [None if copy else t for t, copy in zip(texts[text].to_pylist(), texts["_copy"].to_pylist())]
-
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, texts in each_chunk(batches):
-            wide = Regions(first_texts(texts)).wide
+            wide = Regions(first_texts(texts, text)).wide
             yield packed_by_bucket(chunk, short(wide), wide % np.uint64(buckets))
 
     sent = chunks.mapInArrow(send, "bucket int, _chunk long, hashes binary")
@@ -231,28 +277,26 @@ def remove_earlier_substrings(df: DataFrame, key: str = "doc_id", text: str = "t
 
     def share(one: pa.Table, hashes: pa.Table) -> pa.Table:
         chunk, texts = one["_chunk"][0].as_py(), unpacked(one["packed"][0])
-        found = Regions(first_texts(texts))
+        found = Regions(first_texts(texts, text))
         wide = short(found.wide)
         _, same, times = np.unique(wide, return_inverse=True, return_counts=True)
         elsewhere = np.frombuffer(b"".join(hashes["hashes"].to_pylist()), np.uint32)
         some = np.unique(found.owners[(times[same] > 1) | np.isin(wide, elsewhere, kind="sort")])
-        id_of = texts["_id"].to_numpy()[found.rows]
+        starts, sizes, rows, keys = found.pieces(some, common)
+        ids, begins = texts["_id"].to_numpy()[rows], starts - found.offsets[rows]
         distinct: dict[bytes, int] = {}
-        piece = np.array([distinct.setdefault(found.data[a : a + n], len(distinct)) for a, n in zip(found.starts[some].tolist(), found.sizes[some].tolist())], np.int64)
+        piece = np.array([distinct.setdefault(found.data[a : a + n], len(distinct)) for a, n in zip(starts.tolist(), sizes.tolist())], np.int64)
         least = np.full(len(distinct), LAST_ID)
-        np.minimum.at(least, piece, id_of[some])
-        later = id_of[some] > least[piece]
-        known, some = some[later], some[~later]
-        begin = found.starts[known] - found.offsets[found.rows[known]]
-        covered = np.stack([found.rows[known], begin, begin + found.sizes[known]], 1).astype(np.int64)
-        shard = (found.marks[some] % np.uint64(shards)).astype(np.int32)
-        some = some[np.argsort(shard, kind="stable")]
-        shard.sort()
-        numbers, split = np.unique(shard, return_index=True)
-        row = found.rows[some]
-        columns = row, texts["_id"].to_numpy()[row], found.starts[some] - found.offsets[row], found.sizes[some]
-        packed = [[x.astype(np.int64).tobytes() for x in np.split(c, split[1:])][: len(numbers)] for c in columns]
-        data = [b"".join([found.data[a : a + n] for a, n in zip(found.starts[x].tolist(), found.sizes[x].tolist())]) for x in np.split(some, split[1:])][: len(numbers)]
+        np.minimum.at(least, piece, ids)
+        later = ids > least[piece]
+        covered = np.stack([rows, begins, begins + sizes], 1)[later].astype(np.int64)
+        shard = (keys % np.uint64(shards)).astype(np.int32)
+        order = np.flatnonzero(~later)
+        order = order[np.argsort(shard[order], kind="stable")]
+        numbers, split = np.unique(shard[order], return_index=True)
+        by_shard = np.split(order, split[1:])[: len(numbers)]
+        packed = [[c[x].astype(np.int64).tobytes() for x in by_shard] for c in (rows, ids, begins, sizes)]
+        data = [b"".join([found.data[a : a + n] for a, n in zip(starts[x].tolist(), sizes[x].tolist())]) for x in by_shard]
         # Spans known here take the same way as the others, in a row of their own.
         shards_of, none = [*numbers.tolist(), chunk % shards], [b""]
         return pa.table([pa.array(shards_of, pa.int32()), pa.array([chunk] * len(shards_of), pa.int64()), *[pa.array(x + none, pa.binary()) for x in (*packed, data)],
