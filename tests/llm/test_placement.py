@@ -29,6 +29,21 @@ def test_mix_meets_targets(spark, rows):
     assert mixing.mix(rows.limit(0), "source", "size", (3, 1, 2)).count() == 0
 
 
+def test_targets_equal_repeated_resharing(spark):
+    """Made-up sources: some are full at once, others only after the first excess is dealt out."""
+    sizes = {"a": 10, "b": 900, "c": 100, "d": 0, "e": 500, "f": 260, None: 40}
+    weight = dict(zip(sizes, [3, 1, 2] * 3))
+    target, left, budget = {}, set(sizes), 1.5 * sum(sizes.values())
+    while left:
+        level = (budget - sum(target.values())) / sum(weight[s] for s in left)
+        full = {s for s in left if level * weight[s] > 2 * sizes[s]}
+        target |= {s: 2 * sizes[s] for s in full} if full else {s: level * weight[s] for s in left}
+        left -= full or left
+    table = spark.createDataFrame(list(sizes.items()), "source string, source_size long").repartition(3)
+    got = {r.source: r.target for r in mixing.source_targets(table, (3, 1, 2), 1.5, 2).collect()}
+    assert got == pytest.approx(target)
+
+
 def test_new_shard_takes_rows_only_into_itself(spark, rows):
     tree = sharding.even_tree(24)
     got = sharding.shard_rows(rows, "id", tree, sharding.with_new_region(tree)).collect()

@@ -9,7 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from verdigris.llm import decontamination, extraction, languages, passages, personal_data, quality, simhash, substrings
+from verdigris.llm import decontamination, extraction, languages, passages, personal_data, quality, queries, simhash, substrings
 
 SPACES = re.compile(r"[\x20\x09-\x0D]+")
 
@@ -248,6 +248,13 @@ def test_languages_by_span(spark):
     assert {r.lang_pred for r in languages.label_languages(rows, empty).collect()} == {"und"}
 
 
+def test_languages_of_held_out_documents(spark, mid_dir):
+    got = queries.label_languages(spark, mid_dir).where("held_out").select("doc_id", "lang_pred")
+    known = spark.read.parquet(f"{mid_dir}/documents.parquet").where("lang is not null and text rlike '[a-zA-Z]'").select("doc_id", "lang")
+    n, right = got.join(known, "doc_id").agg(F.count("*"), F.count_if(F.col("lang") == F.col("lang_pred"))).first()
+    assert n > 100 and right >= 0.98 * n
+
+
 def test_page_text(spark):
     page = ("<html><body><nav><p>Menu</p></nav><div class='main-7'><h1>Title</h1><p>One &amp; <b>two</b>\n three.<br>Four"
             "<p>Five</div><div class=comments><p>A long reader comment that isn't part of it at all, however long</div>"

@@ -19,8 +19,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Two steps alternate until nothing changes.  The first links the larger
     neighbours of every node to its smallest neighbour; the second does so with
     the smaller ones.  Each keeps the components and never adds edges, and a few
-    rounds turn every component into a star.  Both take minima before they join,
-    so a node with very many neighbours is spread over tasks.
+    rounds turn every component into a star.  Minima are taken before the
+    joins, so no task gathers the neighbours of a node in memory.  The joins do deal
+    them out by node; Spark's handling of skewed joins splits a very large one.
     """
     edges = materialize(links.where("node != other").select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct(), "links")
     before = None
