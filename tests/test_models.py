@@ -1,9 +1,13 @@
 """Fits that don't depend on partitions, saved models, and training data without variety."""
 
+import random
 import tempfile
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from verdigris.operators import classifiers, terms
@@ -38,6 +42,16 @@ def test_boosted_trees_are_equal_at_1_and_7_partitions(spark):
     assert one == pytest.approx(seven, abs=1e-9)
 
 
+def test_sparse_trees_equal_those_over_dense_rows(spark):
+    rng = random.Random(5)
+    rows = [(i, Vectors.sparse(40, {rng.randrange(40): rng.choice([0.7, 1.4]) for _ in range(6)}), rng.choice([0.3, 0.7])) for i in range(400)]
+    train = spark.createDataFrame([(i, x, int(x[0] + x[1] + x[2] > 0.7 or i % 9 == 0), w) for i, x, w in rows], ["id", "features", "label", "weight"]).coalesce(1)
+    got = classifiers.score("boosted_trees", classifiers.fit("boosted_trees", train, boosting_rounds=3), train)
+    dense = GBTClassifier(maxIter=3, maxDepth=6, weightCol="weight").fit(train).transform(train)
+    wanted = {r["id"]: r["p"] for r in dense.select("id", vector_to_array("probability")[1].alias("p")).collect()}
+    assert {r["id"]: r["probability"] for r in got.collect()} == pytest.approx(wanted, abs=1e-9)
+
+
 def test_topics_are_equal_at_1_and_7_partitions(spark, small_dir):
     one, seven = at_partitions(spark, (1, 7), lambda n: {r["doc_id"]: r["cluster"] for r in pt.patent_kmeans_assignments(spark, small_dir, n_init=2).collect()})
     assert one == seven

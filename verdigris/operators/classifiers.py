@@ -1,6 +1,7 @@
 """Class-weighted binary classifiers on sparse features, and their scores.
 
-Models are MLlib estimators; each exposes a score column with a fixed
+Models are MLlib estimators, except boosted trees (``boosting``), which MLlib
+grows over dense rows; each exposes a score column with a fixed
 meaning so that predictions follow it exactly:
 
 * naive Bayes: ``margin`` = log-score of class 1 minus that of class 0;
@@ -15,21 +16,21 @@ from __future__ import annotations
 import math
 
 from pyspark import StorageLevel
-from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, NaiveBayes
+from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from verdigris.operators.boosting import fit_boosted_trees
+
 MODELS = ("logistic_regression", "boosted_trees", "linear_svm", "naive_bayes")
 
 
-def estimator(name: str, seed: int = 27, boosting_rounds: int = 100):
-    """The estimator of each model, with the settings of the headline study."""
+def estimator(name: str):
+    """The MLlib estimator of each linear model, with the settings of the headline study."""
     common = dict(featuresCol="features", labelCol="label", weightCol="weight")
     if name == "logistic_regression":
         return LogisticRegression(maxIter=50, regParam=0.2, elasticNetParam=0.0, **common)
-    if name == "boosted_trees":
-        return GBTClassifier(maxIter=boosting_rounds, maxDepth=6, lossType="logistic", seed=seed, **common)
     if name == "linear_svm":
         return LinearSVC(maxIter=100, regParam=0.3, **common)
     if name == "naive_bayes":
@@ -37,7 +38,7 @@ def estimator(name: str, seed: int = 27, boosting_rounds: int = 100):
     raise ValueError(f"unknown model {name!r}")
 
 
-def fit_all(names, train: DataFrame, **kwargs) -> dict:
+def fit_all(names, train: DataFrame, boosting_rounds: int = 100) -> dict:
     """Fit each named model on ``train``, caching its features once for all fits.
 
     Naive Bayes has no model (None) if the balancing weights sum to 0, which
@@ -46,7 +47,8 @@ def fit_all(names, train: DataFrame, **kwargs) -> dict:
     cached = train.select("features", "label", "weight").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         weighted = "naive_bayes" not in names or cached.agg(F.sum("weight")).first()[0]
-        return {name: estimator(name, **kwargs).fit(cached) if weighted or name != "naive_bayes" else None for name in names}
+        return {name: fit_boosted_trees(cached, boosting_rounds, depth=6) if name == "boosted_trees"
+                else estimator(name).fit(cached) if weighted or name != "naive_bayes" else None for name in names}
     finally:
         cached.unpersist()
 
@@ -100,7 +102,9 @@ def score(name: str, model, rows: DataFrame, prior_log_odds: float | None = None
     if name == "linear_svm":
         return out.withColumn("margin", vector_to_array("rawPrediction")[1]).withColumn(
             "prediction", (F.col("margin") > 0).cast("int"))
-    return out.withColumn("probability", vector_to_array("probability")[1]).withColumn(
+    if name == "logistic_regression":
+        out = out.withColumn("probability", vector_to_array("probability")[1])
+    return out.withColumn(
         "prediction", (F.col("probability") > 0.5).cast("int"))
 
 
