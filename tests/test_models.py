@@ -52,6 +52,10 @@ def test_sparse_trees_equal_those_over_dense_rows(spark):
     assert {r["id"]: r["probability"] for r in got.collect()} == pytest.approx(wanted, abs=1e-9)
 
 
+def test_partitions_stay_few_on_large_tables(spark):
+    assert fixed_layout(spark.range(1000), ["id"], rows_per_partition=5).rdd.getNumPartitions() == 96
+
+
 def test_topics_are_equal_at_1_and_7_partitions(spark, small_dir):
     one, seven = at_partitions(spark, (1, 7), lambda n: {r["doc_id"]: r["cluster"] for r in pt.patent_kmeans_assignments(spark, small_dir, n_init=2).collect()})
     assert one == seven
