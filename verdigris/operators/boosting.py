@@ -218,14 +218,16 @@ def fit_boosted_trees(train: DataFrame, rounds: int = 100, depth: int = 6) -> Bo
 
     packed = rows.mapInArrow(pack, "counts binary, indices binary, values binary, sign binary, weight binary")
     data = packed.rdd.map(unpack).persist(StorageLevel.MEMORY_AND_DISK)
-    trees = []
+    trees, n_parts = [], data.getNumPartitions()
     for i in range(rounds):
         # Scores follow from the stored rows and all trees so far, so a lost task repeats one step and not every round.
         state = data.map(lambda r, trees=tuple(trees): _scored(r, trees)).persist(StorageLevel.MEMORY_AND_DISK)
         tree = Tree.of_depth(depth)
         for level in range(depth):
             sums = state.flatMap(lambda r, t=tree, n=level, first=not i: _sums(r, t, n, first, splits.value))
-            found = sums.reduceByKey(np.add, min(RANGES, state.getNumPartitions())).flatMap(lambda s: _best(s, splits.value)).collect()
+            if n_parts > 1:
+                sums = sums.reduceByKey(np.add, min(RANGES, n_parts))
+            found = sums.flatMap(lambda s: _best(s, splits.value)).collect()
             for node, _, feature, cut, left, right in sorted(found, key=lambda s: (s[1], -s[2])):
                 at = 2**level - 1 + node
                 tree.feature[at], tree.threshold[at] = feature, cut
