@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
@@ -52,6 +52,21 @@ def test_sparse_trees_equal_those_over_dense_rows(spark):
     assert {r["id"]: r["probability"] for r in got.collect()} == pytest.approx(wanted, abs=1e-9)
 
 
+def test_rounds_of_trees_take_few_tasks(spark):
+    train = spark.range(0, 400, 1, 40).select(array_to_vector(F.array(F.col("id") % 7 * 1.0, F.col("id") % 5 * 1.0)).alias("features"),
+                                              (F.col("id") % 3 == 0).cast("int").alias("label"), F.lit(1.0).alias("weight"))
+    status = spark.sparkContext.statusTracker()
+
+    def tasks(rounds):
+        spark.sparkContext.setJobGroup(f"trees {rounds}", "")
+        classifiers.fit("boosted_trees", train, boosting_rounds=rounds)
+        stages = {i for job in status.getJobIdsForGroup(f"trees {rounds}") for i in status.getJobInfo(job).stageIds}
+        return sum(info.numCompletedTasks for info in map(status.getStageInfo, stages) if info)
+
+    # At most two stages for each of the six levels of a tree, with no more tasks than cores.
+    assert tasks(3) - tasks(1) <= 2 * 6 * 2 * spark.sparkContext.defaultParallelism
+
+
 def test_partitions_stay_few_on_large_tables(spark):
     assert fixed_layout(spark.range(1000), ["id"], rows_per_partition=5).rdd.getNumPartitions() == 96
 

@@ -5,6 +5,8 @@ its rows by node and feature value, touching only the values that a row has;
 rows without a value are what is left of the node's totals.  The sums are added
 up by ranges of features, and only the best split of each range reaches the
 driver.  So a pass takes time for the non-zero values, not for rows x features.
+Values are put into bins once; after that, a task holds nothing but the numbers
+of its rows in the order of their bins.
 
 The loss is the logistic one, ``2 log(1 + exp(-2 y f))`` with y = 1 or -1.  The
 first tree is fitted to y, every other to the gradient, and counts a tenth.
@@ -26,57 +28,84 @@ STEP = 0.1
 BINS = 32
 #: Feature ranges whose sums are added up by different tasks.
 RANGES = 16
+#: Scores start from all trees every so many rounds, and from those scores in between.
+ROUNDS_BETWEEN = 10
 
 
 @dataclass
 class Tree:
-    """Node ``i`` sends rows with a value up to ``threshold[i]`` to ``2 i + 1``, others to ``2 i + 2``; -1: no split."""
+    """Node ``i`` sends rows with a value in bins up to ``split[i]`` to ``2 i + 1``, others to ``2 i + 2``; -1: no split."""
 
-    feature: np.ndarray
-    threshold: np.ndarray
+    split: np.ndarray
     value: np.ndarray
 
     @classmethod
     def of_depth(cls, depth: int) -> Tree:
         size = 2 ** (depth + 1) - 1
-        return cls(np.full(size, -1), np.zeros(size), np.zeros(size))
+        return cls(np.full(size, -1), np.zeros(size))
+
+
+class Splits:
+    """All candidate splits: bins of values, numbered by feature, each up to a threshold or the feature's last."""
+
+    def __init__(self, by_feature: dict[int, np.ndarray], n_features: int):
+        cuts = [by_feature.get(f, np.zeros(0)) for f in range(n_features)]
+        self.starts = np.cumsum([0, *[len(c) + 1 for c in cuts]])
+        self.feature = np.repeat(np.arange(n_features), np.diff(self.starts))
+        self.upper = np.concatenate([np.zeros(0), *[np.append(c, np.inf) for c in cuts]])
+        self.zero = self.bins(np.arange(n_features), np.zeros(n_features))
+        self.edges = np.linspace(0, n_features, RANGES + 1).astype(int)
+
+    def bins(self, features: np.ndarray, values: np.ndarray) -> np.ndarray:
+        out = self.starts[features]
+        while (above := values > self.upper[out]).any():
+            out = out + above
+        return out
 
 
 @dataclass
 class Rows:
-    """Non-zero values sorted by feature: those of feature ``f`` are ``starts[f]`` to ``starts[f + 1]``."""
+    """Rows in the order of their bins: those with a value in bin ``b`` are ``row[starts[b]:starts[b + 1]]``."""
 
     starts: np.ndarray
     row: np.ndarray
-    value: np.ndarray
     sign: np.ndarray
     weight: np.ndarray
     score: np.ndarray
-    bin: np.ndarray | None = None
 
     @classmethod
-    def pack(cls, counts, indices, values, sign, weight, n_features: int) -> Rows:
+    def pack(cls, counts, indices, values, sign, weight, splits: Splits) -> Rows:
+        bins = splits.bins(indices, values)
         row = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
-        order = np.argsort(indices, kind="stable")
-        starts = np.searchsorted(indices[order], np.arange(n_features + 1))
-        return cls(starts, row[order], values[order], sign, weight, np.zeros(len(counts)))
+        starts = np.concatenate([[0], np.cumsum(np.bincount(bins, minlength=len(splits.upper)))])
+        return cls(starts, row[np.argsort(bins, kind="stable")], sign, weight, np.zeros(len(counts)))
 
-    def nodes(self, tree: Tree) -> np.ndarray:
+    def nodes(self, tree: Tree, splits: Splits) -> np.ndarray:
         """The node that each row reaches."""
-        node = np.zeros(len(self.score), np.int32)
-        for i in np.flatnonzero(tree.feature >= 0):
-            part = slice(self.starts[tree.feature[i]], self.starts[tree.feature[i] + 1])
-            rows, values = self.row[part], self.value[part]
-            here = node[rows] == i
-            node[node == i] = 2 * i + (1 if 0 <= tree.threshold[i] else 2)
-            node[rows[here]] = 2 * i + np.where(values[here] <= tree.threshold[i], 1, 2)
+        node = np.zeros(len(self.score), int)
+        first = 0
+        while (inner := first + np.flatnonzero(tree.split[first:2 * first + 1] >= 0)).size:
+            cut = tree.split[inner]
+            feature = splits.feature[cut]
+            # All rows go where a zero goes; then those on the other side of the threshold are set right.
+            low = splits.zero[feature] <= cut
+            usual = np.arange(len(tree.split))
+            usual[inner] = 2 * inner + np.where(low, 1, 2)
+            moved = usual[node]
+            begin = self.starts[np.where(low, cut + 1, splits.starts[feature])]
+            end = self.starts[np.where(low, splits.starts[feature + 1], cut + 1)]
+            for i, a, b, child in zip(inner, begin, end, 2 * inner + np.where(low, 2, 1)):
+                rows = self.row[a:b]
+                moved[rows[node[rows] == i]] = child
+            node, first = moved, 2 * first + 1
         return node
 
 
-def _scored(rows: Rows, trees: Sequence[Tree]) -> Rows:
-    score = np.zeros(len(rows.score))
-    for i, tree in enumerate(trees):
-        score += (STEP if i else 1.0) * tree.value[rows.nodes(tree)]
+def _scored(rows: Rows, trees: Sequence[Tree], splits: Splits, first: int = 0) -> Rows:
+    """Add the values of ``trees``, of which the first is number ``first`` of the model."""
+    score = rows.score.copy()
+    for i, tree in enumerate(trees, first):
+        score += (STEP if i else 1.0) * tree.value[rows.nodes(tree, splits)]
     return replace(rows, score=score)
 
 
@@ -107,52 +136,45 @@ def thresholds(rows: DataFrame) -> dict[int, np.ndarray]:
     return out
 
 
-class Splits:
-    """All candidate splits, numbered by feature and threshold."""
-
-    def __init__(self, by_feature: dict[int, np.ndarray], n_features: int):
-        cuts = [by_feature.get(f, np.zeros(0)) for f in range(n_features)]
-        self.starts = np.concatenate([[0], np.cumsum([len(c) + 1 for c in cuts])])
-        self.zero = np.array([np.searchsorted(c, 0.0) for c in cuts], int)
-        self.cuts = cuts
-
-    def bins(self, rows: Rows) -> np.ndarray:
-        out = np.empty(len(rows.row), np.int32)
-        for f, cuts in enumerate(self.cuts):
-            part = slice(rows.starts[f], rows.starts[f + 1])
-            out[part] = self.starts[f] + np.searchsorted(cuts, rows.value[part])
-        return out
-
-
 def _sums(rows: Rows, tree: Tree, level: int, first: bool, splits: Splits) -> Iterator[tuple[int, np.ndarray]]:
-    """Weights and weighted targets by node and bin, for each range of features; the last column has the node's totals."""
-    start, width = 2**level - 1, 2**level
-    node = rows.nodes(tree) - start
+    """Weights and weighted targets by open node and bin, for each range of features; the last column has the node's totals."""
+    opened = _open_nodes(tree, level)
+    width = len(opened)
+    # Rows in closed nodes count for nothing in the first open one.
+    place = np.zeros(len(tree.split), int)
+    place[opened] = np.arange(width)
+    inside = np.zeros(len(tree.split))
+    inside[opened] = 1.0
+    node = rows.nodes(tree, splits)
+    weight, node = rows.weight * inside[node], place[node]
     target = rows.sign if first else 4 * rows.sign / (1 + np.exp(2 * rows.sign * rows.score))
-    stats = (rows.weight, rows.weight * target)
-    at = node >= 0
-    totals = np.stack([np.bincount(node[at], s[at], width) for s in stats])
-    edges = np.linspace(0, len(splits.cuts), RANGES + 1).astype(int)
-    for k, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
-        part = slice(rows.starts[a], rows.starts[b])
-        owner, size = rows.row[part], splits.starts[b] - splits.starts[a]
-        inside = node[owner] >= 0
-        owner = owner[inside]
-        cell = node[owner].astype(np.int64) * size + rows.bin[part][inside] - splits.starts[a]
-        sums = np.stack([np.bincount(cell, s[owner], width * size).reshape(width, size) for s in stats])
+    stats = (weight, weight * target)
+    totals = np.stack([np.bincount(node, s, width) for s in stats])
+    filled = np.diff(rows.starts)
+    for k, (a, b) in enumerate(zip(splits.starts[splits.edges[:-1]], splits.starts[splits.edges[1:]])):
+        owner = rows.row[rows.starts[a]:rows.starts[b]]
+        cell = node[owner] * (b - a) + np.repeat(np.arange(b - a), filled[a:b])
+        sums = np.stack([np.bincount(cell, s[owner], width * (b - a)).reshape(width, b - a) for s in stats])
         yield k, np.concatenate([sums, totals[:, :, None]], axis=2)
 
 
+def _open_nodes(tree: Tree, level: int) -> np.ndarray:
+    """Nodes of a level that rows reach."""
+    if not level:
+        return np.zeros(1, int)
+    above = np.arange(2 ** (level - 1) - 1, 2**level - 1)
+    return (2 * above[tree.split[above] >= 0, None] + [1, 2]).ravel()
+
+
 def _best(item: tuple[int, np.ndarray], splits: Splits) -> list[tuple]:
-    """(node, gain, feature, threshold, left mean, right mean) of each node's best split in one range of features."""
+    """(place among open nodes, gain, bin, left mean, right mean) of each node's best split in one range of features."""
     k, sums = item
-    edges = np.linspace(0, len(splits.cuts), RANGES + 1).astype(int)
-    features = np.arange(edges[k], edges[k + 1])
+    features = np.arange(splits.edges[k], splits.edges[k + 1])
     if not len(features):
         return []
     total, own = sums[:, :, -1:], sums[:, :, :-1].copy()
-    starts = splits.starts[features] - splits.starts[edges[k]]
-    own[:, :, starts + splits.zero[features]] += total - np.add.reduceat(own, starts, axis=2)
+    starts = splits.starts[features] - splits.starts[features[0]]
+    own[:, :, splits.zero[features] - splits.starts[features[0]]] += total - np.add.reduceat(own, starts, axis=2)
     n_cuts = np.diff(splits.starts)[features] - 1
     left = np.zeros((*total.shape[:2], len(features)))
     best, cut, means = np.zeros(left.shape[1:]), np.zeros(left.shape[1:], int), np.zeros(left.shape)
@@ -171,18 +193,18 @@ def _best(item: tuple[int, np.ndarray], splits: Splits) -> list[tuple]:
         cut[:, some] = np.where(better, i, cut[:, some])
         means[:, :, some] = np.where(better, sides, means[:, :, some])
     top = best.argmax(1)
-    return [(n, float(best[n, f]), int(features[f]), float(splits.cuts[features[f]][cut[n, f]]), *means[:, n, f].tolist())
+    return [(n, float(best[n, f]), int(splits.starts[features[f]] + cut[n, f]), *means[:, n, f].tolist())
             for n, f in enumerate(top) if best[n, f] > 0]
 
 
 class BoostedTrees:
     """Fitted trees; ``transform`` adds ``probability`` of class 1."""
 
-    def __init__(self, trees: list[Tree], n_features: int):
-        self.trees, self.n_features = trees, n_features
+    def __init__(self, trees: list[Tree], splits: Splits):
+        self.trees, self.splits = trees, splits
 
     def transform(self, df: DataFrame, features: str = "features") -> DataFrame:
-        trees, n_features = self.trees, self.n_features
+        trees, splits = self.trees, self.splits
 
         @F.pandas_udf("double")
         def probability(indices: pd.Series, values: pd.Series) -> pd.Series:
@@ -190,8 +212,8 @@ class BoostedTrees:
                 return pd.Series([], dtype=float)
             counts = indices.map(len).to_numpy()
             none = np.zeros(len(counts))
-            rows = Rows.pack(counts, np.concatenate(indices.to_numpy()).astype(int), np.concatenate(values.to_numpy()), none, none, n_features)
-            return pd.Series(1 / (1 + np.exp(-2 * _scored(rows, trees).score)))
+            rows = Rows.pack(counts, np.concatenate(indices.to_numpy()).astype(int), np.concatenate(values.to_numpy()), none, none, splits)
+            return pd.Series(1 / (1 + np.exp(-2 * _scored(rows, trees, splits).score)))
 
         return df.withColumn("probability", probability(*_sparse(features)))
 
@@ -201,7 +223,8 @@ def fit_boosted_trees(train: DataFrame, rounds: int = 100, depth: int = 6) -> Bo
     rows = train.select(*_sparse("features"), (F.col("label") * 2.0 - 1).alias("sign"), F.col("weight").cast("double"))
     size = F.unwrap_udt("features")
     n_features = train.select(F.max(F.coalesce(size["size"], F.size(size["values"])))).first()[0] or 0
-    splits = train.sparkSession.sparkContext.broadcast(Splits(thresholds(rows), n_features))
+    candidates = Splits(thresholds(rows), n_features)
+    splits = train.sparkSession.sparkContext.broadcast(candidates)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if given := list(batches):
@@ -213,32 +236,42 @@ def fit_boosted_trees(train: DataFrame, rounds: int = 100, depth: int = 6) -> Bo
 
     def unpack(row) -> Rows:
         ints, floats = [np.frombuffer(row[c], np.int32) for c in ("counts", "indices")], [np.frombuffer(row[c]) for c in ("values", "sign", "weight")]
-        found = Rows.pack(*ints, *floats, n_features)
-        return replace(found, bin=splits.value.bins(found))
+        return Rows.pack(*ints, *floats, splits.value)
+
+    def scored(rows, trees: Sequence[Tree], first: int):
+        return rows.map(lambda r: _scored(r, trees, splits.value, first)).persist(StorageLevel.MEMORY_AND_DISK)
 
     packed = rows.mapInArrow(pack, "counts binary, indices binary, values binary, sign binary, weight binary")
-    data = packed.rdd.map(unpack).persist(StorageLevel.MEMORY_AND_DISK)
-    trees, n_parts = [], data.getNumPartitions()
+    # A pass is short, so more tasks than cores would mostly wait for their start; a task adds up its blocks before it sends them.
+    data = packed.rdd.map(unpack).coalesce(train.sparkSession.sparkContext.defaultParallelism).persist(StorageLevel.MEMORY_AND_DISK)
+    trees, n_parts, start, base = [], data.getNumPartitions(), 0, data
     for i in range(rounds):
-        # Scores follow from the stored rows and all trees so far, so a lost task repeats one step and not every round.
-        state = data.map(lambda r, trees=tuple(trees): _scored(r, trees)).persist(StorageLevel.MEMORY_AND_DISK)
+        # Scores are never more than two steps from the stored rows, so a lost task repeats those and not every round.
+        if i - start == ROUNDS_BETWEEN:
+            if base is not data:
+                base.unpersist()
+            start, base = i, scored(data, tuple(trees), 0)
+        state = scored(base, tuple(trees[start:]), start) if i > start else base
         tree = Tree.of_depth(depth)
         for level in range(depth):
             sums = state.flatMap(lambda r, t=tree, n=level, first=not i: _sums(r, t, n, first, splits.value))
             if n_parts > 1:
-                sums = sums.reduceByKey(np.add, min(RANGES, n_parts))
+                sums = sums.reduceByKey(np.add, min(RANGES, -(-n_parts // 3)))
             found = sums.flatMap(lambda s: _best(s, splits.value)).collect()
-            for node, _, feature, cut, left, right in sorted(found, key=lambda s: (s[1], -s[2])):
-                at = 2**level - 1 + node
-                tree.feature[at], tree.threshold[at] = feature, cut
-                tree.value[2 * at + 1], tree.value[2 * at + 2] = left, right
+            opened = _open_nodes(tree, level)
+            for place, _, cut, left, right in sorted(found, key=lambda s: (s[1], -s[2])):
+                at = opened[place]
+                tree.split[at], tree.value[2 * at + 1], tree.value[2 * at + 2] = cut, left, right
             if not found:
                 break
-        if i == 0 and tree.feature[0] < 0:
+        if i == 0 and tree.split[0] < 0:
             total = train.agg(F.try_divide(F.sum((F.col("label") * 2 - 1) * F.col("weight")), F.sum("weight"))).first()[0]
             tree.value[0] = total or 0.0
         trees.append(tree)
-        state.unpersist()
+        if state is not base:
+            state.unpersist()
+    if base is not data:
+        base.unpersist()
     data.unpersist()
     splits.unpersist()
-    return BoostedTrees(trees, n_features)
+    return BoostedTrees(trees, candidates)
