@@ -64,7 +64,7 @@ def test_rounds_of_trees_take_few_tasks(spark):
         return sum(info.numCompletedTasks for info in map(status.getStageInfo, stages) if info)
 
     # At most two stages for each of the six levels of a tree, with no more tasks than cores.
-    assert tasks(3) - tasks(1) <= 2 * 6 * 2 * spark.sparkContext.defaultParallelism
+    assert 0 < tasks(3) - tasks(1) <= 2 * 6 * 2 * spark.sparkContext.defaultParallelism
 
 
 def test_partitions_stay_few_on_large_tables(spark):

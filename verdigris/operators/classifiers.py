@@ -14,6 +14,7 @@ Features are persisted while a model iterates over them and released after.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes
@@ -47,8 +48,12 @@ def fit_all(names, train: DataFrame, boosting_rounds: int = 100) -> dict:
     cached = train.select("features", "label", "weight").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         weighted = "naive_bayes" not in names or cached.agg(F.sum("weight")).first()[0]
-        return {name: fit_boosted_trees(cached, boosting_rounds, depth=6) if name == "boosted_trees"
-                else estimator(name).fit(cached) if weighted or name != "naive_bayes" else None for name in names}
+        # Trees take many short passes, which leave cores free for the other fits.
+        with ThreadPoolExecutor() as pool:
+            others = {name: pool.submit(estimator(name).fit, cached) for name in names
+                      if name != "boosted_trees" and (weighted or name != "naive_bayes")}
+            models = {"boosted_trees": fit_boosted_trees(cached, boosting_rounds, depth=6)} if "boosted_trees" in names else {}
+            return {name: others[name].result() if name in others else models.get(name) for name in names}
     finally:
         cached.unpersist()
 
