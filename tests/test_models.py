@@ -5,12 +5,13 @@ import tempfile
 
 import pytest
 from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from verdigris.operators import classifiers, terms
+from verdigris.operators import classifiers, kmeans, terms
 from verdigris.operators.layout import fixed_layout
 from verdigris.plans import headlines as hl
 from verdigris.plans import patents as pt
@@ -67,6 +68,18 @@ def test_rounds_of_trees_take_few_tasks(spark):
     assert 0 < tasks(3) - tasks(1) <= 2 * 6 * 2 * spark.sparkContext.defaultParallelism
 
 
+def test_starts_share_passes_and_equal_separate_fits(spark):
+    rng = random.Random(3)
+    points = spark.createDataFrame([(Vectors.dense([rng.random() for _ in range(4)]),) for _ in range(300)], ["features"]).coalesce(1).cache()
+    spark.sparkContext.setJobGroup("starts", "")
+    got = kmeans.best_per_k(points, [2, 5], n_init=6)
+    passes = len(spark.sparkContext.statusTracker().getJobIdsForGroup("starts"))
+    fits = {k: [KMeans(k=k, initMode="random", maxIter=300, seed=seed).fit(points).summary for seed in range(6)] for k in (2, 5)}
+    assert {k: c.summary.trainingCost for k, c in got.items()} == pytest.approx({k: min(f.trainingCost for f in own) for k, own in fits.items()})
+    # One pass for each iteration of the slowest start, and a few to lay the points out.
+    assert 0 < passes <= max(f.numIter for own in fits.values() for f in own) + 8
+
+
 def test_partitions_stay_few_on_large_tables(spark):
     assert fixed_layout(spark.range(1000), ["id"], rows_per_partition=5).rdd.getNumPartitions() == 96
 

@@ -14,16 +14,17 @@ first tree is fitted to y, every other to the gradient, and counts a tenth.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from verdigris.operators.layout import packed_blocks, sparse_columns
+
 STEP = 0.1
 BINS = 32
 #: Feature ranges whose sums are added up by different tasks.
@@ -109,12 +110,6 @@ def _scored(rows: Rows, trees: Sequence[Tree], splits: Splits, first: int = 0) -
     return replace(rows, score=score)
 
 
-def _sparse(features: str) -> tuple[Column, Column]:
-    vector = F.unwrap_udt(features)
-    places = F.when(F.size(vector["values"]) > 0, F.sequence(F.lit(0), F.size(vector["values"]) - 1)).otherwise(F.array().cast("array<int>"))
-    return F.coalesce(vector["indices"], places).alias("indices"), vector["values"].alias("values")
-
-
 def thresholds(rows: DataFrame) -> dict[int, np.ndarray]:
     """Per feature, the middles between its values, zero included; between 32 quantiles if it has more values."""
     n = rows.count()
@@ -215,35 +210,22 @@ class BoostedTrees:
             rows = Rows.pack(counts, np.concatenate(indices.to_numpy()).astype(int), np.concatenate(values.to_numpy()), none, none, splits)
             return pd.Series(1 / (1 + np.exp(-2 * _scored(rows, trees, splits).score)))
 
-        return df.withColumn("probability", probability(*_sparse(features)))
+        return df.withColumn("probability", probability(*sparse_columns(features)))
 
 
 def fit_boosted_trees(train: DataFrame, rounds: int = 100, depth: int = 6) -> BoostedTrees:
     """Fit ``rounds`` trees to (features, label, weight), with labels 0 and 1."""
-    rows = train.select(*_sparse("features"), (F.col("label") * 2.0 - 1).alias("sign"), F.col("weight").cast("double"))
+    rows = train.select(*sparse_columns("features"), (F.col("label") * 2.0 - 1).alias("sign"), F.col("weight").cast("double"))
     size = F.unwrap_udt("features")
     n_features = train.select(F.max(F.coalesce(size["size"], F.size(size["values"])))).first()[0] or 0
     candidates = Splits(thresholds(rows), n_features)
     splits = train.sparkSession.sparkContext.broadcast(candidates)
 
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if given := list(batches):
-            whole = pa.Table.from_batches(given).combine_chunks()
-            lists = whole["indices"].combine_chunks()
-            parts = {"counts": lists.value_lengths().to_numpy(zero_copy_only=False), "indices": lists.flatten().to_numpy(),
-                     "values": whole["values"].combine_chunks().flatten().to_numpy(), "sign": whole["sign"].to_numpy(), "weight": whole["weight"].to_numpy()}
-            yield pa.RecordBatch.from_pydict({name: pa.array([part.tobytes()], pa.binary()) for name, part in parts.items()})
-
-    def unpack(row) -> Rows:
-        ints, floats = [np.frombuffer(row[c], np.int32) for c in ("counts", "indices")], [np.frombuffer(row[c]) for c in ("values", "sign", "weight")]
-        return Rows.pack(*ints, *floats, splits.value)
-
     def scored(rows, trees: Sequence[Tree], first: int):
         return rows.map(lambda r: _scored(r, trees, splits.value, first)).persist(StorageLevel.MEMORY_AND_DISK)
 
-    packed = rows.mapInArrow(pack, "counts binary, indices binary, values binary, sign binary, weight binary")
     # A pass is short, so more tasks than cores would mostly wait for their start; a task adds up its blocks before it sends them.
-    data = packed.rdd.map(unpack).coalesce(train.sparkSession.sparkContext.defaultParallelism).persist(StorageLevel.MEMORY_AND_DISK)
+    data = packed_blocks(rows).map(lambda block: Rows.pack(**block, splits=splits.value)).coalesce(train.sparkSession.sparkContext.defaultParallelism).persist(StorageLevel.MEMORY_AND_DISK)
     trees, n_parts, start, base = [], data.getNumPartitions(), 0, data
     for i in range(rounds):
         # Scores are never more than two steps from the stored rows, so a lost task repeats those and not every round.
