@@ -21,9 +21,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from verdigris.operators.layout import sparse_columns
+
 STEP = 0.1
 BINS = 32
 #: Feature ranges whose sums are added up by different tasks.
@@ -109,12 +111,6 @@ def _scored(rows: Rows, trees: Sequence[Tree], splits: Splits, first: int = 0) -
     return replace(rows, score=score)
 
 
-def _sparse(features: str) -> tuple[Column, Column]:
-    vector = F.unwrap_udt(features)
-    places = F.when(F.size(vector["values"]) > 0, F.sequence(F.lit(0), F.size(vector["values"]) - 1)).otherwise(F.array().cast("array<int>"))
-    return F.coalesce(vector["indices"], places).alias("indices"), vector["values"].alias("values")
-
-
 def thresholds(rows: DataFrame) -> dict[int, np.ndarray]:
     """Per feature, the middles between its values, zero included; between 32 quantiles if it has more values."""
     n = rows.count()
@@ -215,12 +211,12 @@ class BoostedTrees:
             rows = Rows.pack(counts, np.concatenate(indices.to_numpy()).astype(int), np.concatenate(values.to_numpy()), none, none, splits)
             return pd.Series(1 / (1 + np.exp(-2 * _scored(rows, trees, splits).score)))
 
-        return df.withColumn("probability", probability(*_sparse(features)))
+        return df.withColumn("probability", probability(*sparse_columns(features)))
 
 
 def fit_boosted_trees(train: DataFrame, rounds: int = 100, depth: int = 6) -> BoostedTrees:
     """Fit ``rounds`` trees to (features, label, weight), with labels 0 and 1."""
-    rows = train.select(*_sparse("features"), (F.col("label") * 2.0 - 1).alias("sign"), F.col("weight").cast("double"))
+    rows = train.select(*sparse_columns("features"), (F.col("label") * 2.0 - 1).alias("sign"), F.col("weight").cast("double"))
     size = F.unwrap_udt("features")
     n_features = train.select(F.max(F.coalesce(size["size"], F.size(size["values"])))).first()[0] or 0
     candidates = Splits(thresholds(rows), n_features)
